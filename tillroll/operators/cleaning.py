@@ -60,6 +60,16 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return raw.transform(valid_lines).transform(with_line_total).transform(with_invoice_month)
 
 
+def dated(lines: DataFrame) -> DataFrame:
+    """The lines that have a time."""
+    return lines.where(F.col("invoice_ts").isNotNull())
+
+
+def coded(lines: DataFrame) -> DataFrame:
+    """The lines that have a stock code."""
+    return lines.where(F.col("stock_code").isNotNull())
+
+
 def exclude_country(sales: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
     """Export sales: those with a country, other than exactly ``home``."""
     return sales.where(F.col("country") != home)

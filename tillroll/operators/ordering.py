@@ -1,6 +1,6 @@
 """Ranks and running totals over groups that are too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,49 +8,52 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import attach
 from tillroll.workspace import checkpointed
 
-_SLICE = "_slice"
 
-
-def with_running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    totals: Mapping[str, Column],
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
 ) -> DataFrame:
-    """Add, for each of ``totals``, the sum through the current row within its group of ``keys``.
+    """Add each row's ``position`` in its group, and the ``running`` and ``total`` sum of ``value``.
 
     A plain window sorts each group in one task. Here the rows are cut into sorted slices of even
     size, each slice is summed on its own, and the sums of the group's earlier slices are added.
-    ``order`` must tell all rows of a group apart. Summing 1 numbers the rows.
+    ``order`` must tell all rows of a group apart.
     """
     # Slice bounds come from a sample; the checkpoint makes both readers below see the same ones.
     sliced = checkpointed(
-        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
     )
     within_slice = (
-        Window.partitionBy(_SLICE, *keys)
+        Window.partitionBy("slice", *keys)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     partial = sliced.withColumns(
-        {name: F.sum(value).over(within_slice) for name, value in totals.items()}
+        {"position": F.count("*").over(within_slice), "running": F.sum(value).over(within_slice)}
     )
 
-    # This window sees one row per slice.
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: f"_before_{name}" for name in totals}
-    offsets = (
-        sliced.groupBy(_SLICE, *keys)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(_SLICE, *keys, *(F.sum(name).over(earlier).alias(carried[name]) for name in totals))
+    slices = sliced.groupBy("slice", *keys).agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        "slice",
+        *keys,
+        F.sum("n").over(earlier).alias("rows_before"),
+        F.sum("sum").over(earlier).alias("sum_before"),
+        F.sum("sum").over(group).alias("total"),
     )
-    return (
-        attach(partial, offsets, [_SLICE, *keys])
-        .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in totals})
-        .drop(_SLICE, *carried.values())
+    return attach(partial, offsets, ["slice", *keys]).select(
+        *rows.columns,
+        (F.col("position") + F.zeroifnull("rows_before")).alias("position"),
+        (F.col("running") + F.zeroifnull("sum_before")).alias("running"),
+        "total",
     )
 
 
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number each group's rows from 1 as ``position``, spreading large groups over many tasks."""
+    return with_running_total(rows, keys, order, F.lit(1)).drop("running", "total")
+
+
 def top_ranked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from tillroll.functions.money import line_pence, pounds
 from tillroll.operators import rollups
 from tillroll.operators.cleaning import exclude_country
 from tillroll.operators.joins import attach
-from tillroll.operators.ordering import top_ranked, with_running_totals
+from tillroll.operators.ordering import top_ranked, with_position
 from tillroll.schema import HOME_COUNTRY
 
 
@@ -59,10 +59,8 @@ def with_country_position(spend: DataFrame) -> DataFrame:
     ``spend`` is a ``rollups.customer_country_sales``. The home market holds most of it, so the
     numbering is spread over many tasks.
     """
-    numbered = with_running_totals(
-        spend, ["country"], _best_customers_first(), {"country_position": F.lit(1)}
-    )
-    return numbered.withColumn("country_position", F.col("country_position").cast("int"))
+    numbered = with_position(spend, ["country"], _best_customers_first())
+    return numbered.select(*spend.columns, F.col("position").cast("int").alias("country_position"))
 
 
 def with_country_rank(spend: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ A return *invoice* has a number with the return prefix. A returned *line* has a
 Both are read from uncleaned lines, because cleaning drops returns.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import invoice_date, month_start
+from tillroll.functions.dates import invoice_date, invoice_day, month_start
 from tillroll.functions.money import rounded_ratio
 from tillroll.functions.rules import is_return_invoice, is_returned_line, is_sale
+from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.joins import attach
 from tillroll.schema import RETURN_PREFIX
 from tillroll.workspace import checkpointed
@@ -57,7 +58,7 @@ def return_rate_by_market(raw: DataFrame, prefix: str = RETURN_PREFIX) -> DataFr
 
 def _movements(raw: DataFrame) -> DataFrame:
     """Sales and returned lines of a known product."""
-    return raw.where((is_sale() | is_returned_line()) & F.col("stock_code").isNotNull())
+    return coded(raw).where(is_sale() | is_returned_line())
 
 
 def _units_out() -> Column:
@@ -85,22 +86,22 @@ def _moments_of_returned_holdings(raw: DataFrame, *figures: Column) -> DataFrame
     The rows also carry their ``day``. A holding's history is walked one day at a time, and then
     over one row per day, so that even the busiest holding is spread over many tasks.
     """
-    dated = _movements(raw).where(F.col("invoice_ts").isNotNull())
-    returned = dated.where(F.col("quantity") < 0).select(*_HOLDING).distinct()
+    movements = dated(_movements(raw))
+    returned = movements.where(F.col("quantity") < 0).select(*_HOLDING).distinct()
     return (
-        attach(dated, returned, _HOLDING, "left_semi")
+        attach(movements, returned, _HOLDING, "left_semi")
         .groupBy(*_HOLDING, "invoice_ts")
         .agg(*figures)
         .withColumn("day", invoice_date())
     )
 
 
-def _day_so_far() -> Window:
+def _day_so_far() -> WindowSpec:
     day = Window.partitionBy(*_HOLDING, "day").orderBy("invoice_ts")
     return day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _earlier_days() -> Window:
+def _earlier_days() -> WindowSpec:
     return Window.partitionBy(*_HOLDING).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -170,3 +171,32 @@ def excess_returns(raw: DataFrame) -> DataFrame:
         excess.alias("excess_units"),
         (F.sum(change) + excess).alias("units_kept"),
     )
+
+
+def quick_cancellations(sales: DataFrame, returned: DataFrame) -> DataFrame:
+    """Pair each sale with every return that reverses it in full, 0 to 24 hours later.
+
+    Both inputs need a ``line_id``, and may be streams. A return looks only at the sales of its own
+    calendar day and the day before, so a regular customer's history is never compared with itself.
+    """
+    keys = [*_HOLDING, "quantity", "day"]
+    sold = sales.select(
+        *_HOLDING,
+        "quantity",
+        invoice_day().alias("day"),
+        F.col("line_id").alias("sale_line_id"),
+        F.col("invoice_ts").alias("sale_ts"),
+    )
+    reversals = returned.select(
+        *_HOLDING,
+        F.try_subtract(F.lit(0), "quantity").alias("quantity"),
+        F.explode(F.array(invoice_day(), invoice_day() - 1)).alias("day"),
+        F.col("line_id").alias("return_line_id"),
+        F.col("invoice_ts").alias("return_ts"),
+    )
+    in_time = F.col("return_ts").between(F.col("sale_ts"), F.expr("sale_ts + INTERVAL 24 HOURS"))
+    return (
+        sold.join(reversals, keys)
+        .where(in_time)
+        .select("sale_line_id", "return_line_id", *_HOLDING, "quantity", "sale_ts", "return_ts")
+    )
