@@ -23,7 +23,8 @@ def customer_segments(sales: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     measured = customers.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(measured)
     points = scaler.transform(measured)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct customers than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
 
     centre_spend = [centre[_MEASURES.index("revenue")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(centre_spend)), key=centre_spend.__getitem__)

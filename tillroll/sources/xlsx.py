@@ -56,7 +56,7 @@ def _date_styles(styles: Element) -> set[str]:
 
 
 def _number_text(stored: str) -> str:
-    if stored.isdecimal():
+    if stored.removeprefix("-").isdecimal():
         return str(int(stored))
     number = float(stored)
     return str(int(number)) if number.is_integer() else repr(number)
