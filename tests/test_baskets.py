@@ -36,11 +36,12 @@ def basket_sales(spark, groups):
     "min_shared, min_jaccard, min_size",
     [(6, 0, 1), (1, Fraction(2, 5), 8), (4, Fraction(1, 5), 1), (1, Fraction(1), 1)],
 )
-def test_pairs_are_exact_when_groups_are_deferred_and_tiled(
+def test_pairs_are_exact_when_groups_are_deferred_and_split(
     spark, monkeypatch, min_shared, min_jaccard, min_size
 ):
     monkeypatch.setattr(overlap, "NARROW_GROUP", 3)
-    monkeypatch.setattr(overlap, "TILE_WIDTH", 8)
+    monkeypatch.setattr(overlap, "STRIP_WIDTH", 8)
+    monkeypatch.setattr(overlap, "GROUPS_PER_OWNER", 15)
     groups = uneven_groups(min_shared)
     sizes = Counter(item for group in groups for item in group)
     shared = Counter(pair for group in groups for pair in combinations(sorted(group), 2))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_day
-from tillroll.operators.baskets import code_memberships
+from tillroll.operators.baskets import basket_members
 from tillroll.operators.joins import attach
 from tillroll.operators.ordering import top_ranked, with_position
-from tillroll.operators.overlap import item_sizes, overlapping_pairs
-from tillroll.workspace import checkpointed
+from tillroll.operators.overlap import item_sizes, memberships, overlapping_pairs
+from tillroll.workspace import written
 
 # Two codes go together if they share this many baskets, and this share of those holding either.
 LINK_BASKETS = 3
@@ -35,8 +35,8 @@ def product_recommendations(sales: DataFrame, n: int = 10, held_out_days: int =
     """
     (latest,) = sales.agg(F.zeroifnull(F.max(invoice_day()))).first()
     history = sales.where(invoice_day() <= latest - held_out_days)
-    bought = code_memberships(history, "customer_id").withColumnRenamed("group", "customer_id")
-    catalogue = checkpointed(with_position(item_sizes(bought), [], [F.desc("size"), "item"]))
+    bought = memberships(history, "customer_id", "stock_code").toDF("customer_id", "item")
+    catalogue = written(with_position(item_sizes(bought), [], [F.desc("size"), "item"]), "codes")
 
     linked = attach(bought, _links(history), ["item"]).select(
         "customer_id", F.col("other").alias("item"), "evidence"
@@ -57,7 +57,7 @@ def product_recommendations(sales: DataFrame, n: int = 10, held_out_days: int =
 
 def _links(history: DataFrame) -> DataFrame:
     """The ``evidence`` that buying ``item`` gives for ``other``; decimal, so that sums repeat."""
-    pairs = overlapping_pairs(code_memberships(history), LINK_BASKETS, LINK_JACCARD)
+    pairs = overlapping_pairs(basket_members(history), LINK_BASKETS, LINK_JACCARD)
     directions = [
         F.struct(
             F.col(f"item_{own}").alias("item"),

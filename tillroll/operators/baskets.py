@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.graph import connected_components, page_rank
 from tillroll.operators.joins import attach
-from tillroll.operators.overlap import item_sizes, overlapping_pairs
-from tillroll.workspace import checkpointed
+from tillroll.operators.overlap import item_sizes, memberships, overlapping_pairs
+from tillroll.workspace import written
 
 
-def code_memberships(sales: DataFrame, group: str = "invoice_no") -> DataFrame:
-    """Which stock code (``item``) occurs with which value of ``group``, computed once."""
-    members = sales.select(F.col(group).alias("group"), F.col("stock_code").alias("item"))
-    known = F.col("group").isNotNull() & F.col("item").isNotNull()
-    return checkpointed(members.where(known).distinct())
+def basket_members(sales: DataFrame) -> DataFrame:
+    """The baskets as ``overlap.memberships``."""
+    return memberships(sales, "invoice_no", "stock_code")
 
 
 def _count_baskets(members: DataFrame) -> int:
@@ -29,12 +27,12 @@ def _count_baskets(members: DataFrame) -> int:
 
 
 def _as_edges(pairs: DataFrame) -> DataFrame:
-    return checkpointed(pairs.select("item_a", "item_b", "shared").toDF("a", "b", "weight"))
+    return written(pairs.select("item_a", "item_b", "shared").toDF("a", "b", "weight"), "links")
 
 
 def product_pairs(sales: DataFrame, min_baskets: int = 10) -> DataFrame:
     """Pairs of codes that share at least ``min_baskets`` baskets, with confidence and lift."""
-    members = code_memberships(sales)
+    members = basket_members(sales)
     shared, size_a, size_b = (F.col(c).cast("double") for c in ("shared", "size_a", "size_b"))
     return overlapping_pairs(members, min_baskets).select(
         F.col("item_a").alias("code_a"),
@@ -50,7 +48,7 @@ def similar_products(
     sales: DataFrame, min_buyers: int = 10, min_jaccard: Fraction = Fraction(2, 5)
 ) -> DataFrame:
     """All pairs of codes, each with ``min_buyers`` or more, whose buyers largely coincide."""
-    buyers = code_memberships(sales, "customer_id")
+    buyers = memberships(sales, "customer_id", "stock_code")
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return overlapping_pairs(buyers, min_jaccard=min_jaccard, min_size=min_buyers).select(
         F.col("item_a").alias("code_a"),
@@ -68,14 +66,15 @@ def product_families(
     Two codes are linked if they share ``min_baskets`` baskets that make up ``min_jaccard`` of those
     holding either. A ``family`` is named after its first code; an unlinked code is one on its own.
     """
-    members = code_memberships(sales)
+    members = basket_members(sales)
     links = _as_edges(overlapping_pairs(members, min_baskets, min_jaccard))
     components = connected_components(links).toDF("stock_code", "component")
-    codes = checkpointed(
+    codes = written(
         members.select(F.col("item").alias("stock_code"))
         .distinct()
         .join(components, "stock_code", "left")
-        .withColumn("component", F.coalesce("component", "stock_code"))
+        .withColumn("component", F.coalesce("component", "stock_code")),
+        "components",
     )
     families = codes.groupBy("component").agg(
         F.min("stock_code").alias("family"), F.count("*").alias("family_size")
@@ -85,7 +84,7 @@ def product_families(
 
 def anchor_products(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     """How central each code is to what is bought together: its PageRank over shared baskets."""
-    links = _as_edges(overlapping_pairs(code_memberships(sales), min_baskets))
+    links = _as_edges(overlapping_pairs(basket_members(sales), min_baskets))
     return page_rank(links).withColumnRenamed("node", "stock_code")
 
 
@@ -98,7 +97,7 @@ def frequent_product_sets(
     codes that could still extend it. Equal tails merge into one weighted row, and tails stay
     spread over all tasks, so a best seller's baskets never gather in one place.
     """
-    members = code_memberships(sales)
+    members = basket_members(sales)
     basket_count = _count_baskets(members)
     needed = max(min_baskets, math.ceil(min_support * basket_count))
     # At most (mean basket size / min_support) codes can be frequent, which bounds every array.
@@ -111,12 +110,13 @@ def frequent_product_sets(
     )
     levels = []
     while not levels or not levels[-1].isEmpty():
-        tails = checkpointed(_grow_by_one_code(tails))
-        frequent = checkpointed(
+        tails = written(_grow_by_one_code(tails), "tails")
+        frequent = written(
             tails.select("codes", F.explode("tail").alias("code"), "baskets")
             .groupBy("codes", "code")
             .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= needed)
+            .where(F.col("baskets") >= needed),
+            "frequent-sets",
         )
         levels.append(frequent)
         extensions = frequent.groupBy("codes").agg(F.collect_list("code").alias("extensions"))

@@ -65,10 +65,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     jump = (1 - damping) / node_count
 
     # A route to itself, with no share, lets a node carry its own state through the same shuffle.
-    routes = checkpointed(
+    routes = written(
         attach(links, nodes, ["node"])
         .select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
-        .union(nodes.select("node", F.col("node").alias("neighbour"), F.lit(0.0)))
+        .union(nodes.select("node", F.col("node").alias("neighbour"), F.lit(0.0))),
+        "routes",
     )
     is_own = F.col("node") == F.col("neighbour")
     gathered = [

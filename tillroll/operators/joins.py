@@ -26,3 +26,12 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 def broadcast_if_small(narrow: DataFrame, counted_rows: int) -> DataFrame:
     """Ask to broadcast a table of narrow rows, only if it was counted and found small."""
     return F.broadcast(narrow) if counted_rows <= BROADCAST_ROWS else narrow
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of partitions.
+
+    For steps in which few bytes make much work, and which adaptive execution would therefore
+    merge into too few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,15 +1,15 @@
 """Find, exactly, the pairs of items that share many groups: baskets, buyers or anything else.
 
-Pairing up the members of every group is quadratic in the widest one, and one wholesale order or
-one large customer can hold most of the catalogue. Prefix filtering (Bayardo, Ma and Srikant,
-"Scaling up all pairs similarity search", 2007) avoids that without losing a pair:
+Joining each group with itself is quadratic in the widest one, and one wholesale order or one large
+customer can hold most of the catalogue. This module follows Bayardo, Ma and Srikant, "Scaling up
+all pairs similarity search" (2007), instead, and loses no pair:
 
-1. Items in too few groups to qualify are dropped.
+1. Items in too few groups to qualify are dropped, and the rest are ordered from rare to common.
 2. An item that needs ``k`` shared groups may *defer* up to ``k - 1`` of its widest groups, since a
-   qualifying partner must also meet it in one of the others.
-3. Meetings are counted in the groups not deferred. A pair is dropped if its sizes are too unequal,
-   or if sharing every deferred group would still not be enough.
-4. The remaining candidates look up their deferred groups, which makes their counts exact.
+   qualifying partner must also turn up in one of the others.
+3. From each of those others, the item takes the list of members commoner than itself. The task
+   that owns the item tallies its lists and passes on only the partners that can still qualify.
+4. These candidates are looked up in the deferred groups, which makes their counts exact.
 """
 
 from fractions import Fraction
@@ -17,15 +17,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import attach
-from tillroll.workspace import checkpointed
+from tillroll.operators.joins import attach, spread
+from tillroll.workspace import written
 
-# Deferring costs lookups, so groups up to this width are always counted directly.
+# Deferring costs lookups, so groups up to this width are always tallied.
 NARROW_GROUP = 64
-# One task meets at most about this many members of a group with as many others.
-TILE_WIDTH = 1024
+# A wider group hands out its members in strips of about this many, each from a different task.
+STRIP_WIDTH = 1024
+# An item in more groups than this is salted over several owners.
+GROUPS_PER_OWNER = 50_000
 
-_NOTHING_DEFERRED = 2**62
+
+def memberships(rows: DataFrame, group: str, item: str) -> DataFrame:
+    """Store each non-null ``group`` and ``item`` that occur together, once, for repeated use."""
+    members = rows.select(F.col(group).alias("group"), F.col(item).alias("item"))
+    known = F.col("group").isNotNull() & F.col("item").isNotNull()
+    return written(members.where(known).distinct(), "memberships")
 
 
 def item_sizes(members: DataFrame) -> DataFrame:
@@ -36,52 +43,51 @@ def item_sizes(members: DataFrame) -> DataFrame:
 def overlapping_pairs(
     members: DataFrame, min_shared: int = 1, min_jaccard: Fraction = Fraction(0), min_size: int = 1
 ) -> DataFrame:
-    """The pairs of items that reach all three minimums.
+    """The pairs of items among ``memberships`` that reach all three minimums.
 
-    ``members`` has distinct, non-null rows of ``group`` and ``item``, and is read more than once.
     The result has ``item_a`` < ``item_b``, the number of ``shared`` groups, and the number of
     groups that hold each item, ``size_a`` and ``size_b``.
     """
+
+    def needed(size_a: str, size_b: str) -> Column:
+        top, bottom = (min_jaccard / (1 + min_jaccard)).as_integer_ratio()
+        for_jaccard = F.expr(f"(({size_a} + {size_b}) * {top} + {bottom - 1}) DIV {bottom}")
+        return F.greatest(for_jaccard, F.lit(min_shared))
+
     widths = members.groupBy("group").agg(F.count("*").alias("width"))
-    wide_groups = widths.where(F.col("width") > NARROW_GROUP)
-    placed = attach(members, wide_groups, ["group"], "left").fillna({"width": 0})
-    items = checkpointed(_plan_items(placed, min_shared, min_jaccard, min_size))
-    entries = checkpointed(attach(placed, items, ["item"]).drop("item"))
-    is_deferred = F.col("width") >= F.col("defers_from")
-
-    needed = _needed_overlap(min_shared, min_jaccard)
-    candidates = checkpointed(
-        _meetings(entries.where(~is_deferred))
-        .where(needed <= F.least("size_a", "size_b"))
-        .groupBy("id_a", "id_b", (needed - F.col("deferred_a")).alias("least_meetings"))
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= F.col("least_meetings"))
-        .drop("least_meetings")
+    wide_groups = written(widths.where(F.col("width") > NARROW_GROUP), "wide-groups")
+    placed = attach(members, wide_groups, ["group"], "left").fillna({"width": NARROW_GROUP})
+    items = written(_plan_items(placed, min_shared, min_jaccard, min_size), "items")
+    entries = attach(placed, items, ["item"]).withColumns(
+        {
+            "is_deferred": (F.col("width") >= F.col("defers_from")).eqNullSafe(True),
+            # No partner is rarer than the item, so none needs fewer groups than its equal would.
+            "least_tally": needed("size", "size") - F.col("deferred"),
+        }
     )
 
-    deferred = entries.where(is_deferred).select(F.col("id").alias("id_a"), "group")
-    in_wide_group = entries.where(F.col("width") > 0).select(F.col("id").alias("id_b"), "group")
-    to_look_up = attach(deferred, candidates.select("id_a", "id_b"), ["id_a"])
-    found = attach(to_look_up, in_wide_group, ["id_b", "group"], "left_semi")
-    pairs = (
-        candidates.unionByName(found.select("id_a", "id_b", F.lit(1).alias("shared")))
-        .groupBy("id_a", "id_b")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    pairs = _tally_partners(entries)
     for side in "ab":
-        pairs = attach(pairs, _as_side(items.select("id", "item", "size"), side), [f"id_{side}"])
-    return _in_item_order(pairs.where(F.col("shared") >= needed))
-
-
-def _needed_overlap(min_shared: int, min_jaccard: Fraction) -> Column:
-    """The fewest groups that two items of sizes ``size_a`` and ``size_b`` must share."""
-    top, bottom = (min_jaccard / (1 + min_jaccard)).as_integer_ratio()
-    for_jaccard = F.expr(f"((size_a + size_b) * {top} + {bottom - 1}) DIV {bottom}")
-    return F.greatest(for_jaccard, F.lit(min_shared))
-
-
-def _plan_items(placed: DataFrame, min_shared: int, min_jaccard: Fraction, min_size: int) -> DataFrame:
-    """Give each eligible item an ``id``, and have it defer its groups from some width upwards."""
+        pairs = attach(pairs, items.toDF(*(f"{c}_{side}" for c in items.columns)), [f"id_{side}"])
+    pair = ["item_a", "item_b", "size_a", "size_b"]
+    within_reach = F.col("shared") + F.col("deferred_a") >= needed("size_a", "size_b")
+    candidates = written(pairs.where(within_reach).select(*pair, "shared"), "candidates")
+
+    deferred = entries.where("is_deferred").select(F.col("item").alias("item_a"), "group")
+    if items.where(F.col("deferred") > 0).isEmpty():
+        return _in_item_order(candidates)
+    in_wide_group = placed.where(F.col("width") > NARROW_GROUP).withColumnRenamed("item", "item_b")
+    lookups = attach(spread(deferred, "group"), spread(candidates, *pair), ["item_a"])
+    found = attach(lookups, in_wide_group, ["item_b", "group"], "left_semi")
+    counted = candidates.union(found.select(*pair, F.lit(1))).groupBy(*pair)
+    exact = counted.agg(F.sum("shared").alias("shared"))
+    return _in_item_order(exact.where(F.col("shared") >= needed("size_a", "size_b")))
+
+
+def _plan_items(
+    placed: DataFrame, min_shared: int, min_jaccard: Fraction, min_size: int
+) -> DataFrame:
+    """Give eligible items an ``id`` that rises with size, and the width from which they defer."""
     # The windows see one row per distinct group width, not one per group.
     item = Window.partitionBy("item")
     by_width = (
@@ -94,51 +100,55 @@ def _plan_items(placed: DataFrame, min_shared: int, min_jaccard: Fraction, min_s
     width, this_wide = F.col("width"), F.col("this_wide")
     top, bottom = min_jaccard.as_integer_ratio()
     within_jaccard = (width > NARROW_GROUP) & (this_wide * bottom < F.col("size") * top)
-    # This allowance makes a single meeting a candidate, so it is spent only on the widest groups.
-    within_count = (width > TILE_WIDTH) & (this_wide < min_shared)
+    # This allowance can make every partner a candidate, so it is spent only on the widest groups.
+    within_count = (width > STRIP_WIDTH) & (this_wide < min_shared)
     defers = within_jaccard | within_count
     return (
         by_width.groupBy("item", "size")
         .agg(
-            F.min(F.when(defers, width).otherwise(_NOTHING_DEFERRED)).alias("defers_from"),
+            F.min(F.when(defers, width)).alias("defers_from"),
             F.max(F.when(defers, this_wide).otherwise(0)).alias("deferred"),
         )
+        .orderBy("size", "item")
         .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _meetings(entries: DataFrame) -> DataFrame:
-    """One row each time two entries share a group; side ``a`` defers from the lower width.
-
-    A group that is still wide is cut into a grid of tiles, which are spread over all tasks.
-    """
-    grids = (
-        entries.where(F.col("width") > TILE_WIDTH)
-        .groupBy("group")
-        .agg(F.ceil(F.count("*") / TILE_WIDTH).cast("int").alias("strips"))
+def _tally_partners(entries: DataFrame) -> DataFrame:
+    """How many of its undeferred groups item ``id_a`` shares with each commoner item ``id_b``."""
+    strips = F.ceil(F.col("width") / STRIP_WIDTH)
+    own_strip = F.pmod(F.xxhash64("id"), strips)
+    visited = F.when(F.col("is_deferred"), F.array(own_strip)).otherwise(
+        F.sequence(F.lit(0), strips - 1)
+    )
+    commoner = (
+        Window.partitionBy("group", "strip")
+        .orderBy(F.desc("id"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    partners = F.collect_list(F.when(F.col("strip") == own_strip, F.col("id"))).over(commoner)
+    owners = F.ceil(F.col("size") / GROUPS_PER_OWNER)
+    lists = (
+        spread(entries.withColumn("strip", F.explode(visited)), "group", "strip")
+        .withColumn("partners", partners)
+        .where(~F.col("is_deferred"))
+        .select(
+            F.col("id").alias("id_a"),
+            F.pmod(F.xxhash64("group"), owners).alias("salt"),
+            # One of several owners sees only part of a tally, and so can rule nothing out.
+            F.when(owners == 1, F.col("least_tally")).otherwise(1).alias("least_tally"),
+            "partners",
+        )
+    )
+    return (
+        spread(lists, "id_a", "salt")
+        .withColumn("id_b", F.explode("partners"))
+        .groupBy("id_a", "salt", "least_tally", "id_b")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= F.col("least_tally"))
+        .groupBy("id_a", "id_b")
+        .agg(F.sum("shared").alias("shared"))
     )
-    gridded = attach(entries, grids, ["group"], "left").fillna({"strips": 1})
-    own_strip = F.pmod(F.hash("id"), F.col("strips"))
-    every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
-    tile = ["group", "strip_a", "strip_b"]
-    # Few bytes make much work here, so the number of tasks must not follow the input's size.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def side(own: str, other: str) -> DataFrame:
-        return gridded.select(
-            "group",
-            own_strip.alias(f"strip_{own}"),
-            every_strip.alias(f"strip_{other}"),
-            *(F.col(c).alias(f"{c}_{own}") for c in ("id", "size", "defers_from", "deferred")),
-        ).repartition(tasks, *tile)
-
-    from_a, from_b = F.col("defers_from_a"), F.col("defers_from_b")
-    a_first = (from_a < from_b) | ((from_a == from_b) & (F.col("id_a") < F.col("id_b")))
-    return side("a", "b").join(side("b", "a").hint("merge"), tile).where(a_first)
-
-
-def _as_side(frame: DataFrame, side: str) -> DataFrame:
-    return frame.toDF(*(f"{name}_{side}" for name in frame.columns))
 
 
 def _in_item_order(pairs: DataFrame) -> DataFrame:
