@@ -45,7 +45,7 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Write the thirteen reports from typed Parquet lines, or from CSV files with one header."""
     if args.format == "csv":
-        raw = written(select_lines(read_csv(spark, args.lines, inferSchema=False)), "lines")
+        raw = written(select_lines(read_csv(spark, args.lines, inferSchema=False)))
     else:
         raw = spark.read.parquet(args.lines).select(*LINE_SCHEMA.fieldNames())
     reports.publish_reports(raw, args.out, args.home, args.prefix).show(truncate=False)

@@ -11,11 +11,6 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _children(spark: SparkSession, folder: str):
-    system, location = _resolve(spark, folder)
-    return system.listStatus(location) if system.exists(location) else []
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -29,16 +24,9 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``; none if it does not exist."""
-    return [child.getPath().getName() for child in _children(spark, folder)]
-
-
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """Full paths of the zero-length files directly inside ``folder``."""
-    return [
-        child.getPath().toString()
-        for child in _children(spark, folder)
-        if child.getLen() == 0 and child.isFile()
-    ]
+    system, location = _resolve(spark, folder)
+    children = system.listStatus(location) if system.exists(location) else []
+    return [child.getPath().getName() for child in children]
 
 
 def qualified(spark: SparkSession, path: str) -> str:

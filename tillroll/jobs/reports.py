@@ -96,7 +96,7 @@ def archives_to_reports(
     """
     staging_dir = f"{out_dir}/staging"
     stage_archives(spark, archives_dir, staging_dir)
-    raw = written(select_lines(read_staged_rows(spark, staging_dir)), "lines")
+    raw = written(select_lines(read_staged_rows(spark, staging_dir)))
     reports, summary = build_reports(raw, home, prefix)
     write_reports(spark, reports, f"{out_dir}/reports")
     return summary

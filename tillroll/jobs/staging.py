@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 from tillroll.schema import FILE_COLUMNS, TEXT_COLUMNS
 from tillroll.sinks.batches import BatchTable, batch_path
 from tillroll.sinks.csv import read_written_csv, report_unusable_files, write_csv
-from tillroll.sources.files import OK, data_rows, file_statuses, read_empty_files, read_folder
+from tillroll.sources.files import OK, data_rows, file_statuses, list_folder, read_folder
 from tillroll.sources.workbooks import zipped_workbook_scan
+from tillroll.workspace import checkpointed
 
 STAGED = "staged"
 
@@ -58,20 +59,14 @@ def _read_rows(spark: SparkSession, staging_dir: str, batches: list[int]) -> Dat
 
 def _pending_archives(spark: SparkSession, archives_dir: str, seen: DataFrame) -> DataFrame | None:
     """The archives not ``seen`` before, or None. Older files than those are not even opened."""
-
-    def unseen(files: DataFrame) -> DataFrame:
-        return files.join(seen, "file_name", "left_anti")
-
-    filled, empty = read_folder(spark, archives_dir), read_empty_files(spark, archives_dir)
-    count, oldest = (
-        unseen(filled.unionByName(empty))
-        .agg(F.count("*"), F.zeroifnull(F.unix_micros(F.min("modified_at"))))
-        .first()
-    )
+    pending = checkpointed(list_folder(spark, archives_dir).join(seen, "file_name", "left_anti"))
+    oldest_time = F.zeroifnull(F.unix_micros(F.min("modified_at")))
+    count, oldest = pending.agg(F.count("*"), oldest_time).first()
     if not count:
         return None
-    recent = filled.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-    return unseen(recent.unionByName(empty)).drop("modified_at")
+    is_recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))
+    filled = read_folder(spark, archives_dir).where(is_recent).join(seen, "file_name", "left_anti")
+    return filled.unionByName(pending.where(F.col("size") == 0)).drop("size", "modified_at")
 
 
 def _stage_batch(archives: DataFrame, staging_dir: str, ledger: BatchTable) -> None:

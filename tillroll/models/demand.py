@@ -9,7 +9,7 @@ from tillroll.functions.dates import week_start
 from tillroll.functions.money import revenue
 from tillroll.models.fitting import fit_linear_predictor
 from tillroll.operators.cleaning import coded, dated
-from tillroll.workspace import checkpointed
+from tillroll.workspace import written
 
 # The trailing periods, in weeks, whose levels of demand a forecast blends.
 _LEVELS = {"last_month": 4, "last_quarter": 13, "last_year": 52}
@@ -31,7 +31,7 @@ def product_demand_forecast(sales: DataFrame, weeks: int = 4, hold_out: bool = T
     One regression over all codes learns how to blend each code's trailing levels. It works on the
     square roots of units, so that one bulk order does not set the forecast for weeks to come.
     """
-    weekly = checkpointed(weekly_sales(sales).drop("revenue"))
+    weekly = written(weekly_sales(sales).drop("revenue"))
     (latest,) = weekly.agg(F.zeroifnull(F.unix_date(F.max("week_start")))).first()
     origin = latest - 7 * weeks if hold_out else latest
     history = weekly.where(F.unix_date("week_start") < origin)

@@ -1,5 +1,7 @@
 """Invoices that look mistyped or abusive, judged by what is normal for the product and customer."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillroll.functions.money import line_pence, sum_in_pounds
 from tillroll.functions.rules import is_returned_line, is_sale
 from tillroll.operators.cleaning import coded
 from tillroll.operators.joins import attach
-from tillroll.workspace import checkpointed
+from tillroll.workspace import written
 
 # The spread of each measure's logarithm that is assumed until a product or customer shows its own.
 PRIOR_SPREAD = {"units": 1.0, "unit_price": 0.3, "amount": 1.0}
@@ -17,6 +19,8 @@ MIN_OBSERVATIONS = 3
 # No spread counts as less than this, or any discount on a fixed price would be an alarm.
 MIN_SPREAD = 0.2
 
+_INVOICE = ["invoice_no", "customer_id", "is_refund"]
+
 
 def unusual_invoices(raw: DataFrame, min_score: float = 5.0) -> DataFrame:
     """Sales and refunds that lie at least ``min_score`` standard deviations from normal.
@@ -29,32 +33,26 @@ def unusual_invoices(raw: DataFrame, min_score: float = 5.0) -> DataFrame:
     There is one row per invoice number, customer and direction (``is_refund``). It gives the worst
     finding: its ``reason``, the ``stock_code`` if any, and the ``observed`` and ``typical`` values.
     """
-    invoice = ["invoice_no", "customer_id", "is_refund"]
-    positions = checkpointed(
+    positions = written(
         raw.where((is_sale() | is_returned_line()) & F.col("invoice_no").isNotNull())
         .withColumn("is_refund", F.col("quantity") < 0)
-        .groupBy(*invoice, "stock_code", "unit_price")
+        .groupBy(*_INVOICE, "stock_code", "unit_price")
         .agg(
             F.abs(F.sum("quantity")).alias("units"),
             F.abs(sum_in_pounds(line_pence())).alias("amount"),
         )
     )
-    product_norms = _norms(coded(positions), "stock_code", "units", "unit_price")
-    code = F.col("stock_code")
-    on_product = F.greatest(_finding("units", code), _finding("unit_price", code, two_sided=True))
-    invoices = checkpointed(
-        attach(positions, product_norms, ["stock_code"], "left")
-        .groupBy(*invoice)
-        .agg(F.sum("amount").alias("amount"), F.max(on_product).alias("finding"))
-    )
-    on_customer = _finding("amount", F.lit(None).cast("string"))
-    return (
-        attach(invoices, _norms(invoices, "customer_id", "amount"), ["customer_id"], "left")
-        .withColumn("finding", F.greatest("finding", on_customer))
-        .where(F.col("finding.score") >= min_score)
-        .select(*invoice, "amount", "finding.*")
-        .withColumns({"score": F.round("score", 2), "typical": F.round("typical", 2)})
-    )
+    invoices = written(positions.groupBy(*_INVOICE).agg(F.sum("amount").alias("amount")))
+    products = coded(positions)
+    by_product = attach(products, _norms(products, "stock_code", "units", "unit_price"), ["stock_code"])
+    by_customer = attach(invoices, _norms(invoices, "customer_id", "amount"), ["customer_id"])
+    findings = [
+        _findings(by_product, "units", min_score),
+        _findings(by_product, "unit_price", min_score, two_sided=True),
+        _findings(by_customer.withColumn("stock_code", F.lit(None)), "amount", min_score),
+    ]
+    worst = reduce(DataFrame.union, findings).groupBy(*_INVOICE).agg(F.max("finding").alias("worst"))
+    return invoices.join(worst, _INVOICE).select(*_INVOICE, "amount", "worst.*")
 
 
 def _norms(rows: DataFrame, key: str, *measures: str) -> DataFrame:
@@ -68,8 +66,8 @@ def _norms(rows: DataFrame, key: str, *measures: str) -> DataFrame:
     return rows.where(~F.col("is_refund")).groupBy(key).agg(*map(moments, measures))
 
 
-def _finding(measure: str, stock_code: Column, two_sided: bool = False) -> Column:
-    """How far the row's ``measure`` lies from its norm; findings compare by score."""
+def _findings(rows: DataFrame, measure: str, min_score: float, two_sided: bool = False) -> DataFrame:
+    """The invoices of the rows whose ``measure`` is far from its norm; findings compare by score."""
     norm, log = F.col(f"{measure}_norm"), F.log(measure)
     own_share = (~F.col("is_refund")).cast("int")
     others = F.when(norm["n"] - own_share >= MIN_OBSERVATIONS, norm["n"] - own_share)
@@ -77,10 +75,12 @@ def _finding(measure: str, stock_code: Column, two_sided: bool = False) -> Colum
     scatter = norm["squares"] - own_share * log * log - others * mean * mean
     variance = (scatter + PRIOR_WEIGHT * PRIOR_SPREAD[measure] ** 2) / (others - 1 + PRIOR_WEIGHT)
     deviation = (log - mean) / F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
-    return F.struct(
-        (F.abs(deviation) if two_sided else deviation).alias("score"),
+    score = F.abs(deviation) if two_sided else deviation
+    finding = F.struct(
+        F.round(score, 2).alias("score"),
         F.lit(measure).alias("reason"),
-        stock_code.alias("stock_code"),
+        "stock_code",
         F.col(measure).cast("double").alias("observed"),
-        F.exp(mean).alias("typical"),
+        F.round(F.exp(mean), 2).alias("typical"),
     )
+    return rows.where(score >= min_score).select(*_INVOICE, finding.alias("finding"))

@@ -17,7 +17,7 @@ from tillroll.functions.dates import invoice_day
 from tillroll.functions.money import revenue
 from tillroll.models.fitting import fit_linear_predictor
 from tillroll.operators.cleaning import dated
-from tillroll.workspace import checkpointed
+from tillroll.workspace import written
 
 # One mistyped order would inflate a mean for good, so the mean is held to this many medians.
 MEAN_TO_MEDIAN_LIMIT = 3
@@ -72,7 +72,7 @@ def customer_spend_forecast(sales: DataFrame, horizon: int = 90, hold_out: bool
 
 
 def _snapshots(sales: DataFrame, horizon: int, hold_out: bool) -> _Snapshots:
-    orders = checkpointed(
+    orders = written(
         dated(sales)
         .groupBy("customer_id", "invoice_no", invoice_day().alias("day"))
         .agg(revenue(sales))

@@ -36,7 +36,7 @@ def product_recommendations(sales: DataFrame, n: int = 10, held_out_days: int =
     (latest,) = sales.agg(F.zeroifnull(F.max(invoice_day()))).first()
     history = sales.where(invoice_day() <= latest - held_out_days)
     bought = memberships(history, "customer_id", "stock_code").toDF("customer_id", "item")
-    catalogue = written(with_position(item_sizes(bought), [], [F.desc("size"), "item"]), "codes")
+    catalogue = written(with_position(item_sizes(bought), [], [F.desc("size"), "item"]))
 
     linked = attach(bought, _links(history), ["item"]).select(
         "customer_id", F.col("other").alias("item"), "evidence"

@@ -27,7 +27,7 @@ def _count_baskets(members: DataFrame) -> int:
 
 
 def _as_edges(pairs: DataFrame) -> DataFrame:
-    return written(pairs.select("item_a", "item_b", "shared").toDF("a", "b", "weight"), "links")
+    return written(pairs.select("item_a", "item_b", "shared").toDF("a", "b", "weight"))
 
 
 def product_pairs(sales: DataFrame, min_baskets: int = 10) -> DataFrame:
@@ -73,8 +73,7 @@ def product_families(
         members.select(F.col("item").alias("stock_code"))
         .distinct()
         .join(components, "stock_code", "left")
-        .withColumn("component", F.coalesce("component", "stock_code")),
-        "components",
+        .withColumn("component", F.coalesce("component", "stock_code"))
     )
     families = codes.groupBy("component").agg(
         F.min("stock_code").alias("family"), F.count("*").alias("family_size")
@@ -110,13 +109,12 @@ def frequent_product_sets(
     )
     levels = []
     while not levels or not levels[-1].isEmpty():
-        tails = written(_grow_by_one_code(tails), "tails")
+        tails = written(_grow_by_one_code(tails))
         frequent = written(
             tails.select("codes", F.explode("tail").alias("code"), "baskets")
             .groupBy("codes", "code")
             .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= needed),
-            "frequent-sets",
+            .where(F.col("baskets") >= needed)
         )
         levels.append(frequent)
         extensions = frequent.groupBy("codes").agg(F.collect_list("code").alias("extensions"))

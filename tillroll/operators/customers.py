@@ -10,12 +10,12 @@ from tillroll.functions.dates import invoice_day, month_start
 from tillroll.functions.money import MONEY, revenue
 from tillroll.operators.cleaning import dated
 from tillroll.operators.ordering import with_running_total
-from tillroll.workspace import checkpointed
+from tillroll.workspace import written
 
 
 def _with_days_silent(customers: DataFrame, name: str) -> DataFrame:
     """Replace ``last_day`` by the days from it to the latest ``last_day`` of anyone."""
-    customers = checkpointed(customers)
+    customers = written(customers)
     (latest,) = customers.agg(F.max("last_day")).first()
     return customers.withColumn(name, F.lit(latest).cast("int") - F.col("last_day")).drop("last_day")
 

@@ -1,15 +1,15 @@
-"""Components and centrality of an undirected graph, given as a table of edges between ``a`` and ``b``."""
+"""Components and centrality of an undirected graph, given as edges between ``a`` and ``b``."""
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import attach, broadcast_if_small
-from tillroll.workspace import checkpointed, written
+from tillroll.operators.joins import attach, attach_counted, spread
+from tillroll.workspace import written
 
-# Steps of the walk that run between two checkpoints and tests for convergence.
-STEPS_PER_CHECK = 6
+# Steps of the walk between two tests for convergence, each of which also cuts the lineage.
+STEPS_PER_CHECK = 8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -31,14 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seed = F.lit(len(merges))
         choices = [F.struct(F.xxhash64(seed, c), F.col(c).alias("into")) for c in ("node", "neighbour")]
         lowest = F.min(F.least(*choices))["into"].alias("component")
-        merge = written(both_ways(edges).groupBy("node").agg(lowest), "merges")
+        merge = written(both_ways(edges).groupBy("node").agg(lowest))
         merges.append(merge)
         for end in "ab":
             edges = attach(edges, merge.toDF(end, f"new_{end}"), [end])
         remaining = edges.where(F.col("new_a") != F.col("new_b")).select(
             F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
         )
-        edges = checkpointed(remaining.distinct())
+        edges = written(remaining.distinct())
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -47,53 +47,74 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
     """Each ``node`` with its number of ``neighbours`` and its PageRank ``score``, by ``weight``.
 
     The walk on an undirected graph has real eigenvalues, so its steps can be over-relaxed with
-    Chebyshev weights, which takes about a third as many. It stops when one more plain step would
-    move no score by more than ``tolerance`` times what a node gets from random jumps. That proves
-    every score, however small, to be within ``tolerance`` of its limit in relative terms.
+    Chebyshev weights, which takes about a third as many. It runs until every score, however small,
+    is proven to be within ``tolerance`` of its limit in relative terms.
     """
-    links = both_ways(edges.select("a", "b", "weight"))
-    nodes = checkpointed(
-        links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    nodes = written(
+        both_ways(edges)
+        .groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
     node_count, all_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if not node_count:
         return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
+    routes = written(_routes(edges, nodes))
     jump = (1 - damping) / node_count
+    stepped = jump + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("id") == F.col("target"), F.col(name)))
 
-    # A route to itself, with no share, lets a node carry its own state through the same shuffle.
-    routes = written(
-        attach(links, nodes, ["node"])
-        .select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
-        .union(nodes.select("node", F.col("node").alias("neighbour"), F.lit(0.0))),
-        "routes",
-    )
-    is_own = F.col("node") == F.col("neighbour")
     gathered = [
-        (jump + damping * F.sum(F.col("score") * F.col("share"))).alias("stepped"),
-        F.max(F.when(is_own, F.col("score"))).alias("last"),
-        F.max(F.when(is_own, F.col("last"))).alias("before_last"),
+        stepped.alias("stepped"),
+        own("strength").alias("strength"),
+        own("score").alias("last"),
+        own("last").alias("before_last"),
     ]
-    residual = F.max(F.abs(F.col("stepped") - F.col("last")))
-
     first_guess = jump + damping * F.col("strength") / all_strength
-    state = nodes.select("node", first_guess.alias("score"), first_guess.alias("last"))
+    state = nodes.withColumns({"score": first_guess, "last": first_guess})
     for step, weight in enumerate(_chebyshev_weights(damping), start=1):
-        scores = broadcast_if_small(state.select("node", "score", "last"), node_count)
+        scores = state.select("id", "strength", "score", "last")
         state = (
-            attach(routes, scores, ["node"])
-            .groupBy(F.col("neighbour").alias("node"))
+            attach_counted(routes, scores, ["id"], node_count)
+            .groupBy(F.col("target").alias("id"))
             .agg(*gathered)
             .withColumn("score", weight * F.col("stepped") + (1 - weight) * F.col("before_last"))
         )
         if step % STEPS_PER_CHECK == 0:
-            state = checkpointed(state)
-            if state.agg(residual).first()[0] <= tolerance * jump:
+            state = written(state)
+            if _relative_error_bound(state, jump, damping) <= tolerance:
                 break
-    return nodes.join(state, "node").select("node", "neighbours", F.col("stepped").alias("score"))
+    return nodes.join(state, "id").select("node", "neighbours", F.col("stepped").alias("score"))
+
+
+def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges in both directions, from ``id`` to ``target``, as numbers.
+
+    A weightless route to itself lets each node carry its own state through the same shuffle.
+    """
+    for end in "ab":
+        edges = attach(edges, nodes.select("node", "id").toDF(end, f"id_{end}"), [end])
+    links = both_ways(edges.select("id_a", "id_b", "weight").toDF("a", "b", "weight"))
+    loops = nodes.select("id", F.col("id").alias("target"), F.lit(0).alias("weight"))
+    return spread(loops.union(links.select("node", "neighbour", "weight")), "id", "target")
+
+
+def _relative_error_bound(state: DataFrame, jump: float, damping: float) -> float:
+    """A bound on every score's relative error, from how far one plain step moved the scores.
+
+    The error is the sum of all moves still to come. Moves of ``jump`` everywhere would add up to
+    the scores themselves. Moves in proportion to strength keep their shape, and add up to
+    ``1 / (1 - damping)`` times one move; ``rate`` scales those to stay below the scores too.
+    """
+    (rate,) = state.agg((1 - damping) * F.min(F.col("last") / F.col("strength"))).first()
+    move = F.abs(F.col("stepped") - F.col("last"))
+    return state.agg(2 * F.max(move / (jump + max(rate, 0.0) * F.col("strength")))).first()[0]
 
 
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:

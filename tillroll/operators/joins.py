@@ -23,9 +23,13 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def broadcast_if_small(narrow: DataFrame, counted_rows: int) -> DataFrame:
-    """Ask to broadcast a table of narrow rows, only if it was counted and found small."""
-    return F.broadcast(narrow) if counted_rows <= BROADCAST_ROWS else narrow
+def attach_counted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int
+) -> DataFrame:
+    """``attach`` for a counted lookup of a few numbers with non-null keys; broadcast it if small."""
+    if lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return attach(rows, lookup, keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

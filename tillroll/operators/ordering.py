@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
-from tillroll.workspace import checkpointed
+from tillroll.workspace import written
 
 
 def with_running_total(
@@ -18,10 +18,16 @@ def with_running_total(
     size, each slice is summed on its own, and the sums of the group's earlier slices are added.
     ``order`` must tell all rows of a group apart.
     """
-    # Slice bounds come from a sample; the checkpoint makes both readers below see the same ones.
-    sliced = checkpointed(
-        rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
-    )
+    # Slice bounds come from a sample; storing the slices makes every reader see the same ones.
+    ranged = rows.repartitionByRange(*keys, *order)
+    sliced = written(ranged.withColumn("slice", F.spark_partition_id()))
+    return running_total_over_slices(sliced, keys, order, value).drop("slice")
+
+
+def running_total_over_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
+) -> DataFrame:
+    """``with_running_total`` for rows that are already cut up: by ``slice``, then by ``order``."""
     within_slice = (
         Window.partitionBy("slice", *keys)
         .orderBy(*order)
@@ -42,7 +48,7 @@ def with_running_total(
         F.sum("sum").over(group).alias("total"),
     )
     return attach(partial, offsets, ["slice", *keys]).select(
-        *rows.columns,
+        *sliced.columns,
         (F.col("position") + F.zeroifnull("rows_before")).alias("position"),
         (F.col("running") + F.zeroifnull("sum_before")).alias("running"),
         "total",

@@ -32,7 +32,7 @@ def memberships(rows: DataFrame, group: str, item: str) -> DataFrame:
     """Store each non-null ``group`` and ``item`` that occur together, once, for repeated use."""
     members = rows.select(F.col(group).alias("group"), F.col(item).alias("item"))
     known = F.col("group").isNotNull() & F.col("item").isNotNull()
-    return written(members.where(known).distinct(), "memberships")
+    return written(members.where(known).distinct())
 
 
 def item_sizes(members: DataFrame) -> DataFrame:
@@ -55,9 +55,9 @@ def overlapping_pairs(
         return F.greatest(for_jaccard, F.lit(min_shared))
 
     widths = members.groupBy("group").agg(F.count("*").alias("width"))
-    wide_groups = written(widths.where(F.col("width") > NARROW_GROUP), "wide-groups")
+    wide_groups = written(widths.where(F.col("width") > NARROW_GROUP))
     placed = attach(members, wide_groups, ["group"], "left").fillna({"width": NARROW_GROUP})
-    items = written(_plan_items(placed, min_shared, min_jaccard, min_size), "items")
+    items = written(_plan_items(placed, min_shared, min_jaccard, min_size))
     entries = attach(placed, items, ["item"]).withColumns(
         {
             "is_deferred": (F.col("width") >= F.col("defers_from")).eqNullSafe(True),
@@ -71,7 +71,7 @@ def overlapping_pairs(
         pairs = attach(pairs, items.toDF(*(f"{c}_{side}" for c in items.columns)), [f"id_{side}"])
     pair = ["item_a", "item_b", "size_a", "size_b"]
     within_reach = F.col("shared") + F.col("deferred_a") >= needed("size_a", "size_b")
-    candidates = written(pairs.where(within_reach).select(*pair, "shared"), "candidates")
+    candidates = written(pairs.where(within_reach).select(*pair, "shared"))
 
     deferred = entries.where("is_deferred").select(F.col("item").alias("item_a"), "group")
     if items.where(F.col("deferred") > 0).isEmpty():

@@ -13,7 +13,7 @@ from tillroll.functions.rules import is_return_invoice, is_returned_line, is_sal
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.joins import attach
 from tillroll.schema import RETURN_PREFIX
-from tillroll.workspace import checkpointed
+from tillroll.workspace import written
 
 # A holding is one customer's stock of one product.
 _HOLDING = ["customer_id", "stock_code"]
@@ -46,7 +46,7 @@ def return_figures(prefix: str = RETURN_PREFIX, counted: Column | bool = True) -
 
 
 def return_rate(raw: DataFrame, prefix: str = RETURN_PREFIX) -> DataFrame:
-    """The share of all invoices that are returns. Works on batches and on streams."""
+    """The share of all invoices that are returns."""
     return distinct_invoices(raw).agg(*return_figures(prefix))
 
 
@@ -114,7 +114,7 @@ def returns_matched_to_sales(raw: DataFrame) -> DataFrame:
     """
     sale = F.struct(F.col("invoice_ts").alias("ts"), F.col("invoice_no").alias("number"))
     sold = F.col("quantity") > 0
-    moments = checkpointed(
+    moments = written(
         _moments_of_returned_holdings(
             raw,
             F.bool_or(sold).alias("has_sale"),
@@ -173,24 +173,27 @@ def excess_returns(raw: DataFrame) -> DataFrame:
     )
 
 
-def quick_cancellations(sales: DataFrame, returned: DataFrame) -> DataFrame:
+def quick_cancellations(sales: DataFrame, returned: DataFrame, salts: int = 8) -> DataFrame:
     """Pair each sale with every return that reverses it in full, 0 to 24 hours later.
 
     Both inputs need a ``line_id``, and may be streams. A return looks only at the sales of its own
     calendar day and the day before, so a regular customer's history is never compared with itself.
+    Even one day's equal sales are split ``salts`` ways; the far rarer returns visit every part.
     """
-    keys = [*_HOLDING, "quantity", "day"]
+    keys = [*_HOLDING, "quantity", "day", "salt"]
     sold = sales.select(
         *_HOLDING,
         "quantity",
         invoice_day().alias("day"),
+        F.pmod(F.hash("line_id"), F.lit(salts)).alias("salt"),
         F.col("line_id").alias("sale_line_id"),
         F.col("invoice_ts").alias("sale_ts"),
     )
-    reversals = returned.select(
+    reversals = returned.withColumn("salt", F.explode(F.lit(list(range(salts))))).select(
         *_HOLDING,
         F.try_subtract(F.lit(0), "quantity").alias("quantity"),
         F.explode(F.array(invoice_day(), invoice_day() - 1)).alias("day"),
+        "salt",
         F.col("line_id").alias("return_line_id"),
         F.col("invoice_ts").alias("return_ts"),
     )

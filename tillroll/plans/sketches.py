@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import money_as_double
+from tillroll.jobs.loading import store_daily_sketches
 from tillroll.operators import sketches
 from tillroll.plans.common import read_sales
-from tillroll.workspace import written
+from tillroll.workspace import scratch_path
 
 
 def approx_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,7 @@ def approx_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active customers over 7 and 30 days, from a stored table of daily sketches."""
-    daily = written(sketches.daily_customer_sketches(read_sales(spark, data_dir)), "daily-sketches")
+    daily = store_daily_sketches(read_sales(spark, data_dir), scratch_path(spark, "sketches"))
     return sketches.approx_rolling_customers(daily)
 
 

@@ -1,9 +1,10 @@
-"""Start streaming queries in a way that lets them resume after a stop."""
+"""What all streams share: dropping copies, and starting in a way that survives a stop."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # A backlog is worked off in batches of this size, which also bounds what one hot key can bring
@@ -21,6 +22,21 @@ STATE_SETTINGS = {
 }
 
 
+def first_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Pass each value of ``keys`` once, ever; rows that are equal in those must be copies.
+
+    Spark sends all copies of a key to the one task that holds its state, without combining them
+    first as it does in a batch job. So copies that lie close together are dropped before that.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equal_rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from equal_rows.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the caller has not chosen; a query copies them at its start."""

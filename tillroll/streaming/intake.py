@@ -8,8 +8,8 @@ from tillroll.functions.money import revenue
 from tillroll.operators.cleaning import clean_sales, select_lines
 from tillroll.schema import LINE_SCHEMA
 from tillroll.sinks.batches import BatchTable, KeyedTable
-from tillroll.sources.csv import csv_scan
-from tillroll.sources.files import OK, data_rows, read_empty_files, watch_folder
+from tillroll.sources.csv import csv_folder_scan, fits_one_task
+from tillroll.sources.files import OK, data_rows, list_folder, watch_folder
 from tillroll.streaming.control import BYTES_PER_BATCH, start
 
 LOADED = "loaded"
@@ -39,16 +39,17 @@ def start_csv_intake(
     sales, audit = _sales_table(spark, out_dir), _audit_table(spark, out_dir)
 
     def load(files: DataFrame, batch: int) -> None:
-        empty = read_empty_files(spark, exports_dir).join(audit.read(batch), "file_id", "left_anti")
-        scan = csv_scan(files.unionByName(empty)).persist()
+        audited = audit.read(before=batch)
+        unaudited = list_folder(spark, exports_dir).join(audited, "file_id", "left_anti")
+        scan = csv_folder_scan(files, unaudited, exports_dir).persist()
         try:
             sales.write(clean_sales(select_lines(data_rows(scan), keep=["file_id"])), batch)
             audit.upsert(_audit_rows(scan, sales.read_batches([batch])), batch)
         finally:
             scan.unpersist()
 
-    writer = watch_folder(spark, exports_dir, bytes_per_batch).writeStream.foreachBatch(load)
-    return start(spark, writer, out_dir, every)
+    arriving = watch_folder(spark, exports_dir, bytes_per_batch).where(fits_one_task())
+    return start(spark, arriving.writeStream.foreachBatch(load), out_dir, every)
 
 
 def _audit_rows(scan: DataFrame, stored_sales: DataFrame) -> DataFrame:

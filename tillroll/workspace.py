@@ -5,12 +5,19 @@ Nothing is held only on an executor, so a job survives the loss of any of them.
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A temporary folder of this process's own, which lasts until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -18,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillroll-")
+        folder = _local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -29,19 +36,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and cut its lineage, so that it can be used many times."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def written(frame: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table.
+def written(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now into a Parquet table, so that it can be read many times.
 
-    Later scans read only the columns they need, and the planner sees the table's true size
-    instead of an estimate inherited from the plan that made it.
+    Later scans read only the columns they need, and the planner sees the table's true size.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, label)
+    path = scratch_path(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like ``written``, for small results: quicker to set up, but far slower per row."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
