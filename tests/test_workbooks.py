@@ -50,7 +50,7 @@ CELLS = [
 
 
 def scan(spark, *workbooks):
-    return workbook_scan(files_frame(spark, workbooks))
+    return workbook_scan(files_frame(spark, workbooks)).orderBy("file_id", "row_no")
 
 
 def test_cells_become_text(spark):
@@ -93,6 +93,18 @@ def test_unusable_workbooks_give_a_status_and_no_rows(spark):
     assert data_rows(scanned).isEmpty()
 
 
+def test_a_large_workbook_is_shared_among_tasks_and_fails_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.xlsx.PIECE_BYTES", 600)
+    monkeypatch.setattr("tillroll.sources.workbooks.BYTES_PER_PART", 10_000)
+    invoices = [str(n) if n % 20 < 13 else None for n in range(205)]
+    parts = workbook_parts([HEADER, *(record(number) if number else [] for number in invoices)])
+    broken = parts["xl/sheet2.xml"].replace('<c r="A190"', '<c r="A190" <')
+    scanned = scan(spark, zip_bytes(parts), zip_bytes(parts | {"xl/sheet2.xml": broken}))
+    assert [row.status for row in file_statuses(scanned).collect()] == ["ok", "bad_workbook"]
+    rows = data_rows(scanned).select("file_id", "row_no", "invoice_no")
+    assert rows_of(rows) == [(0, *row) for row in enumerate(invoices, start=2)]
+
+
 def test_the_first_member_with_the_exact_suffix_is_taken(spark):
     archives = [
         zip_bytes({"notes.txt": "n", "OLD.XLSX": "o", "é/b.xlsx": "b", "a.xlsx": "a"}),
@@ -118,7 +130,7 @@ def test_a_zipped_workbook_reports_its_first_fault(spark):
         archive_bytes([HEADER]): "ok",
     }
     statuses = file_statuses(zipped_workbook_scan(files_frame(spark, list(archives))))
-    assert [row.status for row in statuses.collect()] == list(archives.values())
+    assert [row.status for row in statuses.orderBy("file_id").collect()] == list(archives.values())
 
 
 def test_sample_workbooks_match_a_plain_reader(spark):

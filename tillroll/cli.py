@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillroll.jobs import incremental, loading, reports, staging
@@ -12,7 +13,6 @@ from tillroll.operators.cleaning import select_lines
 from tillroll.plans.catalogue import all_queries
 from tillroll.schema import FEED_SCHEMA, HOME_COUNTRY, LINE_SCHEMA, RETURN_PREFIX
 from tillroll.session import build_session
-from tillroll.sources.csv import read_csv
 from tillroll.streaming import feed, intake
 from tillroll.workspace import written
 
@@ -43,9 +43,10 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Write the thirteen reports from typed Parquet lines, or from CSV files with one header."""
+    """Write the thirteen reports from typed Parquet lines, or from CSV exports."""
     if args.format == "csv":
-        raw = written(select_lines(read_csv(spark, args.lines, inferSchema=False)))
+        rows = loading.load_csv_exports(spark, args.lines, f"{args.out}/unusable")
+        raw = written(select_lines(rows))
     else:
         raw = spark.read.parquet(args.lines).select(*LINE_SCHEMA.fieldNames())
     reports.publish_reports(raw, args.out, args.home, args.prefix).show(truncate=False)
@@ -117,4 +118,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    args.action(build_session(), args)
+    try:
+        args.action(build_session(), args)
+    except AnalysisException as error:
+        raise SystemExit(f"tillroll: {error}") from error

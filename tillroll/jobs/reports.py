@@ -31,7 +31,7 @@ class ReportSet(NamedTuple):
 
 def build_reports(raw: DataFrame, home: str = HOME_COUNTRY, prefix: str = RETURN_PREFIX) -> ReportSet:
     """Prepare all reports. Eleven share one digest of the lines; two scan a few columns again."""
-    digest = checkpointed(
+    digest = written(
         rollups.invoice_digest(with_invoice_month(raw), also_by=["country", "invoice_month"])
     )
     figures = checkpointed(headline_figures(digest, prefix))

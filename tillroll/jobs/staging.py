@@ -71,17 +71,14 @@ def _pending_archives(spark: SparkSession, archives_dir: str, seen: DataFrame) -
 
 def _stage_batch(archives: DataFrame, staging_dir: str, ledger: BatchTable) -> None:
     batch = ledger.next_batch()
-    scan = zipped_workbook_scan(archives).persist()
-    try:
-        rows = data_rows(scan).drop("row_no").toDF(*_CSV_SCHEMA.fieldNames())
-        write_csv(rows, _rows_path(staging_dir, batch))
-        # Counting what can be read back, rather than what was sent, proves the write.
-        counts = (
-            _read_rows(archives.sparkSession, staging_dir, [batch])
-            .groupBy("file_name")
-            .agg(F.count("*").alias("staged_rows"))
-        )
-        entries = file_statuses(scan).replace(OK, STAGED, "status").join(counts, "file_name", "left")
-        ledger.write(entries.fillna({"staged_rows": 0}), batch)
-    finally:
-        scan.unpersist()
+    scan = zipped_workbook_scan(archives)
+    rows = data_rows(scan).drop("row_no").toDF(*_CSV_SCHEMA.fieldNames())
+    write_csv(rows, _rows_path(staging_dir, batch))
+    # Counting what can be read back, rather than what was sent, proves the write.
+    counts = (
+        _read_rows(archives.sparkSession, staging_dir, [batch])
+        .groupBy("file_name")
+        .agg(F.count("*").alias("staged_rows"))
+    )
+    entries = file_statuses(scan).replace(OK, STAGED, "status").join(counts, "file_name", "left")
+    ledger.write(entries.fillna({"staged_rows": 0}), batch)

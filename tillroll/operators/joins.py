@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import fixed_partitions
+
 # Rows of a few numbers each; this many make a broadcast table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -38,4 +40,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     For steps in which few bytes make much work, and which adaptive execution would therefore
     merge into too few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)

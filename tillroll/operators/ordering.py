@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import attach
 from tillroll.workspace import written
 
 
@@ -20,16 +19,17 @@ def with_running_total(
     """
     # Slice bounds come from a sample; storing the slices makes every reader see the same ones.
     ranged = rows.repartitionByRange(*keys, *order)
-    sliced = written(ranged.withColumn("slice", F.spark_partition_id()))
-    return running_total_over_slices(sliced, keys, order, value).drop("slice")
+    group = F.struct(*keys) if keys else F.lit(0)
+    sliced = written(ranged.withColumns({"group": group, "slice": F.spark_partition_id()}))
+    return running_total_over_slices(sliced, "group", order, value).drop("group", "slice")
 
 
 def running_total_over_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
+    sliced: DataFrame, key: str, order: Sequence[Column | str], value: Column
 ) -> DataFrame:
-    """``with_running_total`` for rows that are already cut up: by ``slice``, then by ``order``."""
+    """``with_running_total`` per non-null ``key``, for rows that already have their ``slice``."""
     within_slice = (
-        Window.partitionBy("slice", *keys)
+        Window.partitionBy(key, "slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -37,17 +37,17 @@ def running_total_over_slices(
         {"position": F.count("*").over(within_slice), "running": F.sum(value).over(within_slice)}
     )
 
-    slices = sliced.groupBy("slice", *keys).agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
-    group = Window.partitionBy(*keys)
+    slices = sliced.groupBy(key, "slice").agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
+    group = Window.partitionBy(key)
     earlier = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
+        key,
         "slice",
-        *keys,
         F.sum("n").over(earlier).alias("rows_before"),
         F.sum("sum").over(earlier).alias("sum_before"),
         F.sum("sum").over(group).alias("total"),
     )
-    return attach(partial, offsets, ["slice", *keys]).select(
+    return partial.join(offsets, [key, "slice"]).select(
         *sliced.columns,
         (F.col("position") + F.zeroifnull("rows_before")).alias("position"),
         (F.col("running") + F.zeroifnull("sum_before")).alias("running"),

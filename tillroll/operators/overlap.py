@@ -27,6 +27,8 @@ STRIP_WIDTH = 1024
 # An item in more groups than this is salted over several owners.
 GROUPS_PER_OWNER = 50_000
 
+_PAIR = ["item_a", "item_b", "size_a", "size_b"]
+
 
 def memberships(rows: DataFrame, group: str, item: str) -> DataFrame:
     """Store each non-null ``group`` and ``item`` that occur together, once, for repeated use."""
@@ -69,19 +71,11 @@ def overlapping_pairs(
     pairs = _tally_partners(entries)
     for side in "ab":
         pairs = attach(pairs, items.toDF(*(f"{c}_{side}" for c in items.columns)), [f"id_{side}"])
-    pair = ["item_a", "item_b", "size_a", "size_b"]
     within_reach = F.col("shared") + F.col("deferred_a") >= needed("size_a", "size_b")
-    candidates = written(pairs.where(within_reach).select(*pair, "shared"))
-
-    deferred = entries.where("is_deferred").select(F.col("item").alias("item_a"), "group")
-    if items.where(F.col("deferred") > 0).isEmpty():
-        return _in_item_order(candidates)
-    in_wide_group = placed.where(F.col("width") > NARROW_GROUP).withColumnRenamed("item", "item_b")
-    lookups = attach(spread(deferred, "group"), spread(candidates, *pair), ["item_a"])
-    found = attach(lookups, in_wide_group, ["item_b", "group"], "left_semi")
-    counted = candidates.union(found.select(*pair, F.lit(1))).groupBy(*pair)
-    exact = counted.agg(F.sum("shared").alias("shared"))
-    return _in_item_order(exact.where(F.col("shared") >= needed("size_a", "size_b")))
+    candidates = written(pairs.where(within_reach).select(*_PAIR, "shared"))
+    if not items.where(F.col("deferred") > 0).isEmpty():
+        candidates = _add_deferred_groups(candidates, entries.where("is_deferred"), placed)
+    return _in_item_order(candidates.where(F.col("shared") >= needed("size_a", "size_b")))
 
 
 def _plan_items(
@@ -114,6 +108,15 @@ def _plan_items(
     )
 
 
+def _owners(size: str) -> Column:
+    return F.ceil(F.col(size) / GROUPS_PER_OWNER)
+
+
+def _salt() -> Column:
+    """Which of its item's owners an entry goes to."""
+    return F.pmod(F.xxhash64("group"), _owners("size")).alias("salt")
+
+
 def _tally_partners(entries: DataFrame) -> DataFrame:
     """How many of its undeferred groups item ``id_a`` shares with each commoner item ``id_b``."""
     strips = F.ceil(F.col("width") / STRIP_WIDTH)
@@ -127,16 +130,15 @@ def _tally_partners(entries: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     partners = F.collect_list(F.when(F.col("strip") == own_strip, F.col("id"))).over(commoner)
-    owners = F.ceil(F.col("size") / GROUPS_PER_OWNER)
     lists = (
         spread(entries.withColumn("strip", F.explode(visited)), "group", "strip")
         .withColumn("partners", partners)
         .where(~F.col("is_deferred"))
         .select(
             F.col("id").alias("id_a"),
-            F.pmod(F.xxhash64("group"), owners).alias("salt"),
+            _salt(),
             # One of several owners sees only part of a tally, and so can rule nothing out.
-            F.when(owners == 1, F.col("least_tally")).otherwise(1).alias("least_tally"),
+            F.when(_owners("size") == 1, F.col("least_tally")).otherwise(1).alias("least_tally"),
             "partners",
         )
     )
@@ -151,6 +153,17 @@ def _tally_partners(entries: DataFrame) -> DataFrame:
     )
 
 
+def _add_deferred_groups(candidates: DataFrame, deferred: DataFrame, placed: DataFrame) -> DataFrame:
+    """Raise ``shared`` by the groups that ``item_a`` deferred and that hold ``item_b``."""
+    own_groups = deferred.select(F.col("item").alias("item_a"), _salt(), "group")
+    salted = candidates.withColumn("salt", F.explode(F.sequence(F.lit(0), _owners("size_a") - 1)))
+    owner = ["item_a", "salt"]
+    lookups = spread(own_groups, *owner).join(spread(salted, *owner), owner)
+    in_wide_group = placed.where(F.col("width") > NARROW_GROUP).withColumnRenamed("item", "item_b")
+    found = attach(lookups, in_wide_group, ["item_b", "group"], "left_semi").select(*_PAIR, F.lit(1))
+    return candidates.union(found).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+
 def _in_item_order(pairs: DataFrame) -> DataFrame:
     in_order = F.col("item_a") < F.col("item_b")
 

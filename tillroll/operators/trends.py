@@ -1,6 +1,6 @@
 """Revenue over the calendar. Undated sales are left out.
 
-Lines are summed per period first, so a window holds at most one row per day or month.
+Lines are summed per period first, so all later steps see at most one row per day or month.
 """
 
 from collections.abc import Sequence
@@ -11,41 +11,43 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import invoice_date, month_start
 from tillroll.functions.money import revenue
 from tillroll.operators.cleaning import dated
-
-
-def _without_gaps(totals: DataFrame, keys: Sequence[str], period: str, step: Column) -> DataFrame:
-    """Add the periods missing between a group's first and last, with a revenue of 0."""
-    start = F.col(period)
-    following = F.lead(start).over(Window.partitionBy(*keys).orderBy(start))
-    spans = totals.withColumn("until", F.coalesce((following - step).cast("date"), start))
-    filled = spans.withColumn("filled", F.explode(F.sequence(start, "until", step)))
-    return filled.select(
-        *keys,
-        F.col("filled").alias(period),
-        F.when(F.col("filled") == start, F.col("revenue")).otherwise(0).alias("revenue"),
-    )
+from tillroll.workspace import checkpointed
 
 
 def monthly_growth(sales: DataFrame) -> DataFrame:
     """Each calendar month's revenue as a ratio of the month before and of a year before.
 
-    A ratio is null if the earlier month had no revenue or precedes the first sale.
+    Months without sales are listed too. A ratio is null if the earlier month had no revenue.
     """
-    totals = dated(sales).groupBy(month_start()).agg(revenue(sales))
-    months = _without_gaps(totals, [], "month_start", F.expr("INTERVAL 1 MONTH"))
-    amount = F.col("revenue").cast("double")
-
-    def ratio(months_back: int) -> Column:
-        return F.try_divide(amount, F.lag(amount, months_back).over(Window.orderBy("month_start")))
-
-    return months.withColumns({"month_ratio": ratio(1), "year_ratio": ratio(12)})
+    totals = checkpointed(dated(sales).groupBy(month_start()).agg(revenue(sales)))
+    span = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))
+    months = totals.select(F.explode(span).alias("month_start"))
+    for name, months_back in [("revenue", 0), ("month_before", 1), ("year_before", 12)]:
+        shifted = totals.select(F.add_months("month_start", months_back), "revenue")
+        months = months.join(shifted.toDF("month_start", name), "month_start", "left")
+    own = F.zeroifnull("revenue")
+    return months.select(
+        "month_start",
+        own.alias("revenue"),
+        F.try_divide(own.cast("double"), "month_before").alias("month_ratio"),
+        F.try_divide(own.cast("double"), "year_before").alias("year_ratio"),
+    )
 
 
 def daily_revenue_trend(sales: DataFrame, trailing_days: Sequence[int] = (7, 28)) -> DataFrame:
-    """Each country's revenue for every day it has traded through, with trailing and running sums."""
+    """Each country's revenue on every day from its first sale to its last, with moving totals."""
     totals = dated(sales).groupBy("country", invoice_date().alias("sale_date")).agg(revenue(sales))
-    days = _without_gaps(totals, ["country"], "sale_date", F.expr("INTERVAL 1 DAY"))
     country = Window.partitionBy("country").orderBy("sale_date")
+    quiet_days = F.zeroifnull(F.datediff(F.lead("sale_date").over(country), "sale_date") - 1)
+    days = (
+        totals.withColumn("quiet_days", quiet_days)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .select(
+            "country",
+            F.date_add("sale_date", "later").alias("sale_date"),
+            F.when(F.col("later") == 0, F.col("revenue")).otherwise(0).alias("revenue"),
+        )
+    )
 
     def total_from(first_row: int) -> Column:
         return F.sum("revenue").over(country.rowsBetween(first_row, Window.currentRow))

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -11,7 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # A file stream would otherwise start one task per file just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
+    # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -24,3 +28,21 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot choose.
+
+    The caller's setting wins. Without one it is the number of cores, and on a cluster, which may
+    yet grow, no fewer than Spark's default.
+    """
+    setting = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return setting
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, setting)

@@ -1,5 +1,6 @@
 """Read many workbooks, bare or zipped, into one table of text rows."""
 
+from collections.abc import Iterator
 from xml.etree.ElementTree import ParseError
 
 from pyspark import cloudpickle
@@ -7,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.joins import spread
 from tillroll.schema import FILE_COLUMNS, TEXT_COLUMNS, TEXT_SCHEMA
+from tillroll.session import fixed_partitions
 from tillroll.sources import xlsx
 from tillroll.sources.archives import ZIP_ERRORS, archive_scan
-from tillroll.sources.files import MISSING_COLUMN, OK, decode_files
+from tillroll.sources.files import MISSING_COLUMN, OK, data_rows, decode_files
+from tillroll.workspace import written
 
 # Send the decoder along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -39,42 +43,67 @@ MISSING_VALUE_TEXTS = [
     "-1.#QNAN",
 ]
 
-# The most rows that the XLSX format allows in a sheet, and so the most that a task holds at once.
+# The most rows that the XLSX format allows in a sheet.
 SHEET_ROW_LIMIT = 1_048_576
+# A larger workbook is sent to several tasks. Each unzips it, which is quick, and parses one part.
+BYTES_PER_PART = 2**20
+MOST_PARTS = 8
 
-_SHEET_ROW = T.StructType(
-    [T.StructField("status", T.StringType()), T.StructField("row_no", T.IntegerType()), *TEXT_SCHEMA]
+# Indexed by a part's ``fault``; a workbook's status is that of its worst part.
+_STATUSES = [OK, MISSING_COLUMN, BAD_WORKBOOK]
+_DECODED_ROW = T.StructType(
+    [T.StructField("fault", T.IntegerType()), T.StructField("row_no", T.IntegerType()), *TEXT_SCHEMA]
 )
 
 
+def _decode_in_parts(workbooks: DataFrame) -> DataFrame:
+    """The rows that hold a value, and from each part of a workbook a row 1 with its ``fault``."""
+    blank = [None] * len(FILE_COLUMNS)
+
+    def decode(content: bytes | None, part: int, parts: int) -> Iterator[tuple]:
+        wanted = None
+        try:
+            for row_no, texts in xlsx.first_sheet_rows(content or b"", part, parts):
+                if not 1 <= row_no <= SHEET_ROW_LIMIT:
+                    raise ValueError(f"A sheet has no row {row_no}")
+                if row_no == 1 and set(texts.values()) >= FILE_COLUMNS.keys():
+                    header = {name: column for column, name in reversed(texts.items())}
+                    wanted = [header[name] for name in FILE_COLUMNS]
+                elif wanted:
+                    yield 0, row_no, *map(texts.get, wanted)
+            status = OK if wanted else MISSING_COLUMN
+        except (*ZIP_ERRORS, LookupError, ParseError):
+            status = BAD_WORKBOOK
+        yield _STATUSES.index(status), 1, *blank
+
+    wanted_parts = F.zeroifnull(F.octet_length("content") / BYTES_PER_PART).cast("int") + 1
+    shared_out = (
+        workbooks.withColumn("parts", F.least(wanted_parts, F.lit(MOST_PARTS)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .repartition(fixed_partitions(workbooks.sparkSession))
+    )
+    return decode_files(shared_out, decode, _DECODED_ROW, ["content", "part", "parts"])
+
+
 def workbook_scan(workbooks: DataFrame) -> DataFrame:
     """Scan each workbook's first sheet, finding the eight columns by their names in row 1.
 
     Rows run through the last that holds a value, blank ones included. Cells become text, so that
     a code such as 12345 never turns into 12345.0; dates become ``yyyy-MM-dd HH:mm:ss``. A workbook
-    that is damaged anywhere, or lacks a column, gives its status and no data rows.
+    that is damaged anywhere, or lacks a column, gives its status and no data rows. The workbooks
+    are decoded once, by this call.
     """
-    blank = [None] * len(FILE_COLUMNS)
-
-    def sheet_rows(content: bytes) -> list[tuple]:
-        try:
-            sheet = dict(xlsx.first_sheet_rows(content))
-        except (*ZIP_ERRORS, LookupError, ParseError):
-            return [(BAD_WORKBOOK, 1, *blank)]
-        last_row = max(sheet, default=1)
-        if last_row > SHEET_ROW_LIMIT:
-            return [(BAD_WORKBOOK, 1, *blank)]
-        header = {name: column for column, name in reversed(sheet.get(1, {}).items())}
-        if not header.keys() >= FILE_COLUMNS.keys():
-            return [(MISSING_COLUMN, 1, *blank)]
-        wanted = [header[name] for name in FILE_COLUMNS]
-        return [(OK, 1, *blank)] + [
-            (OK, row_no, *map(sheet.pop(row_no, {}).get, wanted))
-            for row_no in range(2, last_row + 1)
-        ]
-
-    scan = decode_files(workbooks, sheet_rows, _SHEET_ROW)
-    return scan.replace(MISSING_VALUE_TEXTS, None, subset=TEXT_COLUMNS)
+    labels = [name for name in workbooks.columns if name != "content"]
+    decoded = written(_decode_in_parts(workbooks))
+    fault = F.max("fault")
+    outcomes = decoded.groupBy(*labels).agg(
+        F.lit(_STATUSES)[fault].alias("status"),
+        F.when(fault == 0, F.max("row_no")).otherwise(1).alias("last_row"),
+    )
+    row_numbers = F.explode(F.sequence(F.lit(1), "last_row"))
+    every_row = spread(outcomes, "file_id").withColumn("row_no", row_numbers).drop("last_row")
+    values = data_rows(decoded).replace(MISSING_VALUE_TEXTS, None, subset=TEXT_COLUMNS)
+    return every_row.join(values.hint("merge"), ["file_id", "row_no"], "left")
 
 
 def zipped_workbook_scan(archives: DataFrame) -> DataFrame:

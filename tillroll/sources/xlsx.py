@@ -1,13 +1,15 @@
-"""The cell texts of one workbook's first sheet. Runs inside tasks, as Spark has no XLSX reader."""
+"""The cell texts of a workbook's first sheet. Runs inside tasks, as Spark has no XLSX reader."""
 
 import io
 import posixpath
 import re
-import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
+from xml.etree.ElementTree import Element, fromstring
+from zipfile import ZipFile
+
+# A sheet is parsed in pieces of about this much XML, which bounds memory and lets tasks share it.
+PIECE_BYTES = 2**17
 
 # The number formats that the XLSX standard predefines as dates or times.
 _BUILT_IN_DATE_FORMATS = {str(number) for number in (*range(14, 23), 45, 46, 47)}
@@ -15,32 +17,24 @@ _BUILT_IN_DATE_FORMATS = {str(number) for number in (*range(14, 23), 45, 46, 47)
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 # XML cannot hold control characters, so these, and the underscore, are written as _x000D_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_SHEET_OPENING = re.compile(rb".*?<((?:\w+:)?)sheetData>", re.DOTALL)
+_NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row r=")
 
 
-def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements called ``name``, freeing each after use."""
-    suffix = "}" + name
-    with book.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
-
-
-def _linked_parts(book: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
-    """The parts of one kind that ``part`` links to, by link id."""
-    folder, name = posixpath.split(part)
+def _linked(book: ZipFile, member: str, kind: str) -> dict[str, str]:
+    """The members of one kind that ``member`` links to, by link id."""
+    folder, name = posixpath.split(member)
     return {
-        link.get("Id"): posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        for link in _elements(book, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
+        link.get("Id"): posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:]
+        for link in fromstring(book.read(posixpath.join(folder, "_rels", f"{name}.rels")))
         if link.get("Type", "").endswith(f"/{kind}")
     }
 
 
 def _string(item: Element) -> str:
     """A plain or rich text, without its phonetic hints."""
-    pieces = [piece for child in item for piece in (child if child.tag.endswith("}r") else [child])]
-    text = "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
+    runs = [run for child in item for run in (child if child.tag.endswith("}r") else [child])]
+    text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
@@ -72,24 +66,12 @@ def _date_text(stored: str, from_1904: bool) -> str:
         return _number_text(stored)
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Yield ``(row number, {column number: text})`` for each row that holds a value."""
-    book = zipfile.ZipFile(io.BytesIO(content))
-    (main,) = _linked_parts(book, "", "officeDocument").values()
-    workbook = ElementTree.fromstring(book.read(main))
-    from_1904 = any(p.get("date1904") in ("1", "true") for p in workbook.iterfind("{*}workbookPr"))
-    sheets = _linked_parts(book, main, "worksheet")
-    tabs = [
-        sheets[link]
-        for tab in workbook.iterfind("{*}sheets/{*}sheet")
-        for attribute, link in tab.items()
-        if attribute.endswith("}id") and link in sheets
-    ]
+def _cell_reader(book: ZipFile, main: str, from_1904: bool) -> Callable[[Element], str]:
     shared, date_styles = [], set()
-    for part in _linked_parts(book, main, "sharedStrings").values():
-        shared = [_string(item) for item in _elements(book, part, "si")]
-    for part in _linked_parts(book, main, "styles").values():
-        date_styles = _date_styles(ElementTree.fromstring(book.read(part)))
+    for member in _linked(book, main, "sharedStrings").values():
+        shared = [_string(item) for item in fromstring(book.read(member))]
+    for member in _linked(book, main, "styles").values():
+        date_styles = _date_styles(fromstring(book.read(member)))
 
     def cell_text(cell: Element) -> str:
         kind, namespace = cell.get("t", "n"), cell.tag[:-1]
@@ -103,15 +85,51 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             return _date_text(stored, from_1904) if is_date else _number_text(stored)
         return stored
 
-    row_no = 0
-    for row in _elements(book, tabs[0], "row"):
-        row_no, column_no, texts = int(row.get("r", row_no + 1)), 0, {}
-        for cell in row:
-            named = 0
-            for letter in cell.get("r", "").rstrip("0123456789"):
-                named = named * 26 + ord(letter) - ord("A") + 1
-            column_no = named or column_no + 1
-            if text := cell_text(cell):
-                texts[column_no] = text
-        if texts:
-            yield row_no, texts
+    return cell_text
+
+
+def _pieces(book: ZipFile, sheet: str) -> Iterator[bytes]:
+    """Cut a sheet's XML into small well-formed sheets, only where a row states its number."""
+    with book.open(sheet) as xml:
+        piece = xml.read(PIECE_BYTES)
+        opening = _SHEET_OPENING.match(piece)
+        while block := xml.read(PIECE_BYTES):
+            if opening and (cut := _NUMBERED_ROW.search(block)):
+                yield piece + block[: cut.start()] + opening.expand(rb"</\1sheetData></\1worksheet>")
+                piece = opening[0] + block[cut.start() :]
+            else:
+                piece += block
+        yield piece
+
+
+def first_sheet_rows(content: bytes, part: int, parts: int) -> Iterator[tuple[int, dict[int, str]]]:
+    """Yield ``(row number, {column number: text})`` for rows that hold a value.
+
+    Only one ``part`` of the sheet is parsed, out of ``parts``; every part also gets row 1.
+    """
+    book = ZipFile(io.BytesIO(content))
+    (main,) = _linked(book, "", "officeDocument").values()
+    workbook = fromstring(book.read(main))
+    from_1904 = any(p.get("date1904") in ("1", "true") for p in workbook.iterfind("{*}workbookPr"))
+    cell_text = _cell_reader(book, main, from_1904)
+    sheets = _linked(book, main, "worksheet")
+    tabs = [
+        sheets[link]
+        for tab in workbook.iterfind("{*}sheets/{*}sheet")
+        for attribute, link in tab.items()
+        if attribute.endswith("}id") and link in sheets
+    ]
+    for number, piece in enumerate(_pieces(book, tabs[0])):
+        is_own, row_no = number % parts == part, 0
+        rows = fromstring(piece).findall("{*}sheetData/{*}row") if is_own or number == 0 else []
+        for row in rows:
+            row_no, column_no, texts = int(row.get("r", row_no + 1)), 0, {}
+            for cell in row:
+                named = 0
+                for letter in cell.get("r", "").rstrip("0123456789"):
+                    named = named * 26 + ord(letter) - ord("A") + 1
+                column_no = named or column_no + 1
+                if text := cell_text(cell):
+                    texts[column_no] = text
+            if texts and (is_own or row_no == 1):
+                yield row_no, texts

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# A backlog is worked off in batches of this size, which also bounds what one hot key can bring
-# to one task at a time.
+from tillroll.session import SHUFFLE_PARTITIONS, fixed_partitions
+
+# A backlog is worked off in batches of this size.
 BYTES_PER_BATCH = 8 * 2**30
 
 # Lines may come however late, so state is never dropped. RocksDB keeps it off the heap, and its
@@ -40,9 +41,10 @@ def first_copies(rows: DataFrame, *keys: str) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the caller has not chosen; a query copies them at its start."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
