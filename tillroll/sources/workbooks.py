@@ -102,7 +102,9 @@ def workbook_scan(workbooks: DataFrame) -> DataFrame:
     )
     row_numbers = F.explode(F.sequence(F.lit(1), "last_row"))
     every_row = spread(outcomes, "file_id").withColumn("row_no", row_numbers).drop("last_row")
-    values = data_rows(decoded).replace(MISSING_VALUE_TEXTS, None, subset=TEXT_COLUMNS)
+    values = data_rows(decoded).withColumns(
+        {name: F.when(~F.col(name).isin(MISSING_VALUE_TEXTS), F.col(name)) for name in TEXT_COLUMNS}
+    )
     return every_row.join(values.hint("merge"), ["file_id", "row_no"], "left")
 
 
