@@ -36,7 +36,11 @@ def awkward_lines(count: int = 2500, seed: int = 1) -> list[dict]:
         for _ in range(count)
     ]
     tied = [line(customer_id=f"t{n}", country="Tied", quantity=1 + n // 6) for n in range(8)]
-    return rows + rows[::9] + tied
+    loners = [
+        line(country="Blank", customer_id="b", invoice_no=None, stock_code=None, invoice_ts=None),
+        line(country="Free", customer_id="f", stock_code="F", description=None, unit_price=0.001),
+    ]
+    return rows + rows[::9] + tied + loners
 
 
 def as_feed(lines: list[dict], seed: int = 2) -> list[dict]:
@@ -57,7 +61,8 @@ def awkward_sheet_rows(count: int = 400, seed: int = 3) -> list[dict]:
     numbers = [None, "", "6", " 12 ", "+3", "007", "-0", "2.5", "5.", ".85", "1e-3", "1e999", "1d"]
     numbers += ["1,200", "six", "NaN", "Infinity", "2147483648", "6\n", "\t6", "0x1p3", "٣", "."]
     times = [None, "", "2023-06-14", " 2023-06-14 09:05:00", "2023-03-12T02:30:00", "6/4/2023 9:05"]
-    times += ["03/12/2023 02:30", "14/6/2023 9:05", "2023-02-29", "2023-06-14 25:00:00", "2023", "now"]
+    times += ["03/12/2023 02:30", "14/6/2023 9:05", "2023-02-29", "2023-06-14 25:00:00"]
+    times += ["2023", "now"]
     return [
         {
             "row_id": number,

@@ -135,7 +135,8 @@ def sample_workbook_records(content: bytes) -> list[list]:
         return "".join(t.data for found in node.getElementsByTagName(tag) for t in found.childNodes)
 
     has_strings = "xl/sharedStrings.xml" in book.namelist()
-    strings = [text_in(item, "t") for item in find("sharedStrings.xml", "si")] if has_strings else []
+    items = find("sharedStrings.xml", "si") if has_strings else []
+    strings = [text_in(item, "t") for item in items]
     first_tab = find("workbook.xml", "sheet")[0].getAttribute("sheetId")
     grid = {}
     for cell in find(f"worksheets/sheet{first_tab}.xml", "c"):

@@ -27,7 +27,7 @@ def members_frame(spark, groups):
 
 
 def basket_sales(spark, groups):
-    rows = [line(invoice_no=str(n), stock_code=code) for n, group in enumerate(groups) for code in group]
+    rows = [line(invoice_no=str(n), stock_code=c) for n, group in enumerate(groups) for c in group]
     odd = [line(invoice_no=None), line(stock_code=None, invoice_no="x"), line(quantity=-1)]
     return sales_frame(spark, rows + rows[::7] + odd)
 

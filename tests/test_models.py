@@ -77,7 +77,8 @@ def test_repeat_scores_beat_recency_and_any_constant(sales, facts):
     assert scores.prior_invoices.to_dict() == by_customer.invoice_no.nunique().to_dict()
     bought = scores.bought_again
     assert list(bought) == list(scores.index.isin(held_out.customer_id))
-    assert area_under_roc(scores.probability, bought) > area_under_roc(by_customer.day.max(), bought)
+    by_recency = area_under_roc(by_customer.day.max(), bought)
+    assert area_under_roc(scores.probability, bought) > by_recency
     assert ((scores.probability - bought) ** 2).mean() < 0.8 * bought.var(ddof=0)
 
 
@@ -90,7 +91,8 @@ def test_spend_forecast_beats_the_mean_and_gets_the_total_right(sales, facts):
         spent = period.groupby("customer_id").revenue.sum().reindex(forecast.index, fill_value=0)
         assert list(forecast[column]) == pytest.approx(list(spent))
     actual, predicted = forecast.actual_revenue, forecast.predicted_revenue
-    assert (predicted - actual).abs().mean() < 0.7 * (forecast.prior_revenue.mean() - actual).abs().mean()
+    error_of_the_mean = (forecast.prior_revenue.mean() - actual).abs().mean()
+    assert (predicted - actual).abs().mean() < 0.7 * error_of_the_mean
     assert 0.7 < predicted.sum() / actual.sum() < 1.4
 
 
@@ -99,7 +101,8 @@ def test_demand_forecast_beats_repeating_the_last_week(sales, facts):
     origin = weekly.columns.max() - 4 * WEEK
     weekly = weekly[weekly.loc[:, : origin - WEEK].sum(axis=1) > 0]
     held_out = weekly.loc[:, origin : origin + 3 * WEEK]
-    forecast = product_demand_forecast(sales).toPandas().pivot(index="stock_code", columns="week_start")
+    rows = product_demand_forecast(sales).toPandas()
+    forecast = rows.pivot(index="stock_code", columns="week_start")
     assert list(forecast.actual_units.columns) == list(held_out.columns.date)
     assert np.array_equal(forecast.actual_units, held_out)
     predicted = forecast.predicted_units.values
@@ -158,7 +161,9 @@ def test_held_out_days_do_not_change_predictions(sales, facts, model, outcomes,
     first_hidden = facts.day.max().date() - timedelta(days=hidden_days - 1)
     hidden = F.col("invoice_ts").cast("date") >= first_hidden
     changes = {"customer_id": "someone else", "stock_code": "something else", "quantity": 999}
-    altered = sales.withColumns({c: F.when(hidden, v).otherwise(F.col(c)) for c, v in changes.items()})
+    altered = sales.withColumns(
+        {name: F.when(hidden, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
     before, after = (in_any_order(model(s).drop(*outcomes).collect()) for s in (sales, altered))
     assert_same_rows(after, before)
 
@@ -207,10 +212,11 @@ def test_odd_or_scant_input_still_gives_valid_predictions(spark, model, most, li
 def test_elasticity_recovers_a_known_curve(spark):
     prices = [1.0, 2.0, 4.0] * 4
     rows = [
-        line(invoice_ts=datetime(2023, 1, 2) + timedelta(weeks=n), unit_price=p, quantity=int(64 / p**2))
+        line(invoice_ts=datetime(2023, 1, 2) + n * WEEK, unit_price=p, quantity=int(64 / p**2))
         for n, p in enumerate(prices)
     ]
-    assert rows_of(price_elasticity(sales_frame(spark, rows))) == [("A", 12, -2, round(math.log(64), 9))]
+    fitted = price_elasticity(sales_frame(spark, rows))
+    assert rows_of(fitted) == [("A", 12, -2, round(math.log(64), 9))]
 
 
 def test_planted_errors_are_flagged_and_ordinary_trade_is_not(spark):
@@ -230,10 +236,10 @@ def test_planted_errors_are_flagged_and_ordinary_trade_is_not(spark):
     planted = [
         *[line(**usual | {"invoice_no": "slip", "quantity": 44_444, "customer_id": "new"})] * 2,
         line(**usual | {"invoice_no": "point", "unit_price": 0.025}),
-        line(**usual | {"invoice_no": "refund", "quantity": -1, "unit_price": 250.0, "stock_code": "p2"}),
+        line(invoice_no="refund", customer_id="1", stock_code="p2", quantity=-1, unit_price=250.0),
         *(line(**usual | {"invoice_no": "spree", "stock_code": f"p{n}"}) for n in range(300)),
     ]
-    odd = [line(invoice_no=None), line(stock_code=None, unit_price=0.001), line(unit_price=math.nan)]
+    odd = [line(invoice_no=None), line(unit_price=math.nan), line(stock_code=None, unit_price=1e-3)]
     flagged = unusual_invoices(lines_frame(spark, ordinary + planted + odd))
     assert sorted(rows_of(flagged.select("invoice_no", "is_refund", "reason", "stock_code"))) == [
         ("point", False, "unit_price", "p1"),

@@ -31,7 +31,9 @@ def test_every_three_decimal_price_rounds_by_its_shortest_form(spark):
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
-        st.tuples(st.integers(-(2**31), 2**31 - 1), st.floats(-1e5, 1e5)), min_size=100, max_size=200
+        st.tuples(st.integers(-(2**31), 2**31 - 1), st.floats(-1e5, 1e5)),
+        min_size=100,
+        max_size=200,
     )
 )
 def test_any_amount_rounds_by_its_shortest_form(spark, pairs):
@@ -39,7 +41,8 @@ def test_any_amount_rounds_by_its_shortest_form(spark, pairs):
 
 
 def test_amounts_that_are_not_money_are_null(spark):
-    lines = lines_frame(spark, [line(unit_price=p) for p in (None, math.nan, math.inf, 1e16, 1e300)])
+    prices = [None, math.nan, math.inf, 1e16, 1e300]
+    lines = lines_frame(spark, [line(unit_price=price) for price in prices])
     assert rows_of(lines.select(line_pence())) == [(None,)] * 5
 
 

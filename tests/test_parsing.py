@@ -22,7 +22,10 @@ FITTING = {
 }
 UNFIT = {
     "quantity": ["", "2.5", "1,200", "six", "2147483648", "6\n", "\t6", "1e2", "+", "1 2"],
-    "unit_price": ["", ".", "NaN", "Infinity", "1e999", "2,50", "£2.50", "1d", "0x1p3", "1e", "1\n"],
+    "unit_price": [
+        *["", ".", "NaN", "Infinity", "1e999", "2,50", "£2.50"],
+        *["1d", "0x1p3", "1e", "1\n"],
+    ],
     "invoice_ts": [
         *["", "now", "2023", "2023-6-14", "2023-02-29", "0000-01-01", "2023-06-14 24:00:00"],
         *["2023-06-14 23:59:60", "14/6/2023 9:05", "6/14/2023 24:00", "6/14/23 9:05", "6/14/2023"],

@@ -40,7 +40,10 @@ CELLS = [
     (Xml('s="1">'), None),
     ("007", "007"),
     (' <a> & "b",\r\nc ', ' <a> & "b",\r\nc '),
-    (Xml('t="inlineStr"><is><r><t>RED </t></r><r><t>MUG</t></r><rPh><t>x</t></rPh></is>'), "RED MUG"),
+    (
+        Xml('t="inlineStr"><is><r><t>RED </t></r><r><t>MUG</t></r><rPh><t>x</t></rPh></is>'),
+        "RED MUG",
+    ),
     (Xml('t="str"><f>A1</f><v>computed</v>'), "computed"),
     ("", None),
     ("N/A", None),

@@ -1,9 +1,8 @@
-"""Load, clean and report on retail invoice lines. Locations may be any path that Spark can reach."""
+"""Load, clean and report on retail invoice lines, at any location that Spark can reach."""
 
-import argparse
 import logging
-from argparse import Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -64,12 +63,12 @@ def watch_csv(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the line feed."""
-    STREAMS[args.table](feed.read_feed(spark, args.feed), args.out, args.every).awaitTermination()
+    STREAMS[args.name](feed.read_feed(spark, args.feed), args.out, args.every).awaitTermination()
 
 
 def apply_load(spark: SparkSession, args: Namespace) -> None:
     """Merge one Parquet load of the line feed into a stored table."""
-    STORES[args.table](spark.read.parquet(args.load).select(*FEED_SCHEMA.fieldNames()), args.store)
+    STORES[args.name](spark.read.parquet(args.load).select(*FEED_SCHEMA.fieldNames()), args.store)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -82,34 +81,40 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser of all commands; each sets ``action`` to the function that carries it out."""
-    parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
+    parser = ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable, *locations: str, **choices: dict) -> argparse.ArgumentParser:
-        name, text = action.__name__.replace("_", "-"), action.__doc__
-        sub = commands.add_parser(name, help=text, description=text)
+    def command(action: Callable, *locations: str, names: Iterable[str] = ()) -> ArgumentParser:
+        text, choices = action.__doc__, sorted(names)
+        sub = commands.add_parser(action.__name__.replace("_", "-"), help=text, description=text)
         sub.set_defaults(action=action)
-        for argument, options in choices.items():
-            names = sorted(options)
-            sub.add_argument(argument, choices=names, metavar=argument, help=", ".join(names))
+        if choices:
+            sub.add_argument("name", choices=choices, metavar="name", help=", ".join(choices))
         for location in locations:
             sub.add_argument(location)
         return sub
 
-    for sub in (command(run, "archives", "out"), command(publish, "lines", "out")):
-        sub.add_argument("--home", default=HOME_COUNTRY, help="the home market")
-        sub.add_argument("--prefix", default=RETURN_PREFIX, help="what marks a return invoice")
-    commands.choices["publish"].add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    from_archives = command(run, "archives", "out")
+    from_lines = command(publish, "lines", "out")
+    from_lines.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    for reporting in (from_archives, from_lines):
+        reporting.add_argument("--home", default=HOME_COUNTRY, help="the home market")
+        reporting.add_argument("--prefix", default=RETURN_PREFIX, help="what marks a return")
+
     command(stage, "archives", "out")
     command(load_csv, "exports", "out")
-    for sub in (command(watch_csv, "exports", "out"), command(stream, "feed", "out", table=STREAMS)):
-        sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    command(apply_load, "load", "store", table=STORES)
-    sub = command(query, "data_dir", name=all_queries())
-    sub.add_argument("--out", help="a new folder for the whole result, as Parquet")
-    sub.add_argument("--rows", type=int, default=20, help="how many rows to preview")
+    command(apply_load, "load", "store", names=STORES)
+
+    of_files = command(watch_csv, "exports", "out")
+    of_lines = command(stream, "feed", "out", names=STREAMS)
+    for streaming in (of_files, of_lines):
+        streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    ready_made = command(query, "data_dir", names=all_queries())
+    ready_made.add_argument("--out", help="a new folder for the whole result, as Parquet")
+    ready_made.add_argument("--rows", type=int, default=20, help="how many rows to preview")
     return parser
 
 

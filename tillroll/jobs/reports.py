@@ -29,7 +29,9 @@ class ReportSet(NamedTuple):
     summary: DataFrame
 
 
-def build_reports(raw: DataFrame, home: str = HOME_COUNTRY, prefix: str = RETURN_PREFIX) -> ReportSet:
+def build_reports(
+    raw: DataFrame, home: str = HOME_COUNTRY, prefix: str = RETURN_PREFIX
+) -> ReportSet:
     """Prepare all reports. Eleven share one digest of the lines; two scan a few columns again."""
     digest = written(
         rollups.invoice_digest(with_invoice_month(raw), also_by=["country", "invoice_month"])

@@ -38,7 +38,7 @@ def product_demand_forecast(sales: DataFrame, weeks: int = 4, hold_out: bool = T
 
     earlier_origins = [origin - 7 * weeks * back for back in range(1, _TRAINING_PERIODS + 1)]
     training = _levels_at(history, earlier_origins, weeks)
-    level = fit_linear_predictor(training, list(_LEVELS), F.col("ahead"), "gaussian", intercept=False)
+    level = fit_linear_predictor(training, [*_LEVELS], F.col("ahead"), "gaussian", intercept=False)
     if level is None:
         level = F.col("last_month")
 

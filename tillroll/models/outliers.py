@@ -1,4 +1,4 @@
-"""Invoices that look mistyped or abusive, judged by what is normal for the product and customer."""
+"""Invoices that look mistyped or abusive, going by what is normal for the product and customer."""
 
 from functools import reduce
 
@@ -13,7 +13,7 @@ from tillroll.workspace import written
 
 # The spread of each measure's logarithm that is assumed until a product or customer shows its own.
 PRIOR_SPREAD = {"units": 1.0, "unit_price": 0.3, "amount": 1.0}
-# How many observations the prior is worth, and how many are needed to judge at all.
+# How many observations the prior is worth, and how many a norm needs before it is used.
 PRIOR_WEIGHT = 5
 MIN_OBSERVATIONS = 3
 # No spread counts as less than this, or any discount on a fixed price would be an alarm.
@@ -27,8 +27,8 @@ def unusual_invoices(raw: DataFrame, min_score: float = 5.0) -> DataFrame:
 
     Three things are checked on a log scale: the ``units`` of a product on the invoice (too many),
     its ``unit_price`` (too high or too low), and the ``amount`` for that customer (too large).
-    Normal is learned from sales, leaving out the invoice being judged, so that a gross error cannot
-    excuse itself. Refunds are held to the same norms.
+    Normal is learned from sales, leaving out the invoice being checked, so that a gross error
+    cannot excuse itself. Refunds are held to the same norms.
 
     There is one row per invoice number, customer and direction (``is_refund``). It gives the worst
     finding: its ``reason``, the ``stock_code`` if any, and the ``observed`` and ``typical`` values.
@@ -44,14 +44,16 @@ def unusual_invoices(raw: DataFrame, min_score: float = 5.0) -> DataFrame:
     )
     invoices = written(positions.groupBy(*_INVOICE).agg(F.sum("amount").alias("amount")))
     products = coded(positions)
-    by_product = attach(products, _norms(products, "stock_code", "units", "unit_price"), ["stock_code"])
+    product_norms = _norms(products, "stock_code", "units", "unit_price")
+    by_product = attach(products, product_norms, ["stock_code"])
     by_customer = attach(invoices, _norms(invoices, "customer_id", "amount"), ["customer_id"])
     findings = [
         _findings(by_product, "units", min_score),
         _findings(by_product, "unit_price", min_score, two_sided=True),
         _findings(by_customer.withColumn("stock_code", F.lit(None)), "amount", min_score),
     ]
-    worst = reduce(DataFrame.union, findings).groupBy(*_INVOICE).agg(F.max("finding").alias("worst"))
+    per_invoice = reduce(DataFrame.union, findings).groupBy(*_INVOICE)
+    worst = per_invoice.agg(F.max("finding").alias("worst"))
     return invoices.join(worst, _INVOICE).select(*_INVOICE, "amount", "worst.*")
 
 
@@ -66,8 +68,10 @@ def _norms(rows: DataFrame, key: str, *measures: str) -> DataFrame:
     return rows.where(~F.col("is_refund")).groupBy(key).agg(*map(moments, measures))
 
 
-def _findings(rows: DataFrame, measure: str, min_score: float, two_sided: bool = False) -> DataFrame:
-    """The invoices of the rows whose ``measure`` is far from its norm; findings compare by score."""
+def _findings(
+    rows: DataFrame, measure: str, min_score: float, two_sided: bool = False
+) -> DataFrame:
+    """A finding for each row whose ``measure`` is far from its norm; findings compare by score."""
     norm, log = F.col(f"{measure}_norm"), F.log(measure)
     own_share = (~F.col("is_refund")).cast("int")
     others = F.when(norm["n"] - own_share >= MIN_OBSERVATIONS, norm["n"] - own_share)

@@ -54,7 +54,9 @@ def repeat_purchase_scores(sales: DataFrame, horizon: int = 90, hold_out: bool =
     )
 
 
-def customer_spend_forecast(sales: DataFrame, horizon: int = 90, hold_out: bool = True) -> DataFrame:
+def customer_spend_forecast(
+    sales: DataFrame, horizon: int = 90, hold_out: bool = True
+) -> DataFrame:
     """Each customer's ``predicted_revenue`` for ``horizon`` days, beside that of the days before.
 
     It is their expected number of purchase days, by Poisson regression, times what they typically

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_day
 from tillroll.operators.baskets import basket_members
-from tillroll.operators.joins import attach
+from tillroll.operators.joins import attach, spread
 from tillroll.operators.ordering import top_ranked, with_position
 from tillroll.operators.overlap import item_sizes, memberships, overlapping_pairs
 from tillroll.workspace import written
@@ -26,7 +26,7 @@ _POSITIONS_PER_ROW = 1024
 def product_recommendations(sales: DataFrame, n: int = 10, held_out_days: int = 90) -> DataFrame:
     """Each customer's ``n`` highest-scoring codes among those they have not bought.
 
-    The last ``held_out_days`` are hidden so that the lists can be judged on them; pass 0 to learn
+    The last ``held_out_days`` are hidden so that the lists can be tested on them; pass 0 to learn
     from everything. A code's evidence is the sum, over the customer's codes that go with it, of
     how often their baskets hold it. Its ``score`` is that evidence times the root of its buyers.
 
@@ -78,6 +78,6 @@ def _leading_positions(bought: DataFrame, n: int) -> DataFrame:
     """
     depths = bought.groupBy("customer_id").agg((F.count("*") + n).alias("depth"))
     starts = F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))
-    blocks = depths.withColumn("start", F.explode(starts)).repartition("customer_id", "start")
+    blocks = spread(depths.withColumn("start", F.explode(starts)), "customer_id", "start")
     end = F.least(F.col("start") + _POSITIONS_PER_ROW - 1, "depth")
     return blocks.select("customer_id", F.explode(F.sequence("start", end)).alias("position"))

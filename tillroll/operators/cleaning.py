@@ -18,7 +18,7 @@ def select_lines(
 
     Columns may have their text names or the headers that ``columns`` maps to them. Numbers and
     times are parsed without their surrounding spaces, and become null if they do not fit. All
-    other text is left as it is. Columns that already have a type are judged by their text form.
+    other text is left as it is. Columns that already have a type are read by their text form.
     """
 
     def text(name: str) -> Column:

@@ -17,7 +17,8 @@ def _with_days_silent(customers: DataFrame, name: str) -> DataFrame:
     """Replace ``last_day`` by the days from it to the latest ``last_day`` of anyone."""
     customers = written(customers)
     (latest,) = customers.agg(F.max("last_day")).first()
-    return customers.withColumn(name, F.lit(latest).cast("int") - F.col("last_day")).drop("last_day")
+    silence = F.lit(latest).cast("int") - F.col("last_day")
+    return customers.withColumn(name, silence).drop("last_day")
 
 
 def customer_activity(sales: DataFrame) -> DataFrame:
@@ -103,3 +104,23 @@ def repeat_purchase_gaps(sales: DataFrame) -> DataFrame:
         )
     )
     return _with_days_silent(customers, "silent_days")
+
+
+def customer_movements(sales: DataFrame) -> DataFrame:
+    """Each calendar month's customers and revenue, by where those customers came from.
+
+    A ``movement`` is ``new`` in a customer's first month, ``retained`` if they also bought in the
+    month before, and ``won_back`` after a longer pause.
+    """
+    months = dated(sales).groupBy("customer_id", month_start()).agg(revenue(sales))
+    previous = F.lag("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
+    movement = (
+        F.when(previous.isNull(), "new")
+        .when(F.add_months(previous, 1) == F.col("month_start"), "retained")
+        .otherwise("won_back")
+    )
+    return (
+        months.withColumn("movement", movement)
+        .groupBy("month_start", "movement")
+        .agg(F.count("*").alias("customers"), revenue(months))
+    )

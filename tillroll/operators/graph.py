@@ -29,7 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         seed = F.lit(len(merges))
-        choices = [F.struct(F.xxhash64(seed, c), F.col(c).alias("into")) for c in ("node", "neighbour")]
+        choices = [
+            F.struct(F.xxhash64(seed, name), F.col(name).alias("into"))
+            for name in ("node", "neighbour")
+        ]
         lowest = F.min(F.least(*choices))["into"].alias("component")
         merge = written(both_ways(edges).groupBy("node").agg(lowest))
         merges.append(merge)

@@ -11,7 +11,9 @@ from tillroll.session import fixed_partitions
 BROADCAST_ROWS = 500_000
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``lookup`` onto ``rows`` by ``keys``, with null matching null and hot keys split.
 
     Adaptive execution splits a skewed partition only when both sides come straight from a
@@ -28,7 +30,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 def attach_counted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int
 ) -> DataFrame:
-    """``attach`` for a counted lookup of a few numbers with non-null keys; broadcast it if small."""
+    """``attach`` for a narrow, counted lookup without null keys; it is broadcast if small."""
     if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys))
     return attach(rows, lookup, keys)

@@ -61,7 +61,8 @@ def headline_figures(digest: DataFrame, prefix: str = RETURN_PREFIX) -> DataFram
     Invoices and customers are grouped side by side in one shuffle; each figure then looks at the
     rows of its own grouping.
     """
-    groups = digest.groupingSets([["invoice_no"], ["customer_id"]], "invoice_no", "customer_id").agg(
+    keys = ["invoice_no", "customer_id"]
+    groups = digest.groupingSets([[key] for key in keys], *keys).agg(
         (F.grouping("invoice_no") == 0).alias("is_invoice"),
         *(F.sum(name).alias(name) for name in ("raw_rows", "clean_rows", "product_lines")),
         revenue(digest),

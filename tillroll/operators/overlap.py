@@ -153,14 +153,17 @@ def _tally_partners(entries: DataFrame) -> DataFrame:
     )
 
 
-def _add_deferred_groups(candidates: DataFrame, deferred: DataFrame, placed: DataFrame) -> DataFrame:
+def _add_deferred_groups(
+    candidates: DataFrame, deferred: DataFrame, placed: DataFrame
+) -> DataFrame:
     """Raise ``shared`` by the groups that ``item_a`` deferred and that hold ``item_b``."""
     own_groups = deferred.select(F.col("item").alias("item_a"), _salt(), "group")
     salted = candidates.withColumn("salt", F.explode(F.sequence(F.lit(0), _owners("size_a") - 1)))
     owner = ["item_a", "salt"]
     lookups = spread(own_groups, *owner).join(spread(salted, *owner), owner)
     in_wide_group = placed.where(F.col("width") > NARROW_GROUP).withColumnRenamed("item", "item_b")
-    found = attach(lookups, in_wide_group, ["item_b", "group"], "left_semi").select(*_PAIR, F.lit(1))
+    hits = attach(lookups, in_wide_group, ["item_b", "group"], "left_semi")
+    found = hits.select(*_PAIR, F.lit(1).alias("shared"))
     return candidates.union(found).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 

@@ -1,5 +1,7 @@
 """Checks that show what is wrong with the lines, and what that does to the reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,7 +9,9 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import invoice_date, month_start
 from tillroll.functions.money import MONEY, line_pence, pounds, sum_in_pounds
 from tillroll.functions.rules import has_customer, has_price, is_finite, is_return_invoice
+from tillroll.operators.joins import attach
 from tillroll.schema import LINE_COLUMNS, RETURN_PREFIX
+from tillroll.workspace import written
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -105,3 +109,29 @@ def revenue_bridge(raw: DataFrame) -> DataFrame:
         *map(total_of, ["gross_revenue", "anonymous_revenue", "returns_value", "adjustments"]),
         F.zeroifnull(F.sum("amount")).alias("net_revenue"),
     )
+
+
+def spelling_variants(
+    raw: DataFrame, columns: Sequence[str] = ("stock_code", "customer_id", "country")
+) -> DataFrame:
+    """Keys that look like another spelling of a commoner one, which is given as ``usual_value``.
+
+    The reports compare text exactly, so such variants split one customer, product or market into
+    several. Spellings are alike if they differ only in case, spacing, Unicode form, or the ``.0``
+    that a spreadsheet adds to a number.
+    """
+    spaced = F.trim(F.regexp_replace("value", r"\s+", " "))
+    likeness = F.collate(F.regexp_replace(spaced, r"\A(\d+)\.0\z", "$1"), "UNICODE_CI")
+    spellings = written(
+        raw.unpivot([], list(columns), "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("line_count"))
+    ).withColumn("likeness", likeness)
+    commonest = F.min(F.struct(-F.col("line_count"), "value"))["value"]
+    usual = spellings.groupBy("column_name", "likeness").agg(commonest.alias("usual_value"))
+    return (
+        attach(spellings, usual, ["column_name", "likeness"])
+        .where(F.col("value") != F.col("usual_value"))
+        .select("column_name", "value", "usual_value", "line_count")
+    )

@@ -46,7 +46,8 @@ def _customers_where(included: Column) -> Column:
 
 def approx_customers_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """Estimated distinct ``customers`` from ``first`` through ``last``, from daily sketches."""
-    return sketches.agg(_customers_where(F.col("sale_date").between(first, last)).alias("customers"))
+    in_period = F.col("sale_date").between(first, last)
+    return sketches.agg(_customers_where(in_period).alias("customers"))
 
 
 def approx_rolling_customers(sketches: DataFrame, periods: Sequence[int] = (7, 30)) -> DataFrame:

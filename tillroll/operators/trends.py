@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_date, month_start
-from tillroll.functions.money import revenue
+from tillroll.functions.money import MONEY, revenue
 from tillroll.operators.cleaning import dated
 from tillroll.workspace import checkpointed
 
@@ -54,3 +54,53 @@ def daily_revenue_trend(sales: DataFrame, trailing_days: Sequence[int] = (7, 28)
 
     trailing = {f"revenue_{length}d": total_from(1 - length) for length in trailing_days}
     return days.withColumns({**trailing, "running_revenue": total_from(Window.unboundedPreceding)})
+
+
+def price_volume_effects(sales: DataFrame, months_back: int = 12) -> DataFrame:
+    """Why each month's revenue differs from that of ``months_back`` before, if both had sales.
+
+    For a stock code sold in both months, ``volume_effect`` is its change in units at the earlier
+    mean price, and ``price_effect`` the rest of its change. ``new_products`` and ``lost_products``
+    cover the codes sold in only one. The four add up to the difference exactly.
+    """
+    totals = sales.groupBy("stock_code", month_start()).agg(
+        F.sum("quantity").alias("units"), revenue(sales)
+    )
+    is_own = F.col("shift") == 0
+
+    def side(name: str, chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col(name)).otherwise(0))
+
+    codes = (
+        totals.where(F.col("month_start").isNotNull())
+        .withColumn("shift", F.explode(F.lit([0, months_back])))
+        .groupBy("stock_code", F.add_months("month_start", "shift").alias("month_start"))
+        .agg(
+            *(side(name, is_own).alias(name) for name in ("units", "revenue")),
+            *(side(name, ~is_own).alias(f"earlier_{name}") for name in ("units", "revenue")),
+        )
+    )
+    units, earlier_units = F.col("units"), F.col("earlier_units")
+    change = F.col("revenue") - F.col("earlier_revenue")
+    in_both = (units > 0) & (earlier_units > 0)
+    earlier_pence = (F.col("earlier_revenue") * 100).cast("double")
+    pence = F.try_divide(earlier_pence * (units - earlier_units), earlier_units)
+    volume = (F.round(pence).cast("long").cast(MONEY) / 100).cast(MONEY)
+
+    def total(amount: Column, where: Column) -> Column:
+        return F.sum(F.when(where, amount).otherwise(0))
+
+    return (
+        codes.groupBy("month_start")
+        .agg(
+            F.sum("earlier_revenue").alias("earlier_revenue"),
+            total(volume, in_both).alias("volume_effect"),
+            total(change - volume, in_both).alias("price_effect"),
+            total(change, earlier_units == 0).alias("new_products"),
+            total(change, units == 0).alias("lost_products"),
+            revenue(codes),
+            F.least(F.max(units), F.max(earlier_units)).alias("least_units"),
+        )
+        .where(F.col("least_units") > 0)
+        .drop("least_units")
+    )

@@ -53,3 +53,23 @@ gaps AS (
 SELECT customer_id, count(*) AS purchase_days, median(gap)::DOUBLE AS median_gap,
        max(gap)::INT AS max_gap, (max(max(sale_date)) OVER () - max(sale_date))::INT AS silent_days
 FROM gaps GROUP BY customer_id"""
+
+
+def customer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each calendar month's customers and revenue, as new, retained or won back."""
+    return money_as_double(customers.customer_movements(read_sales(spark, data_dir)))
+
+
+CUSTOMER_MOVEMENTS_SQL = f"""{WITH_LINES},
+months AS (
+    SELECT customer_id, month_start, sum(pence) AS pence FROM sales
+    WHERE month_start IS NOT NULL GROUP BY ALL)
+SELECT own.month_start,
+       CASE WHEN last.month_start IS NULL THEN 'new'
+            WHEN date_diff('month', last.month_start, own.month_start) = 1 THEN 'retained'
+            ELSE 'won_back' END AS movement,
+       count(*) AS customers, sum(own.pence) / 100 AS revenue
+FROM months own
+ASOF LEFT JOIN months last
+    ON own.customer_id = last.customer_id AND own.month_start > last.month_start
+GROUP BY ALL"""

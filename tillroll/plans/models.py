@@ -1,4 +1,4 @@
-"""Segments, forecasts, recommendations and outliers. Forecasts are back-tests on the latest days."""
+"""Segments, forecasts, recommendations and outliers. The forecasts here are back-tests."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -66,3 +66,22 @@ SELECT month_start,
        sum(pence) / 100 AS net_revenue
 FROM (SELECT *, coalesce(customer_id, '') <> '' AS is_known FROM lines)
 WHERE quantity IS NOT NULL AND isfinite(unit_price) GROUP BY month_start"""
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes, customer ids and countries that look like misspellings of commoner ones."""
+    return quality.spelling_variants(invoice_lines(spark, data_dir))
+
+
+SPELLING_VARIANTS_SQL = r"""
+WITH spellings AS (
+    SELECT column_name, value, count(*) AS line_count,
+           regexp_replace(trim(regexp_replace(lower(nfc_normalize(value)), '\s+', ' ', 'g'), ' '),
+                          '^(\d+)\.0$', '\1') AS likeness
+    FROM invoice_lines UNPIVOT (value FOR column_name IN (stock_code, customer_id, country))
+    GROUP BY column_name, value)
+SELECT column_name, value,
+       first(value) OVER (PARTITION BY column_name, likeness ORDER BY line_count DESC, value)
+           AS usual_value,
+       line_count
+FROM spellings QUALIFY value <> usual_value"""

@@ -47,3 +47,25 @@ SELECT country, sale_date, pence / 100 AS revenue,
        sum(pence) OVER (by_date ROWS 27 PRECEDING) / 100 AS revenue_28d,
        sum(pence) OVER by_date / 100 AS running_revenue
 FROM days WINDOW by_date AS (PARTITION BY country ORDER BY sale_date)"""
+
+
+def price_volume_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change on the year before, split into volume, price, new and lost products."""
+    return money_as_double(trends.price_volume_effects(read_sales(spark, data_dir)))
+
+
+PRICE_VOLUME_EFFECTS_SQL = f"""{WITH_LINES},
+own AS (
+    SELECT [stock_code] AS code, month_start, sum(quantity) AS u1, sum(pence) AS r1
+    FROM sales WHERE month_start IS NOT NULL GROUP BY ALL),
+earlier AS (
+    SELECT code, (month_start + INTERVAL 1 YEAR)::DATE AS month_start, u1 AS u0, r1 AS r0 FROM own),
+codes AS (
+    SELECT *, round(r0::DOUBLE * (u1 - u0) / u0)::HUGEINT AS volume
+    FROM own FULL JOIN earlier USING (code, month_start))
+SELECT month_start, sum(r0) / 100 AS earlier_revenue,
+       coalesce(sum(volume), 0) / 100 AS volume_effect,
+       coalesce(sum(r1 - r0 - volume), 0) / 100 AS price_effect,
+       sum(if(u0 IS NULL, r1, 0)) / 100 AS new_products,
+       sum(if(u1 IS NULL, -r0, 0)) / 100 AS lost_products, sum(r1) / 100 AS revenue
+FROM codes GROUP BY month_start HAVING count(u0) > 0 AND count(u1) > 0"""

@@ -52,7 +52,7 @@ MOST_PARTS = 8
 # Indexed by a part's ``fault``; a workbook's status is that of its worst part.
 _STATUSES = [OK, MISSING_COLUMN, BAD_WORKBOOK]
 _DECODED_ROW = T.StructType(
-    [T.StructField("fault", T.IntegerType()), T.StructField("row_no", T.IntegerType()), *TEXT_SCHEMA]
+    [*(T.StructField(name, T.IntegerType()) for name in ("fault", "row_no")), *TEXT_SCHEMA]
 )
 
 

@@ -95,7 +95,8 @@ def _pieces(book: ZipFile, sheet: str) -> Iterator[bytes]:
         opening = _SHEET_OPENING.match(piece)
         while block := xml.read(PIECE_BYTES):
             if opening and (cut := _NUMBERED_ROW.search(block)):
-                yield piece + block[: cut.start()] + opening.expand(rb"</\1sheetData></\1worksheet>")
+                closing = opening.expand(rb"</\1sheetData></\1worksheet>")
+                yield piece + block[: cut.start()] + closing
                 piece = opening[0] + block[cut.start() :]
             else:
                 piece += block

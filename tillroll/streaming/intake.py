@@ -21,7 +21,8 @@ def _sales_table(spark: SparkSession, out_dir: str) -> BatchTable:
 
 
 def _audit_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = "file_id string, status string, raw_rows bigint, clean_rows bigint, revenue decimal(24,2)"
+    schema = """file_id string, status string, raw_rows bigint, clean_rows bigint,
+        revenue decimal(24,2)"""
     return KeyedTable(spark, f"{out_dir}/audit", schema, ["file_id"])
 
 
