@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 # Writer option that makes Spark mark a finished write even where the cluster turns that off.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_SPARK_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", "__magic", "spark-staging-")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +31,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in children]
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a ``folder`` that holds anything but the output of a Spark write.
+
+    Overwriting empties the folder, so a mistyped path would otherwise cost someone their files.
+    """
+    for name in child_names(spark, folder):
+        if not name.lstrip(".").startswith(_SPARK_OUTPUT_NAMES):
+            raise FileExistsError(f"Not replacing {folder}: {name} is not Spark output")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as file scans spell it: absolute, and with its scheme."""
     system, location = _resolve(spark, path)
