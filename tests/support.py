@@ -66,7 +66,8 @@ def in_any_order(rows) -> list[tuple]:
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with each Parquet table of ``folder`` as a view."""
-    with duckdb.connect() as connection:
+    # Without a place to spill, runaway SQL fails instead of filling the disk.
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"}) as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")

@@ -79,11 +79,11 @@ RETURNS_MATCHED_TO_SALES_SQL = f"""{WITH_LINES}
 SELECT r.invoice_no AS return_invoice_no, r.customer_id, r.stock_code, r.invoice_ts AS return_ts,
        -r.quantity::BIGINT AS units_returned, s.invoice_no AS sale_invoice_no,
        s.invoice_ts AS sale_ts, (r.sale_date - s.sale_date)::INT AS days_to_return
-FROM (SELECT *, row_number() OVER () AS return_id FROM returned) r
-LEFT JOIN sales s ON s.customer_id = r.customer_id AND s.stock_code = r.stock_code
-                 AND s.invoice_ts <= r.invoice_ts
-QUALIFY row_number() OVER (PARTITION BY return_id
-                           ORDER BY s.invoice_ts DESC, s.invoice_no DESC NULLS LAST) = 1"""
+FROM returned r
+ASOF LEFT JOIN (SELECT customer_id, stock_code, invoice_ts, sale_date, max(invoice_no) AS invoice_no
+                FROM sales GROUP BY ALL) s
+    ON s.customer_id = r.customer_id AND s.stock_code = r.stock_code
+   AND s.invoice_ts <= r.invoice_ts"""
 
 
 def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
