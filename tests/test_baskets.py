@@ -54,7 +54,7 @@ def test_pairs_are_exact_when_groups_are_deferred_and_split(
     ]
     with settings(spark, AS_IF_LARGE):
         members = members_frame(spark, groups)
-        pairs = overlap.overlapping_pairs(members, min_shared, Fraction(min_jaccard), min_size)
+        pairs = overlap.overlapping_pairs(members, min_shared, float(min_jaccard), min_size)
         assert expected and sorted(rows_of(pairs)) == sorted(expected)
 
 
@@ -77,7 +77,7 @@ def test_frequent_sets_of_every_size_are_found(spark):
         for codes in combinations(sorted(group), size)
     )
     expected = [(list(codes), len(codes), n, n / 100) for codes, n in counts.items() if n >= 7]
-    found = baskets.frequent_product_sets(basket_sales(spark, groups), 2, Fraction(7, 100))
+    found = baskets.frequent_product_sets(basket_sales(spark, groups), 2, 0.07)
     assert sorted(rows_of(found)) == sorted(expected)
 
 

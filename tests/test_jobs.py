@@ -47,7 +47,7 @@ def test_staging_accounts_for_every_archive_and_keeps_text(spark, archives, tmp_
     assert sorted(rows_of(stage_archives(spark, str(archives), str(staging)))) == LEDGER
     descriptions = [row.description for row in read_staged_rows(spark, str(staging)).collect()]
     assert descriptions.count(AWKWARD_TEXT) == 2
-    assert read_report(staging / "rows")[0] == ["Archive", *HEADER]
+    assert read_report(staging / "rows")[0] == ["Archive", "Row", *HEADER]
     unusable = [[name, status] for name, status, *_ in LEDGER if status != "staged"]
     assert read_report(staging / "unusable")[1:] == unusable
     assert "notes.zip (no_workbook)" in caplog.text

@@ -120,7 +120,7 @@ def test_recommendations_are_the_best_unbought_codes_and_beat_popularity(sales,
     sizes = shared.diagonal()
     either = sizes[:, None] + sizes - shared
     linked = shared >= recommendations.LINK_BASKETS
-    linked &= shared * recommendations.LINK_JACCARD.denominator >= either
+    linked &= shared * round(1 / recommendations.LINK_JACCARD) >= either
     evidence = owned.values @ (linked * shared / (sizes[:, None] + recommendations.DOUBT_BASKETS))
     buyers = owned.values.sum(axis=0)
     scores = np.where(owned, -1, (evidence + recommendations.BASE_EVIDENCE) * np.sqrt(buyers))

@@ -20,6 +20,7 @@ from tests.files import (
 )
 from tests.support import data_dir, rows_of
 from tillroll.plans import files as plans
+from tillroll.schema import FILE_COLUMNS
 from tillroll.sources.archives import archive_scan
 from tillroll.sources.files import data_rows, file_statuses
 from tillroll.sources.workbooks import MISSING_VALUE_TEXTS, workbook_scan, zipped_workbook_scan
@@ -71,6 +72,13 @@ def test_columns_are_found_by_name_and_blank_rows_kept_up_to_the_last_value(spar
     assert rows_of(data_rows(scan(spark, workbook_bytes(sheet)))) == expected
 
 
+def test_other_header_names_can_be_given(spark):
+    columns = {header.upper(): name for header, name in reversed(FILE_COLUMNS.items())}
+    workbook = workbook_bytes([[header.upper() for header in HEADER], record()])
+    row = data_rows(workbook_scan(files_frame(spark, [workbook]), columns)).first()
+    assert (row.invoice_no, row.country) == ("1", "France")
+
+
 def test_dates_may_count_from_1904(spark):
     sheet = [HEADER, record(description=Xml('s="1"><v>1.5</v>'))]
     workbook = zip_bytes(workbook_parts(sheet, '<workbookPr date1904="1"/>'))

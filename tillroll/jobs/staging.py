@@ -20,8 +20,13 @@ from tillroll.workspace import checkpointed
 STAGED = "staged"
 
 _LEDGER_SCHEMA = "file_name string, status string, member_name string, staged_rows bigint"
+# The first two columns trace a staged row back to its place in a delivered sheet.
 _CSV_SCHEMA = T.StructType(
-    [T.StructField(header, T.StringType()) for header in ("Archive", *FILE_COLUMNS)]
+    [
+        T.StructField("Archive", T.StringType()),
+        T.StructField("Row", T.IntegerType()),
+        *(T.StructField(header, T.StringType()) for header in FILE_COLUMNS),
+    ]
 )
 
 
@@ -40,7 +45,7 @@ def stage_archives(spark: SparkSession, archives_dir: str, staging_dir: str) ->
 
 
 def read_staged_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """All staged text rows, each with the ``file_name`` of its archive."""
+    """All staged text rows, each with the ``file_name`` of its archive and its ``row_no``."""
     return _read_rows(spark, staging_dir, _ledger(spark, staging_dir).finished())
 
 
@@ -54,7 +59,7 @@ def _rows_path(staging_dir: str, batch: int) -> str:
 
 def _read_rows(spark: SparkSession, staging_dir: str, batches: list[int]) -> DataFrame:
     paths = [_rows_path(staging_dir, batch) for batch in batches]
-    return read_written_csv(spark, paths, _CSV_SCHEMA).toDF("file_name", *TEXT_COLUMNS)
+    return read_written_csv(spark, paths, _CSV_SCHEMA).toDF("file_name", "row_no", *TEXT_COLUMNS)
 
 
 def _pending_archives(spark: SparkSession, archives_dir: str, seen: DataFrame) -> DataFrame | None:
@@ -72,7 +77,7 @@ def _pending_archives(spark: SparkSession, archives_dir: str, seen: DataFrame) -
 def _stage_batch(archives: DataFrame, staging_dir: str, ledger: BatchTable) -> None:
     batch = ledger.next_batch()
     scan = zipped_workbook_scan(archives)
-    rows = data_rows(scan).drop("row_no").toDF(*_CSV_SCHEMA.fieldNames())
+    rows = data_rows(scan).toDF(*_CSV_SCHEMA.fieldNames())
     write_csv(rows, _rows_path(staging_dir, batch))
     # Counting what can be read back, rather than what was sent, proves the write.
     counts = (

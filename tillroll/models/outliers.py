@@ -44,7 +44,7 @@ def unusual_invoices(raw: DataFrame, min_score: float = 5.0) -> DataFrame:
     )
     invoices = written(positions.groupBy(*_INVOICE).agg(F.sum("amount").alias("amount")))
     products = coded(positions)
-    product_norms = _norms(products, "stock_code", "units", "unit_price")
+    product_norms = written(_norms(products, "stock_code", "units", "unit_price"))
     by_product = attach(products, product_norms, ["stock_code"])
     by_customer = attach(invoices, _norms(invoices, "customer_id", "amount"), ["customer_id"])
     findings = [

@@ -1,7 +1,5 @@
 """New products to offer each customer, from what goes with the things they have bought."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from tillroll.workspace import written
 
 # Two codes go together if they share this many baskets, and this share of those holding either.
 LINK_BASKETS = 3
-LINK_JACCARD = Fraction(1, 20)
+LINK_JACCARD = 0.05
 # Added to a code's basket count, so that a rarely sold code is not trusted too much.
 DOUBT_BASKETS = 5
 # The evidence that every code starts with, which lets popularity decide where links do not.

@@ -5,7 +5,7 @@ or a code are left out, quantities do not matter, and baskets of every size coun
 """
 
 import math
-from fractions import Fraction
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,9 +44,7 @@ def product_pairs(sales: DataFrame, min_baskets: int = 10) -> DataFrame:
     )
 
 
-def similar_products(
-    sales: DataFrame, min_buyers: int = 10, min_jaccard: Fraction = Fraction(2, 5)
-) -> DataFrame:
+def similar_products(sales: DataFrame, min_buyers: int = 10, min_jaccard: float = 0.4) -> DataFrame:
     """All pairs of codes, each with ``min_buyers`` or more, whose buyers largely coincide."""
     buyers = memberships(sales, "customer_id", "stock_code")
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
@@ -58,9 +56,7 @@ def similar_products(
     )
 
 
-def product_families(
-    sales: DataFrame, min_baskets: int = 5, min_jaccard: Fraction = Fraction(1, 5)
-) -> DataFrame:
+def product_families(sales: DataFrame, min_baskets: int = 5, min_jaccard: float = 0.2) -> DataFrame:
     """Group codes through chains of strong co-purchase, as a stand-in for categories.
 
     Two codes are linked if they share ``min_baskets`` baskets that make up ``min_jaccard`` of those
@@ -88,7 +84,7 @@ def anchor_products(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
 
 
 def frequent_product_sets(
-    sales: DataFrame, min_baskets: int = 10, min_support: Fraction = Fraction(1, 200)
+    sales: DataFrame, min_baskets: int = 10, min_support: float = 0.005
 ) -> DataFrame:
     """All sets of two or more codes that enough baskets hold, in number and as a share of all.
 
@@ -98,9 +94,9 @@ def frequent_product_sets(
     """
     members = basket_members(sales)
     basket_count = _count_baskets(members)
-    needed = max(min_baskets, math.ceil(min_support * basket_count))
+    needed = max(min_baskets, math.ceil(Decimal(str(min_support)) * basket_count))
     # At most (mean basket size / min_support) codes can be frequent, which bounds every array.
-    frequent_codes = item_sizes(members).where(F.col("size") >= needed)
+    frequent_codes = written(item_sizes(members).where(F.col("size") >= needed))
     tails = (
         attach(members, frequent_codes, ["item"], "left_semi")
         .groupBy("group")

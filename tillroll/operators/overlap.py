@@ -43,23 +43,25 @@ def item_sizes(members: DataFrame) -> DataFrame:
 
 
 def overlapping_pairs(
-    members: DataFrame, min_shared: int = 1, min_jaccard: Fraction = Fraction(0), min_size: int = 1
+    members: DataFrame, min_shared: int = 1, min_jaccard: float = 0.0, min_size: int = 1
 ) -> DataFrame:
     """The pairs of items among ``memberships`` that reach all three minimums.
 
     The result has ``item_a`` < ``item_b``, the number of ``shared`` groups, and the number of
     groups that hold each item, ``size_a`` and ``size_b``.
     """
+    # As a fraction, so that a pair right on the threshold is decided in whole numbers.
+    jaccard = Fraction(min_jaccard).limit_denominator(10_000)
 
     def needed(size_a: str, size_b: str) -> Column:
-        top, bottom = (min_jaccard / (1 + min_jaccard)).as_integer_ratio()
+        top, bottom = (jaccard / (1 + jaccard)).as_integer_ratio()
         for_jaccard = F.expr(f"(({size_a} + {size_b}) * {top} + {bottom - 1}) DIV {bottom}")
         return F.greatest(for_jaccard, F.lit(min_shared))
 
     widths = members.groupBy("group").agg(F.count("*").alias("width"))
     wide_groups = written(widths.where(F.col("width") > NARROW_GROUP))
     placed = attach(members, wide_groups, ["group"], "left").fillna({"width": NARROW_GROUP})
-    items = written(_plan_items(placed, min_shared, min_jaccard, min_size))
+    items = written(_plan_items(placed, min_shared, jaccard, min_size))
     entries = attach(placed, items, ["item"]).withColumns(
         {
             "is_deferred": (F.col("width") >= F.col("defers_from")).eqNullSafe(True),

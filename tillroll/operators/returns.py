@@ -4,7 +4,7 @@ A return *invoice* has a number with the return prefix. A returned *line* has a
 Both are read from uncleaned lines, because cleaning drops returns.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_date, invoice_day, month_start
@@ -12,6 +12,7 @@ from tillroll.functions.money import rounded_ratio
 from tillroll.functions.rules import is_return_invoice, is_returned_line, is_sale
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.joins import attach
+from tillroll.operators.ordering import with_running_total
 from tillroll.schema import RETURN_PREFIX
 from tillroll.workspace import written
 
@@ -81,65 +82,42 @@ def product_return_rates(raw: DataFrame) -> DataFrame:
 
 
 def _moments_of_returned_holdings(raw: DataFrame, *figures: Column) -> DataFrame:
-    """``figures`` per holding and ``invoice_ts``, for the few holdings that have a dated return.
-
-    The rows also carry their ``day``. A holding's history is walked one day at a time, and then
-    over one row per day, so that even the busiest holding is spread over many tasks.
-    """
+    """``figures`` per holding and ``invoice_ts``, for the few holdings that have a dated return."""
     movements = dated(_movements(raw))
-    returned = movements.where(F.col("quantity") < 0).select(*_HOLDING).distinct()
-    return (
-        attach(movements, returned, _HOLDING, "left_semi")
-        .groupBy(*_HOLDING, "invoice_ts")
-        .agg(*figures)
-        .withColumn("day", invoice_date())
-    )
-
-
-def _day_so_far() -> WindowSpec:
-    day = Window.partitionBy(*_HOLDING, "day").orderBy("invoice_ts")
-    return day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _earlier_days() -> WindowSpec:
-    return Window.partitionBy(*_HOLDING).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    returned = written(movements.where(F.col("quantity") < 0).select(*_HOLDING).distinct())
+    relevant = attach(movements, returned, _HOLDING, "left_semi")
+    return relevant.groupBy(*_HOLDING, "invoice_ts").agg(*figures)
 
 
 def returns_matched_to_sales(raw: DataFrame) -> DataFrame:
     """Each returned line beside the customer's latest purchase of that product up to its time.
 
     Among sales at one time the greatest invoice number wins. A return without a product, a time
-    or an earlier sale stays, unmatched. The latest sale is carried forward through time, so
-    returns are never joined to all the sales before them.
+    or an earlier sale stays, unmatched. A holding's purchases are counted through time, and a
+    return joins the one purchase that brought the count to where it stands, not all before it.
     """
-    sale = F.struct(F.col("invoice_ts").alias("ts"), F.col("invoice_no").alias("number"))
     sold = F.col("quantity") > 0
-    moments = written(
-        _moments_of_returned_holdings(
-            raw,
-            F.bool_or(sold).alias("has_sale"),
-            F.bool_or(~sold).alias("has_return"),
-            F.max(F.when(sold, F.col("invoice_no"))).alias("invoice_no"),
-        ).withColumn("sale", F.when(F.col("has_sale"), sale))
-    )
-    before_the_day = (
-        moments.groupBy(*_HOLDING, "day")
-        .agg(F.max("sale").alias("sale"))
-        .select(*_HOLDING, "day", F.max("sale").over(_earlier_days()).alias("older_sale"))
+    moments = _moments_of_returned_holdings(
+        raw,
+        F.bool_or(sold).alias("has_sale"),
+        F.bool_or(~sold).alias("has_return"),
+        F.max(F.when(sold, F.col("invoice_no"))).alias("sale_invoice_no"),
     )
-    within_the_day = moments.withColumn("sale", F.max("sale").over(_day_so_far()))
-    matches = attach(within_the_day.where("has_return"), before_the_day, [*_HOLDING, "day"]).select(
-        *_HOLDING, "invoice_ts", F.coalesce("sale", "older_sale").alias("sale")
+    counted = with_running_total(moments, _HOLDING, ["invoice_ts"], F.col("has_sale").cast("int"))
+    purchase = [*_HOLDING, "running"]
+    purchases = counted.where("has_sale").select(
+        *purchase, "sale_invoice_no", F.col("invoice_ts").alias("sale_ts")
     )
-    returned = raw.where(is_returned_line())
-    return attach(returned, matches, [*_HOLDING, "invoice_ts"], "left").select(
+    return_times = counted.where("has_return").select(*purchase, "invoice_ts")
+    matches = attach(return_times, purchases, purchase)
+    return attach(raw.where(is_returned_line()), matches, [*_HOLDING, "invoice_ts"], "left").select(
         F.col("invoice_no").alias("return_invoice_no"),
         *_HOLDING,
         F.col("invoice_ts").alias("return_ts"),
         (-F.col("quantity").cast("long")).alias("units_returned"),
-        F.col("sale.number").alias("sale_invoice_no"),
-        F.col("sale.ts").alias("sale_ts"),
-        F.datediff(invoice_date(), F.col("sale.ts").cast("date")).alias("days_to_return"),
+        "sale_invoice_no",
+        "sale_ts",
+        F.datediff(invoice_date(), F.col("sale_ts").cast("date")).alias("days_to_return"),
     )
 
 
@@ -154,18 +132,9 @@ def excess_returns(raw: DataFrame) -> DataFrame:
     moments = _moments_of_returned_holdings(
         raw, _units_out().alias("bought"), _units_back().alias("returned")
     )
-    days = (
-        moments.withColumn("balance", F.sum(change).over(_day_so_far()))
-        .groupBy(*_HOLDING, "day")
-        .agg(
-            F.sum("bought").alias("bought"),
-            F.sum("returned").alias("returned"),
-            F.min("balance").alias("dip"),
-        )
-        .withColumn("opening", F.zeroifnull(F.sum(change).over(_earlier_days())))
-    )
-    excess = F.greatest(-F.min(F.col("opening") + F.col("dip")), F.lit(0))
-    return days.groupBy(*_HOLDING).agg(
+    balances = with_running_total(moments, _HOLDING, ["invoice_ts"], change)
+    excess = F.greatest(-F.min("running"), F.lit(0))
+    return balances.groupBy(*_HOLDING).agg(
         F.sum("bought").alias("units_bought"),
         F.sum("returned").alias("units_returned"),
         excess.alias("excess_units"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import invoice_date
 from tillroll.functions.money import revenue
 from tillroll.operators.cleaning import coded, dated
-from tillroll.workspace import checkpointed
+from tillroll.workspace import written
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -101,7 +101,7 @@ def approx_best_sellers(sales: DataFrame, share: float = 0.002, error: float = 0
         yield pa.record_batch({"stock_code": pa.nulls(1, pa.string()), "units": [seen]})
 
     lines = coded(sales).select("stock_code", F.col("quantity").cast("long").alias("units"))
-    merged = checkpointed(
+    merged = written(
         lines.mapInArrow(summarise, "stock_code string, units bigint")
         .groupBy("stock_code")
         .agg(F.sum("units").alias("units"))

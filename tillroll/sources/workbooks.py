@@ -1,6 +1,6 @@
 """Read many workbooks, bare or zipped, into one table of text rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from xml.etree.ElementTree import ParseError
 
 from pyspark import cloudpickle
@@ -56,9 +56,9 @@ _DECODED_ROW = T.StructType(
 )
 
 
-def _decode_in_parts(workbooks: DataFrame) -> DataFrame:
+def _decode_in_parts(workbooks: DataFrame, headers: Sequence[str]) -> DataFrame:
     """The rows that hold a value, and from each part of a workbook a row 1 with its ``fault``."""
-    blank = [None] * len(FILE_COLUMNS)
+    blank = [None] * len(headers)
 
     def decode(content: bytes | None, part: int, parts: int) -> Iterator[tuple]:
         wanted = None
@@ -66,9 +66,9 @@ def _decode_in_parts(workbooks: DataFrame) -> DataFrame:
             for row_no, texts in xlsx.first_sheet_rows(content or b"", part, parts):
                 if not 1 <= row_no <= SHEET_ROW_LIMIT:
                     raise ValueError(f"A sheet has no row {row_no}")
-                if row_no == 1 and set(texts.values()) >= FILE_COLUMNS.keys():
+                if row_no == 1 and set(texts.values()) >= set(headers):
                     header = {name: column for column, name in reversed(texts.items())}
-                    wanted = [header[name] for name in FILE_COLUMNS]
+                    wanted = [header[name] for name in headers]
                 elif wanted:
                     yield 0, row_no, *map(texts.get, wanted)
             status = OK if wanted else MISSING_COLUMN
@@ -85,8 +85,8 @@ def _decode_in_parts(workbooks: DataFrame) -> DataFrame:
     return decode_files(shared_out, decode, _DECODED_ROW, ["content", "part", "parts"])
 
 
-def workbook_scan(workbooks: DataFrame) -> DataFrame:
-    """Scan each workbook's first sheet, finding the eight columns by their names in row 1.
+def workbook_scan(workbooks: DataFrame, columns: Mapping[str, str] = FILE_COLUMNS) -> DataFrame:
+    """Scan each workbook's first sheet, finding the eight ``columns`` by their names in row 1.
 
     Rows run through the last that holds a value, blank ones included. Cells become text, so that
     a code such as 12345 never turns into 12345.0; dates become ``yyyy-MM-dd HH:mm:ss``. A workbook
@@ -94,7 +94,8 @@ def workbook_scan(workbooks: DataFrame) -> DataFrame:
     are decoded once, by this call.
     """
     labels = [name for name in workbooks.columns if name != "content"]
-    decoded = written(_decode_in_parts(workbooks))
+    header_of = {name: header for header, name in columns.items()}
+    decoded = written(_decode_in_parts(workbooks, [header_of[name] for name in TEXT_COLUMNS]))
     fault = F.max("fault")
     outcomes = decoded.groupBy(*labels).agg(
         F.lit(_STATUSES)[fault].alias("status"),
@@ -105,6 +106,7 @@ def workbook_scan(workbooks: DataFrame) -> DataFrame:
     values = data_rows(decoded).withColumns(
         {name: F.when(~F.col(name).isin(MISSING_VALUE_TEXTS), F.col(name)) for name in TEXT_COLUMNS}
     )
+    # Parquet packs these rows so tightly that their size on disk would invite a broadcast.
     return every_row.join(values.hint("merge"), ["file_id", "row_no"], "left")
 
 
