@@ -18,8 +18,6 @@ from tillroll.workspace import checkpointed, written
 
 # Reports that grow with the number of invoices, and so are written as many parts.
 MULTI_PART_REPORTS = {"invoices_with_profile"}
-# Most reports end in a single task; writing several at once keeps the cluster busy.
-CONCURRENT_WRITES = 6
 
 
 class ReportSet(NamedTuple):
@@ -64,7 +62,8 @@ def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: s
     def write(name: str) -> None:
         csv_report_sink(reports[name], f"{out_dir}/{name}", name not in MULTI_PART_REPORTS)
 
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+    # Most reports end in a single task; writing them side by side keeps the cluster busy.
+    with ThreadPoolExecutor(len(reports)) as pool:
         list(pool.map(write, reports))
 
 

@@ -8,6 +8,7 @@ from tillroll.operators.baskets import basket_members
 from tillroll.operators.joins import attach, spread
 from tillroll.operators.ordering import top_ranked, with_position
 from tillroll.operators.overlap import item_sizes, memberships, overlapping_pairs
+from tillroll.session import fixed_partitions
 from tillroll.workspace import written
 
 # Two codes go together if they share this many baskets, and this share of those holding either.
@@ -36,23 +37,35 @@ def product_recommendations(sales: DataFrame, n: int = 10, held_out_days: int =
     bought = memberships(history, "customer_id", "stock_code").toDF("customer_id", "item")
     catalogue = written(with_position(item_sizes(bought), [], [F.desc("size"), "item"]))
 
-    linked = attach(bought, _links(history), ["item"]).select(
-        "customer_id", F.col("other").alias("item"), "evidence"
+    # Ranges keep a customer's codes together, so that their evidence is summed before the shuffle,
+    # and still split a customer who owns very many.
+    ranged = bought.repartitionByRange(fixed_partitions(sales.sparkSession), *bought.columns)
+    owned = written(_by_position(ranged, catalogue, "item", "position"))
+    links = _by_position(_links(history), catalogue, "item", "position")
+    links = written(_by_position(links, catalogue, "other", "other_position"))
+
+    linked = attach(owned, links, ["position"]).select(
+        "customer_id", F.col("other_position").alias("position"), "evidence"
     )
-    popular = attach(_leading_positions(bought, n), catalogue, ["position"])
     candidates = (
-        linked.unionByName(popular.select("customer_id", "item"), allowMissingColumns=True)
-        .unionByName(bought.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "item")
+        linked.unionByName(_leading_positions(owned, n), allowMissingColumns=True)
+        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+        .groupBy("customer_id", "position")
         .agg(F.sum("evidence").alias("evidence"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
     score = (F.zeroifnull("evidence").cast("double") + BASE_EVIDENCE) * F.sqrt("size")
-    scored = attach(candidates, catalogue, ["item"]).withColumn("score", score)
+    scored = attach(candidates, catalogue, ["position"]).withColumn("score", score)
     lists = top_ranked(scored, ["customer_id"], [F.desc("score"), "position"], n, "list_position")
     return lists.select("customer_id", "list_position", F.col("item").alias("stock_code"), "score")
 
 
+def _by_position(rows: DataFrame, catalogue: DataFrame, code: str, position: str) -> DataFrame:
+    """Replace a column of codes by their places in the order of popularity."""
+    places = catalogue.select("item", "position").toDF(code, position)
+    return attach(rows, places, [code]).drop(code)
+
+
 def _links(history: DataFrame) -> DataFrame:
     """The ``evidence`` that buying ``item`` gives for ``other``; decimal, so that sums repeat."""
     pairs = overlapping_pairs(basket_members(history), LINK_BASKETS, LINK_JACCARD)
@@ -69,12 +82,12 @@ def _links(history: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*directions)))
 
 
-def _leading_positions(bought: DataFrame, n: int) -> DataFrame:
+def _leading_positions(owned: DataFrame, n: int) -> DataFrame:
     """Per customer, enough places of the popularity order to hold ``n`` codes they do not own.
 
     A customer who owns much of the catalogue needs many, so the places are made in blocks.
     """
-    depths = bought.groupBy("customer_id").agg((F.count("*") + n).alias("depth"))
+    depths = owned.groupBy("customer_id").agg((F.count("*") + n).alias("depth"))
     starts = F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))
     blocks = spread(depths.withColumn("start", F.explode(starts)), "customer_id", "start")
     end = F.least(F.col("start") + _POSITIONS_PER_ROW - 1, "depth")

@@ -23,7 +23,10 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or reuse a session; ``settings`` add to or override ``DEFAULT_SETTINGS``.
+
+    Everything else, including the master if none is given, comes from spark-submit.
+    """
     builder = SparkSession.builder.appName("tillroll")
     if master:
         builder = builder.master(master)
