@@ -29,7 +29,8 @@ def product_demand_forecast(sales: DataFrame, weeks: int = 4, hold_out: bool = T
     are hidden from the model too, forecast, and reported as ``actual_units``.
 
     One regression over all codes learns how to blend each code's trailing levels. It works on the
-    square roots of units, so that one bulk order does not set the forecast for weeks to come.
+    square roots of units, so that one bulk order does not set the forecast for weeks to come. The
+    forecast is thus that of a typical week, and its total runs somewhat below the true one.
     """
     weekly = written(weekly_sales(sales).drop("revenue"))
     (latest,) = weekly.agg(F.zeroifnull(F.unix_date(F.max("week_start")))).first()
