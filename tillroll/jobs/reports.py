@@ -14,7 +14,7 @@ from tillroll.operators.cleaning import clean_sales, select_lines, with_invoice_
 from tillroll.operators.metrics import AUDIT_COLUMNS, KPI_COLUMNS, headline_figures
 from tillroll.schema import HOME_COUNTRY, RETURN_PREFIX
 from tillroll.sinks.csv import csv_report_sink, read_written_csv
-from tillroll.workspace import checkpointed, written
+from tillroll.workspace import written
 
 # Reports that grow with the number of invoices, and so are written as many parts.
 MULTI_PART_REPORTS = {"invoices_with_profile"}
@@ -34,7 +34,7 @@ def build_reports(
     digest = written(
         rollups.invoice_digest(with_invoice_month(raw), also_by=["country", "invoice_month"])
     )
-    figures = checkpointed(headline_figures(digest, prefix))
+    figures = written(headline_figures(digest, prefix))
     invoices = digest.where(F.col("clean_rows") > 0)
     sales = clean_sales(raw)
     reports = {

@@ -15,7 +15,7 @@ from tillroll.sinks.batches import BatchTable, batch_path
 from tillroll.sinks.csv import read_written_csv, report_unusable_files, write_csv
 from tillroll.sources.files import OK, data_rows, file_statuses, list_folder, read_folder
 from tillroll.sources.workbooks import zipped_workbook_scan
-from tillroll.workspace import checkpointed
+from tillroll.workspace import written
 
 STAGED = "staged"
 
@@ -64,7 +64,7 @@ def _read_rows(spark: SparkSession, staging_dir: str, batches: list[int]) -> Dat
 
 def _pending_archives(spark: SparkSession, archives_dir: str, seen: DataFrame) -> DataFrame | None:
     """The archives not ``seen`` before, or None. Older files than those are not even opened."""
-    pending = checkpointed(list_folder(spark, archives_dir).join(seen, "file_name", "left_anti"))
+    pending = written(list_folder(spark, archives_dir).join(seen, "file_name", "left_anti"))
     oldest_time = F.zeroifnull(F.unix_micros(F.min("modified_at")))
     count, oldest = pending.agg(F.count("*"), oldest_time).first()
     if not count:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import invoice_date, month_start
 from tillroll.functions.money import MONEY, revenue
 from tillroll.operators.cleaning import dated
-from tillroll.workspace import checkpointed
+from tillroll.workspace import written
 
 
 def monthly_growth(sales: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
 
     Months without sales are listed too. A ratio is null if the earlier month had no revenue.
     """
-    totals = checkpointed(dated(sales).groupBy(month_start()).agg(revenue(sales)))
+    totals = written(dated(sales).groupBy(month_start()).agg(revenue(sales)))
     span = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))
     months = totals.select(F.explode(span).alias("month_start"))
     for name, months_back in [("revenue", 0), ("month_before", 1), ("year_before", 12)]:

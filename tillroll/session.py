@@ -12,7 +12,6 @@ DEFAULT_SETTINGS = {
     # Splitting the partitions of hot join keys is the work of adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A file stream would otherwise start one task per file just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Recording the Python call site of every expression makes plans slow to build.

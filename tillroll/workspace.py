@@ -22,15 +22,12 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = _local_folder().name
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return f"file:{_local_folder().name}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,17 +36,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def written(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now into a Parquet table, so that it can be read many times.
+    """Compute ``frame`` now into a Parquet table, cutting its lineage for repeated use.
 
-    Later scans read only the columns they need, and the planner sees the table's true size.
+    Unlike with ``checkpoint()``, later scans read only the columns they need, in vectorised form,
+    and the planner sees the table's true size.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Like ``written``, for small results: quicker to set up, but far slower per row."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
