@@ -1,5 +1,6 @@
 """What all streams share: dropping copies, and starting in a way that survives a stop."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -22,6 +23,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Those settings pass through the session, so queries start one at a time.
+_STARTING = threading.Lock()
+
 
 def first_copies(rows: DataFrame, *keys: str) -> DataFrame:
     """Pass each value of ``keys`` once, ever; rows that are equal in those must be copies.
@@ -61,5 +65,5 @@ def start(
     has arrived and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         return writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoint")
