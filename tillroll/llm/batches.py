@@ -1,5 +1,6 @@
 """Running Python over a column in Arrow batches of bounded size."""
 
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, TypeVar
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Working arrays are tens of times the size of their text, so a batch is worked off in such pieces.
 PIECE_BYTES = 1 << 19
@@ -26,11 +27,6 @@ def unused_name(label: str) -> str:
     return f"_{label}_{uuid.uuid4().hex[:12]}"
 
 
-def arrow_schema(columns: str) -> pa.Schema:
-    """The Arrow form of a schema in SQL notation."""
-    return to_arrow_schema(T.DataType.fromDDL(columns))
-
-
 def pieces(batch: Batch) -> Iterator[Batch]:
     """Cut a batch into runs of rows of at most ``PIECE_BYTES``; a larger row stands alone."""
     if len(batch) > 1 and batch.nbytes > PIECE_BYTES:
@@ -58,6 +54,28 @@ def per_value(function: Callable[[Any], Any], values: Column, kind: str) -> Colu
     return per_batch(lambda piece: [function(value) for value in piece.to_pylist()], values, kind)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """Stream each partition through ``function`` as tuples, with only a piece in memory at once."""
+    result_type = T.DataType.fromDDL(columns)
+    row_type = to_arrow_type(result_type)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (piece.columns for batch in batches for piece in pieces(batch))
+        inputs = (row for part in parts for row in zip(*(values.to_pylist() for values in part)))
+        held, size = [], 0
+        for row in function(inputs):
+            held.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= PIECE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+                held, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+
+    return rows.mapInArrow(apply, result_type)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, replacing any column of the same name."""
     name = unused_name("fields")

@@ -3,14 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, pii, sharding, simhash
+from tillroll.llm import (
+    bpe,
+    decontamination,
+    extraction,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 from tillroll.llm.tables import read_table
+from tillroll.workspace import scratch_path
 
 SHARDS = 40
 # What a stored row takes besides its text.
 ROW_OVERHEAD_BYTES = 16
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes or paraphrases benchmark items, and which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).select(
+        "doc_id", "contaminated", F.size("leaks").cast("bigint").alias("n_leaks"), "leaks"
+    )
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, its size and the CRC-32 of its text (null: empty).
 
@@ -42,6 +61,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    return extraction.extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
     tokenizer = bpe.Tokenizer.from_file()
@@ -70,3 +96,30 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*pii.BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, look every URL up in the index, and describe the records read back."""
+    pages, folder = read_table(spark, data_dir, "pages"), scratch_path(spark, "archives")
+    warc.write_archives(pages, folder)
+    return warc.read_captures(warc.find_captures(pages, folder), folder).select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's severity, from harmless (0) over mild (1) to severe (2)."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.score_toxicity(docs, toxicity.fit_severity(docs, labels)).select(
+        "doc_id", "toxic", "expected_severity", "toxic_probability", "grade"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its distances from the nearest language, and whether it is kept."""
+    assessed = quality.assess_quality(read_table(spark, data_dir, "documents"))
+    return assessed.drop("text", "lang", "source", "n_chars")
