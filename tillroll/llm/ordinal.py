@@ -27,7 +27,9 @@ def level_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarra
     return np.diff(_sigmoid(thresholds - scores[:, None]), prepend=0, append=1, axis=1)
 
 
-def fit(examples: Examples, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit(
+    examples: Examples, levels: np.ndarray, penalty: float | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The shared weights and the rising thresholds of greatest likelihood, less an L1 ``penalty``.
 
     ``levels`` must use every number from zero to its greatest. The steps are Adam's, each followed
@@ -68,7 +70,7 @@ def gradient(
     by_weight = np.bincount(
         examples.columns, examples.values * by_score[examples.rows], examples.width
     )
-    # The likelihood is upper * (1 - lower) * (1 - exp(-gap)), which leaves nothing tiny to divide by.
+    # The likelihood is upper * (1 - lower) * (1 - exp(-gap)), so nothing tiny is divided by.
     squeeze = (1 / np.expm1(np.diff(bounds)))[levels]
     by_bound = np.bincount(levels, lower + squeeze, len(bounds))
     by_bound += np.bincount(levels + 1, upper - 1 - squeeze, len(bounds))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import per_batch, text_of, with_fields
@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 
 # Added to a text's length, so that one word does not decide a very short text.
 _LENGTH_PRIOR = 50
-# A word is tried as a feature if its trend with the grade is this many standard errors from none.
-_MIN_TREND = 2.5
+# A word is tried as a feature if it sets some grades apart by this many standard errors.
+_MIN_CLARITY = 2.5
 _FEATURE_BITS = 31
 _FEATURES_TYPE = "array<struct<feature: int, value: float>>"
 _SCORE_TYPE = (
@@ -30,7 +30,7 @@ _SCORE_TYPE = (
 
 
 class SeverityModel(NamedTuple):
-    """Sorted hashed ``features``, their ``weights``, and a threshold between each two ``grades``."""
+    """Sorted hashed ``features``, their ``weights``, and the thresholds between ``grades``."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -63,7 +63,8 @@ def fit_severity(
 
     The fit runs on the driver and is bounded three ways. It takes ``max_examples`` labelled ids,
     drawn by hash. Of their words it takes the ``max_features`` that go most clearly with the grade,
-    and of those only as many as fill ``max_entries`` cells of the matrix.
+    and of those only as many as fill ``max_entries`` cells of the matrix. The least clear bear the
+    whole L1 ``penalty`` and the clearest hardly any, so synonyms do not crowd each other out.
 
     Labels that only say yes or no are refined if ``split_binary``: a first fit finds the abusive
     words, and the toxic examples with more of them than the median one become grade 2.
@@ -81,8 +82,10 @@ def fit_severity(
         return SeverityModel(np.zeros(0, int), np.zeros(0), np.append(grades, 0)[:1], np.zeros(0))
 
     entries = sample.select("doc_id", "grade", F.inline("features"))
-    features = _telling_features(entries, given, max_features, max_entries)
-    chosen = docs.sparkSession.createDataFrame(pa.table({"feature": features}))
+    telling = _telling_features(entries, given, max_features, max_entries)
+    features = telling["feature"].to_numpy()
+    penalties = penalty * (_MIN_CLARITY / telling["clarity"].to_numpy()) ** 4
+    chosen = docs.sparkSession.createDataFrame(telling.select(["feature"]))
     matrix = entries.join(F.broadcast(chosen), "feature", "left_semi").toArrow()
     matrix = matrix.sort_by([("doc_id", "ascending"), ("feature", "ascending")])
     examples = Examples(
@@ -91,12 +94,12 @@ def fit_severity(
         matrix["value"].to_numpy(),
         len(features),
     )
-    weights, thresholds = fit(examples, levels, penalty)
+    weights, thresholds = fit(examples, levels, penalties)
     if split_binary and grades.tolist() == [0, 1]:
         abuse = examples.scores(np.maximum(weights, 0), len(ids))
         refined = given * (1 + (abuse > np.median(abuse[given == 1])))
         grades, levels = np.unique(refined, return_inverse=True)
-        weights, thresholds = fit(examples, levels, penalty)
+        weights, thresholds = fit(examples, levels, penalties)
     return SeverityModel(features[weights != 0], weights[weights != 0], grades, thresholds)
 
 
@@ -146,17 +149,23 @@ def _featurised_sample(docs: DataFrame, labels: DataFrame, grade: str, size: int
 
 def _telling_features(
     entries: DataFrame, grades: np.ndarray, max_features: int, max_entries: int
-) -> np.ndarray:
-    """The features with the strongest trend, by a score test, in ascending order."""
-    value, excess = F.col("value"), F.col("grade") - float(grades.mean())
-    trend = F.abs(F.sum(value * excess)) / F.sqrt(F.sum(value * value) * float(grades.var()))
-    strongest = (
+) -> pa.Table:
+    """Each chosen ``feature``, in order, with the ``clarity`` of its best score test."""
+    value = F.col("value")
+
+    def score_test(grade: int) -> Column:
+        share = float((grades > grade).mean())
+        excess = (F.col("grade") > grade).cast("int") - share
+        return F.abs(F.sum(value * excess)) / F.sqrt(F.sum(value * value) * share * (1 - share))
+
+    clarity = F.array_max(F.array(*map(score_test, np.unique(grades)[:-1].tolist())))
+    clearest = (
         entries.groupBy("feature")
-        .agg(F.count("*").alias("texts"), F.round(trend, 4).alias("trend"))
-        .where((F.col("texts") > 1) & (F.col("trend") >= _MIN_TREND))
-        .orderBy(F.desc("trend"), "feature")
+        .agg(F.count("*").alias("texts"), F.round(clarity, 4).alias("clarity"))
+        .where((F.col("texts") > 1) & (F.col("clarity") >= _MIN_CLARITY))
+        .orderBy(F.desc("clarity"), "feature")
         .limit(max_features)
         .toArrow()
     )
-    fitting = np.cumsum(strongest["texts"].to_numpy()) <= max_entries
-    return np.sort(strongest["feature"].to_numpy()[fitting])
+    fitting = np.cumsum(clearest["texts"].to_numpy()) <= max_entries
+    return clearest.filter(fitting).sort_by("feature")
