@@ -37,7 +37,7 @@ def pieces(batch: Batch) -> Iterator[Batch]:
 
 
 def per_batch(function: Callable[[pa.Array], Sequence], values: Column, kind: str) -> Column:
-    """A column of the SQL type ``kind``; ``function`` gives one result for each value of a piece."""
+    """A column of the SQL type ``kind``; ``function`` gives one result per value of a piece."""
     result_type = T.DataType.fromDDL(kind)
     arrow_type = to_arrow_type(result_type)
 

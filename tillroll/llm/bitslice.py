@@ -50,7 +50,7 @@ def near_pairs(
 
 
 def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
-    """Transpose: bit ``lane`` of ``planes[bit, block]`` is that bit of the block's lane-th value."""
+    """Transpose, so that ``planes[bit, block]`` holds that bit of the block's 64 values."""
     padded = np.pad(fingerprints, (0, -len(fingerprints) % LANES))
     packed = np.packbits(_bits(padded).T, axis=1, bitorder="little")
     return np.ascontiguousarray(packed).view("<u8")

@@ -56,9 +56,9 @@ def write_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_P
 def look_up(requests: DataFrame, folder: str, columns: str, match: str = "exact") -> DataFrame:
     """The entries, parsed as ``columns``, for each distinct key among the ``url`` of ``requests``.
 
-    ``match`` is ``exact``, ``prefix`` for every URL that starts alike, or ``domain`` for the host and
-    its subdomains. Requests are sorted first and then grouped by block, so every directory is read
-    by few tasks and every block once, and a request that matches much is shared among tasks.
+    ``match`` is ``exact``, ``prefix`` for every URL that starts alike, or ``domain`` for the host
+    and its subdomains. Requests are sorted first and then grouped by block, so every directory is
+    read by few tasks and every block once, and a request that matches much is shared among tasks.
     """
     listed = requests.sparkSession.read.schema(_EXTENT_COLUMNS).parquet(f"{folder}/files")
     files = sorted(_Extent(*row) for row in listed.collect())

@@ -61,7 +61,7 @@ _DIGEST_COLUMNS = (
 
 
 class TokenCosts(NamedTuple):
-    """How many tokens a model expands an attachment into. It is at least one patch, token or page."""
+    """How many tokens a model expands an attachment into: at least one patch, token or page."""
 
     patch_pixels: int = 28
     tokens_per_second: float = 25.0
@@ -100,14 +100,14 @@ def format_conversations(
 
     Each conversation gives a row of ``conv_id``, ``formatted``, the ``loss_spans`` of its assistant
     texts in code points, its ``attachments`` in the order of their placeholders, the
-    ``attachment_tokens`` that those expand to and, given a tokenizer, all its ``n_tokens``, with one
-    for each turn mark. One of more than ``turns_per_piece`` turns has ``is_split`` and comes in
+    ``attachment_tokens`` that those expand to and, given a tokenizer, all its ``n_tokens``, with
+    one for each turn mark. One of more than ``turns_per_piece`` turns has ``is_split`` and comes in
     several rows, to be joined in the order of ``piece``, so no task has to hold it whole.
 
     Turns go by number, null last, then by role and content; repeated rows are all rendered. Null
     roles, texts and parts are empty, a part without a kind is text, and one of an unknown kind is a
-    document. Null ids are one conversation. Other columns are ignored, including a ``parts`` that is
-    not of ``PARTS_TYPE``, and an empty table gives an empty one.
+    document. Null ids are one conversation. Other columns are ignored, including a ``parts`` that
+    is not of ``PARTS_TYPE``, and an empty table gives an empty one.
     """
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "parts")
     grouped = (
@@ -166,8 +166,8 @@ class _Flattener:
         self._pending.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
-        across, down = (_units(part[side], self._costs.patch_pixels) for side in ("width", "height"))
-        self._attach("image", part, across * down)
+        patch = self._costs.patch_pixels
+        self._attach("image", part, _units(part["width"], patch) * _units(part["height"], patch))
 
     def visit_audio(self, part: dict) -> None:
         self._attach("audio", part, _units((part["seconds"] or 0) * self._costs.tokens_per_second))

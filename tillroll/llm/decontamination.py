@@ -139,7 +139,8 @@ class ItemIndex:
                 cells = np.flatnonzero(cosines >= self._bars[block])
                 passage, query = np.divmod(cells, cosines.shape[1])
                 query += first
-                scaled = cosines.take(cells) * np.minimum(lengths[passage] / self._lengths[query], 1)
+                presence = np.minimum(lengths[passage] / self._lengths[query], 1)
+                scaled = cosines.take(cells) * presence
                 near = scaled >= self._bars[query]
                 hits = passages.text[passage], self._owners[query], scaled, passages.start[passage]
                 for text, item, cosine, start in zip(*(values[near].tolist() for values in hits)):

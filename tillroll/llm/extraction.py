@@ -22,7 +22,7 @@ _OUTLINE_TYPE = "hashes array<bigint>, sizes array<int>, deletable array<int>"
 def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """Add or replace ``text``: the article in each whole ``html``, its blocks joined by spaces.
 
-    A host's pages are sorted by the path of their ``url``. Each page's lines are aligned, by longest
+    A host's pages are sorted by the path of their ``url``. Each one's lines are aligned, by longest
     common subsequence, with those of the neighbour whose path agrees longest, and the shared lines
     are deleted as the site's template. If that neighbour is a copy, the other one is used.
 
@@ -36,7 +36,8 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     page and each get its text. Other columns stay, and an empty table stays empty.
     """
     identity = F.struct(F.xxhash64("url").alias("url"), F.xxhash64("html").alias("html"))
-    outline = per_value(partial(_outline, trust_markup=trust_markup), text_of("html"), _OUTLINE_TYPE)
+    html = text_of("html")
+    outline = per_value(partial(_outline, trust_markup=trust_markup), html, _OUTLINE_TYPE)
     page = F.struct(
         reversed_host(F.col("url")).alias("host"),
         sort_key(F.col("url")).alias("key"),
@@ -45,17 +46,18 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     )
     outlines = pages.where(reversed_host(F.col("url")) != "").select(page.alias("page")).distinct()
 
-    key, shared = unused_name("key"), unused_name("shared")
+    key, lines, shared = map(unused_name, ("key", "lines", "shared"))
     template = per_value(_template_lines, F.struct("page", "neighbours"), "array<int>")
     differenced = written(
         _with_neighbours(outlines).select(F.col("page.identity").alias(key), template.alias(shared))
     )
     deletions = written(differenced.where(F.size(shared) > 0))
 
-    remainder = partial(_remaining_text, trust_markup=trust_markup)
-    source = F.struct(text_of("html").alias("html"), F.col(shared).alias("shared"))
-    joined = pages.withColumn(key, identity).join(deletions, key, "left")
-    return joined.withColumn("text", per_value(remainder, source, "string")).drop(key, shared)
+    texts = per_value(partial(_line_texts, trust_markup=trust_markup), html, "array<string>")
+    joined = pages.withColumns({key: identity, lines: texts}).join(deletions, key, "left")
+    own = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), shared)
+    remainder = F.coalesce(F.transform(own, lambda number: F.get(lines, number)), lines)
+    return joined.withColumn("text", F.array_join(remainder, " ")).drop(key, lines, shared)
 
 
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """
     order = ["page.host", "page.key", "page.identity"]
     # Slice bounds come from a sample; storing the slices makes every reader see the same ones.
-    sliced = written(outlines.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    ranged = outlines.repartitionByRange(*order)
+    sliced = written(ranged.withColumn("slice", F.spark_partition_id()))
     visits = [
         F.struct(end("page").alias("page"), (F.col("slice") + step).alias("slice"))
         for end, step in ((F.min, -1), (F.max, 1))
@@ -109,7 +112,5 @@ def _template_lines(row: dict) -> list[int]:
     return sorted(set(template).intersection(deletable))
 
 
-def _remaining_text(page: dict, trust_markup: bool) -> str:
-    shared = set(page["shared"] or ())
-    lines = enumerate(text_lines(page["html"], trust_markup))
-    return " ".join(line.text for number, line in lines if number not in shared)
+def _line_texts(html: str, trust_markup: bool) -> list[str]:
+    return [line.text for line in text_lines(html, trust_markup)]

@@ -10,7 +10,9 @@ from typing import NamedTuple
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("iframe noembed noframes noscript script style textarea title".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | set("article blockquote caption dd dt figcaption li p pre section td th".split())
+_PROSE = _HEADINGS | set(
+    "article blockquote caption dd dt figcaption li p pre section td th".split()
+)
 _BLOCKS = _PROSE | set(
     "address aside body br center details dialog div dl fieldset figure footer form header hgroup"
     " hr html legend main menu nav ol option summary table tbody tfoot thead tr ul".split()
@@ -21,12 +23,14 @@ _FAMILIES = {"li": "item", "dd": "term", "dt": "term", "td": "cell", "th": "cell
 # Elements, ARIA roles, and words in a class or id, that mark what surrounds an article.
 _FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
 )
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
     " cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+    " pagination popup promo related replies share sidebar social sponsor sponsored"
+    " subscribe".split()
 )
 
 _MARKUP = re.compile(

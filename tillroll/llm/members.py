@@ -48,7 +48,7 @@ class MemberWriter:
 
 
 class MemberReader:
-    """Reads single members of the files in a folder. It keeps the latest file and member at hand."""
+    """Reads single members of a folder's files, and keeps the latest file and member at hand."""
 
     def __init__(self, folder: str):
         self._system, self._folder = _locate(folder)

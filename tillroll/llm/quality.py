@@ -61,9 +61,10 @@ class Limits(NamedTuple):
     """What a document must meet.
 
     The base rules ask for ``min_words``, of which at most ``repeat_percent`` lie in repeated
-    windows. ``class_distance`` and ``word_distance`` are the greatest Jensen-Shannon distances, from
-    0 to 1, of a long document. Histograms of fewer than ``class_guard`` characters or ``word_guard``
-    terms are not judged, and above that the limits are widened by what chance adds at that length.
+    windows. ``class_distance`` and ``word_distance`` are the greatest Jensen-Shannon distances,
+    from 0 to 1, of a long document. Histograms of fewer than ``class_guard`` characters or
+    ``word_guard`` terms are not judged, and above that the limits are widened by what chance adds
+    at that length.
     """
 
     min_words: int = 10
@@ -105,7 +106,7 @@ def assess_quality(
     """Add each whole ``text``'s counts, its distances from the nearest language, and a verdict.
 
     The counts are those of ``base_counts``; ``base_failed`` and ``kept`` follow from ``limits``.
-    ``references`` default to those of ``docs``. The nearest one is used, so a wrong or null ``lang``
+    ``references`` default to those of ``docs``. The nearest is used, so a wrong or null ``lang``
     does no harm, while a text in a named language without a reference only faces the base rules.
 
     Null and empty texts have no words and fail. A distance is null where its guard applies. Rows
@@ -172,8 +173,8 @@ def _character_class(character: str) -> int:
     elif character in SYMBOLS:
         name = "symbol"
     else:
-        by_category = {"L": "letter", "M": "letter", "N": "digit", "P": "punctuation", "S": "symbol"}
-        name = by_category.get(category[0], "odd")
+        names = {"L": "letter", "M": "letter", "N": "digit", "P": "punctuation", "S": "symbol"}
+        name = names.get(category[0], "odd")
     return CHARACTER_CLASSES.index(name)
 
 

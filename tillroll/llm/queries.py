@@ -111,6 +111,18 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, url, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages)
+SELECT page_id, payload_bytes, payload_digest,
+       if(payload_bytes >= 100 AND rank() OVER copies > 1, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', min(page_id) OVER copies, NULL) AS refers_to
+FROM payloads
+WINDOW copies AS (PARTITION BY payload_digest ORDER BY page_id NULLS LAST, url NULLS FIRST)"""
+
+
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's severity, from harmless (0) over mild (1) to severe (2)."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

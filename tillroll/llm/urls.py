@@ -4,11 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The groups are the host, the port, and the path with its query.
-_URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)(:[0-9]*)?([^#]*)"
+_URL = (
+    r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*\]|[^/?#:]*)(:[0-9]*)?([^#]*)"
+)
 
 
 def reversed_host(url: Column) -> Column:
-    """``com,example,blog`` for ``blog.example.com``, in lower case and without a leading ``www``."""
+    """``com,example,blog`` for ``blog.example.com``, in lower case and without ``www``."""
     host = F.regexp_replace(F.lower(_part(url, 1)), r"^www\.|\.$", "")
     return F.array_join(F.reverse(F.split(host, r"\.")), ",")
 

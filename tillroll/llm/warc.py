@@ -76,12 +76,13 @@ def write_archives(
         .drop("copies")
     )
     write = partial(_write_files, folder=f"{folder}/warc", date=date, limit=bytes_per_file)
-    captures = written(map_rows(attach(rows, repeated, ["digest"], "left"), write, _WRITTEN_COLUMNS))
+    planned = attach(rows, repeated, ["digest"], "left")
+    captures = written(map_rows(planned, write, _WRITTEN_COLUMNS))
     write_index(_with_originals(captures), f"{folder}/index", lines_per_block)
 
 
 def find_captures(requests: DataFrame, folder: str, match: str = "exact") -> DataFrame:
-    """Where the captures of each ``url`` lie, as ``CAPTURE_COLUMNS``; see ``capture_index.look_up``.
+    """The captures of each ``url``, as ``CAPTURE_COLUMNS``; see ``capture_index.look_up``.
 
     Repeated requests count once, unknown URLs give nothing, and null finds the pages without a URL.
     """
@@ -90,7 +91,7 @@ def find_captures(requests: DataFrame, folder: str, match: str = "exact") -> Dat
 
 
 def read_captures(captures: DataFrame, folder: str) -> DataFrame:
-    """Fetch captures by byte range: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload``.
+    """Fetch by byte range each ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload``.
 
     A revisit gets the payload and the page id of the response that it refers to. A payload that
     does not have its record's digest is an error.
