@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import line, lines_frame, rows_of, sales_frame
+from tests.support import in_any_order, line, lines_frame, rows_of, sales_frame
 from tillroll.functions.money import line_pence, rounded_ratio
-from tillroll.operators import metrics
+from tillroll.jobs.reports import build_reports
+from tillroll.operators import customers, metrics, rankings, rollups, trends
 
 
 def pence_of(quantity: int, price: float) -> int:
@@ -58,3 +59,26 @@ def test_revenue_is_exact_beyond_64_bits_of_pence(spark):
 def test_ratios_round_once_and_half_up(spark, total, count, expected):
     (ratio,) = spark.range(1).select(rounded_ratio(F.lit(total), F.lit(count).cast("long"))).first()
     assert ratio == (expected and Decimal(expected))
+
+
+def test_an_input_column_called_revenue_changes_no_report(spark):
+    plain = sales_frame(spark, [line(quantity=2, unit_price=2.5)]).coalesce(1)
+    of_sales = [
+        metrics.total_revenue,
+        metrics.average_ticket,
+        rankings.top_customers,
+        rankings.top_export_countries,
+        rankings.best_months,
+        rankings.top_customers_by_country,
+        rollups.invoices_with_profile,
+        rollups.country_month_scorecard,
+        trends.monthly_growth,
+        customers.customer_movements,
+    ]
+
+    def results(sales):
+        reports = [report(sales) for report in of_sales] + [build_reports(sales).summary]
+        return [in_any_order(report.collect()) for report in reports]
+
+    with_column = results(plain.withColumn("revenue", F.lit(999)))
+    assert with_column == results(plain) and with_column[0] == [(5,)]

@@ -4,6 +4,7 @@ Lines are summed as whole pence in 64-bit integers, which is several times faste
 decimals and, unlike summing doubles, gives the same answer under any partitioning.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import types as T
 LINE_MONEY = T.DecimalType(18, 2)
 MONEY = T.DecimalType(24, 2)
 
+# One of ``line_revenue`` and ``rollup_revenue``, for the steps that can work on either.
+Revenue = Callable[[], Column]
+
 _PENNY = Decimal("0.01")
 _LOW_BITS = 20
 
@@ -44,13 +48,16 @@ def sum_in_pounds(pence: Column) -> Column:
     return ((high * 2**_LOW_BITS + low) * F.lit(_PENNY)).cast(MONEY)
 
 
-def revenue(sales: DataFrame) -> Column:
-    """The aggregate ``revenue`` of sale lines, or of a roll-up that already has that column."""
-    if "revenue" in sales.columns:
-        return F.sum("revenue").cast(MONEY).alias("revenue")
+def line_revenue() -> Column:
+    """The aggregate ``revenue`` of sale lines, from their quantities and prices."""
     return sum_in_pounds(line_pence()).alias("revenue")
 
 
+def rollup_revenue() -> Column:
+    """The aggregate ``revenue`` of the rows of a roll-up, which already have that column."""
+    return F.sum("revenue").cast(MONEY).alias("revenue")
+
+
 def rounded_ratio(total: Column, count: Column) -> Column:
     """``total / count`` as decimals, rounded half up to two places; null for a count of 0."""
     return F.round(F.try_divide(total.cast(MONEY), count), 2)

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import rollup_revenue
 from tillroll.jobs.staging import read_staged_rows, stage_archives
 from tillroll.operators import rankings, rollups
 from tillroll.operators.cleaning import clean_sales, select_lines, with_invoice_month
@@ -35,22 +36,22 @@ def build_reports(
         rollups.invoice_digest(with_invoice_month(raw), also_by=["country", "invoice_month"])
     )
     figures = written(headline_figures(digest, prefix))
-    invoices = digest.where(F.col("clean_rows") > 0)
+    invoices, summed = digest.where(F.col("clean_rows") > 0), rollup_revenue
     sales = clean_sales(raw)
     reports = {
         "invoice_count": figures.select("invoices"),
         "customer_count": figures.select("customers"),
         "total_revenue": figures.select("revenue"),
         "top_products": rankings.top_products(sales),
-        "top_customers": rankings.top_customers(invoices),
-        "top_export_countries": rankings.top_export_countries(invoices, home),
+        "top_customers": rankings.top_customers(invoices, revenue=summed),
+        "top_export_countries": rankings.top_export_countries(invoices, home, revenue=summed),
         "average_ticket": figures.select("average_ticket"),
         "basket_stats": figures.select("min_lines", "max_lines", "avg_lines"),
-        "best_months": rankings.best_months(invoices),
+        "best_months": rankings.best_months(invoices, summed),
         "return_rate": figures.select("raw_invoices", "returned_invoices", "return_pct"),
         "top_lines": rankings.top_lines(sales),
-        "invoices_with_profile": rollups.invoices_with_profile(invoices),
-        "top_customers_by_country": rankings.top_customers_by_country(invoices),
+        "invoices_with_profile": rollups.invoices_with_profile(invoices, summed),
+        "top_customers_by_country": rankings.top_customers_by_country(invoices, revenue=summed),
     }
     return ReportSet(reports, figures.select(*AUDIT_COLUMNS, *KPI_COLUMNS))
 

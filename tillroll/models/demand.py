@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
-from tillroll.functions.money import revenue
+from tillroll.functions.money import line_revenue
 from tillroll.models.fitting import fit_linear_predictor
 from tillroll.operators.cleaning import coded, dated
 from tillroll.workspace import written
@@ -19,7 +19,7 @@ _TRAINING_PERIODS = 3
 def weekly_sales(sales: DataFrame) -> DataFrame:
     """Units and revenue per stock code and week, from Monday."""
     weeks = dated(coded(sales)).groupBy("stock_code", week_start())
-    return weeks.agg(F.sum("quantity").alias("units"), revenue(sales))
+    return weeks.agg(F.sum("quantity").alias("units"), line_revenue())
 
 
 def product_demand_forecast(sales: DataFrame, weeks: int = 4, hold_out: bool = True) -> DataFrame:

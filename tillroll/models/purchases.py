@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_day
-from tillroll.functions.money import revenue
+from tillroll.functions.money import line_revenue, rollup_revenue
 from tillroll.models.fitting import fit_linear_predictor
 from tillroll.operators.cleaning import dated
 from tillroll.workspace import written
@@ -77,7 +77,7 @@ def _snapshots(sales: DataFrame, horizon: int, hold_out: bool) -> _Snapshots:
     orders = written(
         dated(sales)
         .groupBy("customer_id", "invoice_no", invoice_day().alias("day"))
-        .agg(revenue(sales))
+        .agg(line_revenue())
     )
     (latest,) = orders.agg(F.zeroifnull(F.max("day"))).first()
     today = latest - horizon if hold_out else latest
@@ -93,7 +93,7 @@ def _customers_as_of(orders: DataFrame, days: Sequence[int], horizon: int) -> Da
     # A customer has at most one row per calendar day here, which bounds the exact median below.
     purchase_days = (
         orders.groupBy("customer_id", "day")
-        .agg(revenue(orders))
+        .agg(rollup_revenue())
         .withColumn("as_of", F.explode(F.lit(list(days))))
     )
     age = F.col("as_of") - F.col("day")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_day, month_start
-from tillroll.functions.money import MONEY, revenue
+from tillroll.functions.money import MONEY, line_revenue, rollup_revenue
 from tillroll.operators.cleaning import dated
 from tillroll.operators.ordering import with_running_total
 from tillroll.workspace import written
@@ -29,7 +29,7 @@ def customer_activity(sales: DataFrame) -> DataFrame:
         .agg(
             F.max(invoice_day()).alias("last_day"),
             F.count_distinct("invoice_no").alias("invoices"),
-            revenue(sales),
+            line_revenue(),
         )
     )
     columns = ["customer_id", "recency_days", "invoices", "revenue"]
@@ -69,13 +69,13 @@ def customer_rfm(sales: DataFrame, levels: int = 5) -> DataFrame:
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For the customers who first bought in each month: how many buy in each later one."""
-    months = dated(sales).groupBy("customer_id", month_start()).agg(revenue(sales))
+    months = dated(sales).groupBy("customer_id", month_start()).agg(line_revenue())
     first_month = F.min("month_start").over(Window.partitionBy("customer_id"))
     months_since = F.months_between("month_start", "cohort_month").cast("int")
     cells = (
         months.withColumn("cohort_month", first_month)
         .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), revenue(months))
+        .agg(F.count("*").alias("active_customers"), rollup_revenue())
     )
     # The whole cohort is active in its first month.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
@@ -112,7 +112,7 @@ def customer_movements(sales: DataFrame) -> DataFrame:
     A ``movement`` is ``new`` in a customer's first month, ``retained`` if they also bought in the
     month before, and ``won_back`` after a longer pause.
     """
-    months = dated(sales).groupBy("customer_id", month_start()).agg(revenue(sales))
+    months = dated(sales).groupBy("customer_id", month_start()).agg(line_revenue())
     previous = F.lag("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
     movement = (
         F.when(previous.isNull(), "new")
@@ -122,5 +122,5 @@ def customer_movements(sales: DataFrame) -> DataFrame:
     return (
         months.withColumn("movement", movement)
         .groupBy("month_start", "movement")
-        .agg(F.count("*").alias("customers"), revenue(months))
+        .agg(F.count("*").alias("customers"), rollup_revenue())
     )

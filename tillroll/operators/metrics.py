@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import revenue, rounded_ratio
+from tillroll.functions.money import line_revenue, rollup_revenue, rounded_ratio
 from tillroll.operators import rollups
 from tillroll.operators.returns import return_figures
 from tillroll.schema import RETURN_PREFIX
@@ -41,7 +41,7 @@ def customer_count(sales: DataFrame) -> DataFrame:
 
 def total_revenue(sales: DataFrame) -> DataFrame:
     """Gross revenue: returns are not subtracted."""
-    return sales.agg(revenue(sales))
+    return sales.agg(line_revenue())
 
 
 def average_ticket(sales: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def headline_figures(digest: DataFrame, prefix: str = RETURN_PREFIX) -> DataFram
     groups = digest.groupingSets([[key] for key in keys], *keys).agg(
         (F.grouping("invoice_no") == 0).alias("is_invoice"),
         *(F.sum(name).alias(name) for name in ("raw_rows", "clean_rows", "product_lines")),
-        revenue(digest),
+        rollup_revenue(),
     )
     is_invoice, has_sale = F.col("is_invoice"), F.col("clean_rows") > 0
 

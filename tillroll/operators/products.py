@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_date
-from tillroll.functions.money import revenue
+from tillroll.functions.money import line_revenue
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.ordering import with_running_total
 
@@ -73,7 +73,7 @@ def product_abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int =
     A code is ``A`` while that share is under ``a_percent``, ``B`` while under ``b_percent``, and
     ``C`` after that.
     """
-    earners = coded(sales).groupBy("stock_code").agg(revenue(sales)).where(F.col("revenue") > 0)
+    earners = coded(sales).groupBy("stock_code").agg(line_revenue()).where(F.col("revenue") > 0)
     order = [F.desc("revenue"), "stock_code"]
     ranked = with_running_total(earners, [], order, F.col("revenue"))
     running, total = F.col("running"), F.col("total")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
-from tillroll.functions.money import line_pence, pounds
+from tillroll.functions.money import Revenue, line_pence, line_revenue, pounds
 from tillroll.operators import rollups
 from tillroll.operators.cleaning import exclude_country
 from tillroll.operators.joins import attach
@@ -26,14 +26,16 @@ def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
     return products_by_units(sales).limit(n)
 
 
-def top_customers(sales: DataFrame, n: int = 10) -> DataFrame:
+def top_customers(sales: DataFrame, n: int = 10, revenue: Revenue = line_revenue) -> DataFrame:
     """The ``n`` customers who spent the most."""
-    return rollups.customer_profile(sales).orderBy(*_best_customers_first()).limit(n)
+    return rollups.customer_profile(sales, revenue).orderBy(*_best_customers_first()).limit(n)
 
 
-def top_export_countries(sales: DataFrame, home: str = HOME_COUNTRY, n: int = 5) -> DataFrame:
+def top_export_countries(
+    sales: DataFrame, home: str = HOME_COUNTRY, n: int = 5, revenue: Revenue = line_revenue
+) -> DataFrame:
     """The ``n`` countries other than ``home`` with the most revenue."""
-    countries = rollups.country_sales(exclude_country(sales, home))
+    countries = rollups.country_sales(exclude_country(sales, home), revenue)
     return countries.orderBy(F.desc("revenue"), "country").limit(n)
 
 
@@ -48,9 +50,9 @@ def top_lines(sales: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def best_months(sales: DataFrame) -> DataFrame:
+def best_months(sales: DataFrame, revenue: Revenue = line_revenue) -> DataFrame:
     """All months of the year, by revenue."""
-    return rollups.monthly_sales(sales).orderBy(F.desc("revenue"), "invoice_month")
+    return rollups.monthly_sales(sales, revenue).orderBy(F.desc("revenue"), "invoice_month")
 
 
 def with_country_position(spend: DataFrame) -> DataFrame:
@@ -83,9 +85,11 @@ def country_leaders(spend: DataFrame, n: int = 3) -> DataFrame:
     return leaders.withColumn("country_position", F.row_number().over(country))
 
 
-def top_customers_by_country(sales: DataFrame, n: int = 3) -> DataFrame:
+def top_customers_by_country(
+    sales: DataFrame, n: int = 3, revenue: Revenue = line_revenue
+) -> DataFrame:
     """Each country's ``n`` highest-spending customers, keeping ties."""
-    leaders = country_leaders(rollups.customer_country_sales(sales), n)
+    leaders = country_leaders(rollups.customer_country_sales(sales, revenue), n)
     return leaders.orderBy("country", "country_position")
 
 

@@ -2,6 +2,8 @@
 
 Every sum is combined inside the scanning task, and every distinct count first shuffles on the
 counted value too, so a dominant customer or country is spread over all tasks.
+
+Roll-ups with a ``revenue`` parameter also take an ``invoice_digest``, given ``rollup_revenue``.
 """
 
 from collections.abc import Sequence
@@ -10,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
-from tillroll.functions.money import line_pence, revenue, rounded_ratio, sum_in_pounds
+from tillroll.functions.money import (
+    Revenue,
+    line_pence,
+    line_revenue,
+    rollup_revenue,
+    rounded_ratio,
+    sum_in_pounds,
+)
 from tillroll.functions.rules import is_sale
 from tillroll.operators.joins import attach
 
@@ -34,7 +43,7 @@ def product_units(sales: DataFrame) -> DataFrame:
 
 def invoice_totals(sales: DataFrame) -> DataFrame:
     """Revenue and product lines per invoice number; sales without a number form one invoice."""
-    return sales.groupBy("invoice_no").agg(revenue(sales), _product_lines())
+    return sales.groupBy("invoice_no").agg(line_revenue(), _product_lines())
 
 
 def invoice_line_counts(sales: DataFrame) -> DataFrame:
@@ -42,49 +51,49 @@ def invoice_line_counts(sales: DataFrame) -> DataFrame:
     return sales.groupBy("invoice_no").agg(_product_lines())
 
 
-def invoice_summary(sales: DataFrame) -> DataFrame:
+def invoice_summary(sales: DataFrame, revenue: Revenue = line_revenue) -> DataFrame:
     """``invoice_total`` per combination of invoice number, customer and country."""
     return sales.groupBy("invoice_no", "customer_id", "country").agg(
-        revenue(sales).alias("invoice_total")
+        revenue().alias("invoice_total")
     )
 
 
-def customer_profile(sales: DataFrame) -> DataFrame:
+def customer_profile(sales: DataFrame, revenue: Revenue = line_revenue) -> DataFrame:
     """Lifetime revenue and distinct non-null invoice numbers per customer."""
-    return sales.groupBy("customer_id").agg(revenue(sales), _invoices())
+    return sales.groupBy("customer_id").agg(revenue(), _invoices())
 
 
-def customer_country_sales(sales: DataFrame) -> DataFrame:
+def customer_country_sales(sales: DataFrame, revenue: Revenue = line_revenue) -> DataFrame:
     """Revenue per customer and country; the country is that of the line."""
-    return sales.groupBy("customer_id", "country").agg(revenue(sales))
+    return sales.groupBy("customer_id", "country").agg(revenue())
 
 
-def monthly_sales(sales: DataFrame) -> DataFrame:
+def monthly_sales(sales: DataFrame, revenue: Revenue = line_revenue) -> DataFrame:
     """Revenue and invoices per month of the year; all years share a row."""
-    return sales.groupBy("invoice_month").agg(revenue(sales), _invoices())
+    return sales.groupBy("invoice_month").agg(revenue(), _invoices())
 
 
-def sales_by(sales: DataFrame, key: str) -> DataFrame:
+def sales_by(sales: DataFrame, key: str, revenue: Revenue = line_revenue) -> DataFrame:
     """Revenue, distinct customers and distinct non-null invoice numbers per value of ``key``.
 
     Two distinct counts make Spark copy each input row three times, so lines are first reduced
     to invoices.
     """
-    invoices = sales.groupBy(key, "customer_id", "invoice_no").agg(revenue(sales))
-    return invoices.groupBy(key).agg(revenue(invoices), _customers(), _invoices())
+    invoices = sales.groupBy(key, "customer_id", "invoice_no").agg(revenue())
+    return invoices.groupBy(key).agg(rollup_revenue(), _customers(), _invoices())
 
 
-def country_sales(sales: DataFrame) -> DataFrame:
+def country_sales(sales: DataFrame, revenue: Revenue = line_revenue) -> DataFrame:
     """Revenue, customers and invoices per country."""
-    return sales_by(sales, "country")
+    return sales_by(sales, "country", revenue)
 
 
-def invoices_with_profile(sales: DataFrame) -> DataFrame:
+def invoices_with_profile(sales: DataFrame, revenue: Revenue = line_revenue) -> DataFrame:
     """Every invoice beside its customer's lifetime figures, best customers first.
 
     The profile is summed from the invoices, so both sides of the join share one scan.
     """
-    invoices = invoice_summary(sales)
+    invoices = invoice_summary(sales, revenue)
     profiles = invoices.groupBy("customer_id").agg(
         F.sum("invoice_total").alias("customer_revenue"), _invoices().alias("customer_invoices")
     )
@@ -102,7 +111,7 @@ def country_month_scorecard(sales: DataFrame) -> DataFrame:
     ``grain`` tells a subtotal from the group of a missing country or date.
     """
     invoices = sales.groupBy("country", month_start(), "customer_id", "invoice_no").agg(
-        revenue(sales)
+        line_revenue()
     )
     grains = F.lit(["country_month", "country", "month", "all"])
     unnumbered = F.max(F.col("invoice_no").isNull().cast("int"))
@@ -110,7 +119,7 @@ def country_month_scorecard(sales: DataFrame) -> DataFrame:
         invoices.cube("country", "month_start")
         .agg(
             grains[F.grouping_id().cast("int")].alias("grain"),
-            revenue(invoices),
+            rollup_revenue(),
             _customers(),
             _invoices(),
             unnumbered.alias("unnumbered"),

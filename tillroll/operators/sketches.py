@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_date
-from tillroll.functions.money import revenue
+from tillroll.functions.money import line_revenue
 from tillroll.operators.cleaning import coded, dated
 from tillroll.workspace import written
 
@@ -28,7 +28,7 @@ def approx_country_reach(sales: DataFrame) -> DataFrame:
     """Exact revenue and estimated distinct customers, invoices and products per country."""
     counted = {"customers": "customer_id", "invoices": "invoice_no", "products": "stock_code"}
     estimates = [F.hll_sketch_estimate(_distinct_sketch(c)).alias(n) for n, c in counted.items()]
-    return sales.groupBy("country").agg(revenue(sales), *estimates)
+    return sales.groupBy("country").agg(line_revenue(), *estimates)
 
 
 def daily_customer_sketches(sales: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def approx_rolling_customers(sketches: DataFrame, periods: Sequence[int] = (7, 3
 
 def approx_ticket_quantiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Each country's number of invoices and estimated percentiles of their values."""
-    tickets = sales.groupBy("country", "invoice_no").agg(revenue(sales))
+    tickets = sales.groupBy("country", "invoice_no").agg(line_revenue())
     shares = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx(F.col("revenue").cast("double"), shares, QUANTILE_ACCURACY)
     return tickets.groupBy("country").agg(

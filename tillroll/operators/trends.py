@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_date, month_start
-from tillroll.functions.money import MONEY, revenue
+from tillroll.functions.money import MONEY, line_revenue, rollup_revenue
 from tillroll.operators.cleaning import dated
 from tillroll.workspace import written
 
@@ -19,7 +19,7 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
 
     Months without sales are listed too. A ratio is null if the earlier month had no revenue.
     """
-    totals = written(dated(sales).groupBy(month_start()).agg(revenue(sales)))
+    totals = written(dated(sales).groupBy(month_start()).agg(line_revenue()))
     span = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))
     months = totals.select(F.explode(span).alias("month_start"))
     for name, months_back in [("revenue", 0), ("month_before", 1), ("year_before", 12)]:
@@ -36,7 +36,7 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
 
 def daily_revenue_trend(sales: DataFrame, trailing_days: Sequence[int] = (7, 28)) -> DataFrame:
     """Each country's revenue on every day from its first sale to its last, with moving totals."""
-    totals = dated(sales).groupBy("country", invoice_date().alias("sale_date")).agg(revenue(sales))
+    totals = dated(sales).groupBy("country", invoice_date().alias("sale_date")).agg(line_revenue())
     country = Window.partitionBy("country").orderBy("sale_date")
     quiet_days = F.zeroifnull(F.datediff(F.lead("sale_date").over(country), "sale_date") - 1)
     days = (
@@ -64,7 +64,7 @@ def price_volume_effects(sales: DataFrame, months_back: int = 12) -> DataFrame:
     cover the codes sold in only one. The four add up to the difference exactly.
     """
     totals = sales.groupBy("stock_code", month_start()).agg(
-        F.sum("quantity").alias("units"), revenue(sales)
+        F.sum("quantity").alias("units"), line_revenue()
     )
     is_own = F.col("shift") == 0
 
@@ -98,7 +98,7 @@ def price_volume_effects(sales: DataFrame, months_back: int = 12) -> DataFrame:
             total(change - volume, in_both).alias("price_effect"),
             total(change, earlier_units == 0).alias("new_products"),
             total(change, units == 0).alias("lost_products"),
-            revenue(codes),
+            rollup_revenue(),
             F.least(F.max(units), F.max(earlier_units)).alias("least_units"),
         )
         .where(F.col("least_units") > 0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.money import revenue
+from tillroll.functions.money import line_revenue
 from tillroll.operators.cleaning import clean_sales, select_lines
 from tillroll.schema import LINE_SCHEMA
 from tillroll.sinks.batches import BatchTable, KeyedTable
@@ -56,7 +56,7 @@ def start_csv_intake(
 def _audit_rows(scan: DataFrame, stored_sales: DataFrame) -> DataFrame:
     read = scan.groupBy("file_id", "status").agg(F.count_if(F.col("row_no") > 1).alias("raw_rows"))
     kept = stored_sales.groupBy("file_id").agg(
-        F.count("*").alias("clean_rows"), revenue(stored_sales)
+        F.count("*").alias("clean_rows"), line_revenue()
     )
     return read.join(kept, "file_id", "left").replace(OK, LOADED, "status").fillna(0)
 
