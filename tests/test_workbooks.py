@@ -18,7 +18,7 @@ from tests.files import (
     workbook_parts,
     zip_bytes,
 )
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, final_plan, rows_of
 from tillroll.plans import files as plans
 from tillroll.schema import FILE_COLUMNS
 from tillroll.sources.archives import archive_scan
@@ -116,6 +116,20 @@ def test_a_large_workbook_is_shared_among_tasks_and_fails_as_a_whole(spark, monk
     assert rows_of(rows) == [(0, *row) for row in enumerate(invoices, start=2)]
 
 
+def test_blank_rows_that_end_a_shared_workbook_are_cut_off(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.xlsx.PIECE_BYTES", 600)
+    monkeypatch.setattr("tillroll.sources.workbooks.BYTES_PER_PART", 5_000)
+    sheet = [HEADER, record(), *[[""]] * 100, record(), *[[""]] * 100]
+    rows = data_rows(scan(spark, workbook_bytes(sheet))).collect()
+    assert [row.row_no for row in rows] == list(range(2, 104))
+
+
+def test_decoded_rows_are_not_shuffled(spark):
+    workbooks = files_frame(spark, [workbook_bytes([HEADER, record()]), b""])
+    plan = final_plan(data_rows(workbook_scan(workbooks)))
+    assert "SortMergeJoin" not in plan and "partitioning(" not in plan
+
+
 def test_the_first_member_with_the_exact_suffix_is_taken(spark):
     archives = [
         zip_bytes({"notes.txt": "n", "OLD.XLSX": "o", "é/b.xlsx": "b", "a.xlsx": "a"}),

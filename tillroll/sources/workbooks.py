@@ -1,6 +1,6 @@
 """Read many workbooks, bare or zipped, into one table of text rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from xml.etree.ElementTree import ParseError
 
 from pyspark import cloudpickle
@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.joins import spread
 from tillroll.schema import FILE_COLUMNS, TEXT_COLUMNS, TEXT_SCHEMA
 from tillroll.session import fixed_partitions
 from tillroll.sources import xlsx
 from tillroll.sources.archives import ZIP_ERRORS, archive_scan
-from tillroll.sources.files import MISSING_COLUMN, OK, data_rows, decode_files
+from tillroll.sources.files import MISSING_COLUMN, OK, decode_files
 from tillroll.workspace import written
 
 # Send the decoder along with each task, so that executors need not have this package installed.
@@ -51,38 +50,57 @@ MOST_PARTS = 8
 
 # Indexed by a part's ``fault``; a workbook's status is that of its worst part.
 _STATUSES = [OK, MISSING_COLUMN, BAD_WORKBOOK]
+# Row 1 closes a part: it has the ``fault``, and the last row with a value and the last row given.
+# For a large workbook it has the ``deferred`` content instead.
 _DECODED_ROW = T.StructType(
-    [*(T.StructField(name, T.IntegerType()) for name in ("fault", "row_no")), *TEXT_SCHEMA]
+    [
+        T.StructField("row_no", T.IntegerType()),
+        *TEXT_SCHEMA,
+        *(T.StructField(name, T.IntegerType()) for name in ("fault", "last_filled", "last_given")),
+        T.StructField("deferred", T.BinaryType()),
+    ]
 )
 
 
-def _decode_in_parts(workbooks: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """The rows that hold a value, and from each part of a workbook a row 1 with its ``fault``."""
-    blank = [None] * len(headers)
+def _decode(workbooks: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Decode small workbooks where they are read. Only large ones are shuffled, to be shared."""
+    blank, largest_whole = [None] * len(headers), BYTES_PER_PART
 
-    def decode(content: bytes | None, part: int, parts: int) -> Iterator[tuple]:
-        wanted = None
+    def decode_part(content: bytes, part: int, parts: int) -> Iterator[tuple]:
+        wanted, last_filled, last_given = None, 1, 1
         try:
-            for row_no, texts in xlsx.first_sheet_rows(content or b"", part, parts):
+            for row_no, texts in xlsx.first_sheet_rows(content, part, parts):
                 if not 1 <= row_no <= SHEET_ROW_LIMIT:
                     raise ValueError(f"A sheet has no row {row_no}")
                 if row_no == 1 and set(texts.values()) >= set(headers):
                     header = {name: column for column, name in reversed(texts.items())}
                     wanted = [header[name] for name in headers]
-                elif wanted:
-                    yield 0, row_no, *map(texts.get, wanted)
+                elif wanted and row_no > 1:
+                    yield row_no, *map(texts.get, wanted), None, None, None, None
+                    last_given = max(last_given, row_no)
+                    last_filled = last_given if texts else last_filled
             status = OK if wanted else MISSING_COLUMN
         except (*ZIP_ERRORS, LookupError, ParseError):
             status = BAD_WORKBOOK
-        yield _STATUSES.index(status), 1, *blank
-
-    wanted_parts = F.zeroifnull(F.octet_length("content") / BYTES_PER_PART).cast("int") + 1
+        yield 1, *blank, _STATUSES.index(status), last_filled, last_given, None
+
+    def decode_if_small(content: bytes | None) -> Iterable[tuple]:
+        if content and len(content) > largest_whole:
+            return [(1, *blank, 0, 1, 1, content)]
+        return decode_part(content or b"", 0, 1)
+
+    small = written(decode_files(workbooks, decode_if_small, _DECODED_ROW))
+    large = small.where(F.col("deferred").isNotNull()).withColumnRenamed("deferred", "content")
+    if large.isEmpty():
+        return small
+    wanted_parts = F.ceil(F.octet_length("content") / BYTES_PER_PART)
     shared_out = (
-        workbooks.withColumn("parts", F.least(wanted_parts, F.lit(MOST_PARTS)))
+        large.select(*workbooks.columns, F.least(wanted_parts, F.lit(MOST_PARTS)).alias("parts"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .repartition(fixed_partitions(workbooks.sparkSession))
     )
-    return decode_files(shared_out, decode, _DECODED_ROW, ["content", "part", "parts"])
+    in_parts = decode_files(shared_out, decode_part, _DECODED_ROW, ["content", "part", "parts"])
+    return small.unionByName(written(in_parts))
 
 
 def workbook_scan(workbooks: DataFrame, columns: Mapping[str, str] = FILE_COLUMNS) -> DataFrame:
@@ -91,23 +109,32 @@ def workbook_scan(workbooks: DataFrame, columns: Mapping[str, str] = FILE_COLUMN
     Rows run through the last that holds a value, blank ones included. Cells become text, so that
     a code such as 12345 never turns into 12345.0; dates become ``yyyy-MM-dd HH:mm:ss``. A workbook
     that is damaged anywhere, or lacks a column, gives its status and no data rows. The workbooks
-    are decoded once, by this call.
+    are decoded once, by this call, and their rows stay in the tasks' own files.
     """
     labels = [name for name in workbooks.columns if name != "content"]
     header_of = {name: header for header, name in columns.items()}
-    decoded = written(_decode_in_parts(workbooks, [header_of[name] for name in TEXT_COLUMNS]))
-    fault = F.max("fault")
-    outcomes = decoded.groupBy(*labels).agg(
-        F.lit(_STATUSES)[fault].alias("status"),
-        F.when(fault == 0, F.max("row_no")).otherwise(1).alias("last_row"),
+    decoded = _decode(workbooks, [header_of[name] for name in TEXT_COLUMNS])
+    fault, row_no = F.max("fault"), F.col("row_no")
+    outcomes = (
+        decoded.where(row_no == 1)
+        .groupBy(*labels, "row_no")
+        .agg(
+            F.lit(_STATUSES)[fault].alias("status"),
+            F.when(fault == 0, F.max("last_filled")).otherwise(1).alias("last_valid"),
+            F.max("last_given").alias("last_given"),
+        )
     )
-    row_numbers = F.explode(F.sequence(F.lit(1), "last_row"))
-    every_row = spread(outcomes, "file_id").withColumn("row_no", row_numbers).drop("last_row")
-    values = data_rows(decoded).withColumns(
-        {name: F.when(~F.col(name).isin(MISSING_VALUE_TEXTS), F.col(name)) for name in TEXT_COLUMNS}
+    # Few workbooks give rows that they should not: those damaged midway or ending in blank rows.
+    overlong = outcomes.where(F.col("last_given") > F.col("last_valid"))
+    cuts = written(overlong.select(F.col("file_id").alias("cut_file"), "last_valid"))
+    is_cut = [F.col("file_id") == F.col("cut_file"), row_no > F.col("last_valid")]
+    texts = [F.when(~F.col(c).isin(MISSING_VALUE_TEXTS), F.col(c)).alias(c) for c in TEXT_COLUMNS]
+    return (
+        decoded.where(row_no > 1)
+        .join(cuts, is_cut, "left_anti")
+        .select(*labels, F.lit(OK).alias("status"), "row_no", *texts)
+        .unionByName(outcomes.drop("last_valid", "last_given"), allowMissingColumns=True)
     )
-    # Parquet packs these rows so tightly that their size on disk would invite a broadcast.
-    return every_row.join(values.hint("merge"), ["file_id", "row_no"], "left")
 
 
 def zipped_workbook_scan(archives: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """The cell texts of a workbook's first sheet. Runs inside tasks, as Spark has no XLSX reader."""
 
+from __future__ import annotations
+
 import io
 import posixpath
 import re
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from itertools import islice, repeat
 from xml.etree.ElementTree import Element, fromstring
 from zipfile import ZipFile
 
@@ -18,7 +21,10 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 # XML cannot hold control characters, so these, and the underscore, are written as _x000D_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 _SHEET_OPENING = re.compile(rb".*?<((?:\w+:)?)sheetData>", re.DOTALL)
-_NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row r=")
+_NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row r=.(\d+)")
+
+CellReader = Callable[[Element], str]
+Row = tuple[int, dict[int, str]]
 
 
 def _linked(book: ZipFile, member: str, kind: str) -> dict[str, str]:
@@ -66,7 +72,7 @@ def _date_text(stored: str, from_1904: bool) -> str:
         return _number_text(stored)
 
 
-def _cell_reader(book: ZipFile, main: str, from_1904: bool) -> Callable[[Element], str]:
+def _cell_reader(book: ZipFile, main: str, from_1904: bool) -> CellReader:
     shared, date_styles = [], set()
     for member in _linked(book, main, "sharedStrings").values():
         shared = [_string(item) for item in fromstring(book.read(member))]
@@ -88,25 +94,41 @@ def _cell_reader(book: ZipFile, main: str, from_1904: bool) -> Callable[[Element
     return cell_text
 
 
-def _pieces(book: ZipFile, sheet: str) -> Iterator[bytes]:
-    """Cut a sheet's XML into small well-formed sheets, only where a row states its number."""
+def _pieces(book: ZipFile, sheet: str) -> Iterator[tuple[int, bytes]]:
+    """Cut a sheet's XML into small well-formed sheets, each with the number of its first row."""
     with book.open(sheet) as xml:
-        piece = xml.read(PIECE_BYTES)
+        first_row, piece = 1, xml.read(PIECE_BYTES)
         opening = _SHEET_OPENING.match(piece)
         while block := xml.read(PIECE_BYTES):
             if opening and (cut := _NUMBERED_ROW.search(block)):
                 closing = opening.expand(rb"</\1sheetData></\1worksheet>")
-                yield piece + block[: cut.start()] + closing
-                piece = opening[0] + block[cut.start() :]
+                yield first_row, piece + block[: cut.start()] + closing
+                first_row, piece = int(cut[1]), opening[0] + block[cut.start() :]
             else:
                 piece += block
-        yield piece
+        yield first_row, piece
+
+
+def _filled_rows(piece: bytes, cell_text: CellReader) -> Iterator[Row]:
+    row_no = 0
+    for row in fromstring(piece).iterfind("{*}sheetData/{*}row"):
+        row_no, column_no, texts = int(row.get("r", row_no + 1)), 0, {}
+        for cell in row:
+            named = 0
+            for letter in cell.get("r", "").rstrip("0123456789"):
+                named = named * 26 + ord(letter) - ord("A") + 1
+            column_no = named or column_no + 1
+            if text := cell_text(cell):
+                texts[column_no] = text
+        if texts:
+            yield row_no, texts
 
 
-def first_sheet_rows(content: bytes, part: int, parts: int) -> Iterator[tuple[int, dict[int, str]]]:
-    """Yield ``(row number, {column number: text})`` for rows that hold a value.
+def first_sheet_rows(content: bytes, part: int, parts: int) -> Iterator[Row]:
+    """Yield ``(row number, {column number: text})`` for every row through the last with a value.
 
-    Only one ``part`` of the sheet is parsed, out of ``parts``; every part also gets row 1.
+    Only one ``part`` of the sheet is parsed, out of ``parts``; every part also gets row 1. A part
+    cannot see whether the others have values further down, so it may end in blank rows.
     """
     book = ZipFile(io.BytesIO(content))
     (main,) = _linked(book, "", "officeDocument").values()
@@ -120,17 +142,19 @@ def first_sheet_rows(content: bytes, part: int, parts: int) -> Iterator[tuple[in
         for attribute, link in tab.items()
         if attribute.endswith("}id") and link in sheets
     ]
-    for number, piece in enumerate(_pieces(book, tabs[0])):
-        is_own, row_no = number % parts == part, 0
-        rows = fromstring(piece).findall("{*}sheetData/{*}row") if is_own or number == 0 else []
-        for row in rows:
-            row_no, column_no, texts = int(row.get("r", row_no + 1)), 0, {}
-            for cell in row:
-                named = 0
-                for letter in cell.get("r", "").rstrip("0123456789"):
-                    named = named * 26 + ord(letter) - ord("A") + 1
-                column_no = named or column_no + 1
-                if text := cell_text(cell):
-                    texts[column_no] = text
-            if texts and (is_own or row_no == 1):
+    # The first row that this part has yet to give, unless the rows here are another part's.
+    due = None
+    for number, (first_row, piece) in enumerate(_pieces(book, tabs[0])):
+        if number % parts == part:
+            due = due or first_row
+            for row_no, texts in _filled_rows(piece, cell_text):
+                if row_no < due:
+                    raise ValueError(f"Row {row_no} is out of order")
+                yield from zip(range(due, row_no), repeat({}))
                 yield row_no, texts
+                due = row_no + 1
+        elif number == 0:
+            yield from (row for row in islice(_filled_rows(piece, cell_text), 1) if row[0] == 1)
+        elif due:
+            yield from zip(range(due, first_row), repeat({}))
+            due = None
