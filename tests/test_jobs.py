@@ -77,6 +77,16 @@ def test_staging_takes_each_archive_once_across_runs_and_stops(spark, archives,
     assert part_files(staging / "rows" / "batch=0") == first_files
 
 
+def test_archives_in_subfolders_are_in_the_ledger(spark, tmp_path):
+    (tmp_path / "in" / "june" / "late").mkdir(parents=True)
+    (tmp_path / "in" / "june" / "b.zip").write_bytes(archive_bytes(SHEET))
+    (tmp_path / "in" / "june" / "late" / "b.zip").touch()
+    assert sorted(rows_of(stage_archives(spark, f"{tmp_path}/in", f"{tmp_path}/staging"))) == [
+        ("june/b.zip", "staged", "book.xlsx", 4),
+        ("june/late/b.zip", "bad_archive", None, 0),
+    ]
+
+
 def test_the_whole_job_gives_the_same_result_when_run_again(spark, archives, tmp_path):
     out = tmp_path / "out"
 
@@ -134,3 +144,9 @@ def test_csv_exports_become_a_sales_table_with_an_audit(spark, tmp_path):
         ]
     assert [name for name, _ in read_report(out / "unusable")[1:]] == ["empty.csv", "narrow.csv"]
     assert read_report(out / "audit")[1] == ["6", "2", "4"]
+
+
+def test_an_empty_folder_of_exports_gives_an_empty_sales_table(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    sales, *counts = csv_to_clean_sales(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sales.isEmpty() and counts == [0, 0, 0]

@@ -1,5 +1,9 @@
 """Read-only questions about any file system that Spark can reach."""
 
+import re
+from contextlib import closing
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 # Writer option that makes Spark mark a finished write even where the cluster turns that off.
@@ -31,6 +35,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in children]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a ``folder`` that holds anything but the output of a Spark write.
 
@@ -45,3 +56,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as file scans spell it: absolute, and with its scheme."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toString()
+
+
+def arrow_uri(path: str) -> str:
+    """A ``qualified`` path as Arrow spells it, for use inside tasks."""
+    return quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rollup_revenue
-from tillroll.jobs.staging import read_staged_rows, stage_archives
+from tillroll.jobs.staging import read_staged_lines, stage_archives
 from tillroll.operators import rankings, rollups
-from tillroll.operators.cleaning import clean_sales, select_lines, with_invoice_month
+from tillroll.operators.cleaning import clean_sales, with_invoice_month
 from tillroll.operators.metrics import AUDIT_COLUMNS, KPI_COLUMNS, headline_figures
 from tillroll.schema import HOME_COUNTRY, RETURN_PREFIX
 from tillroll.sinks.csv import csv_report_sink, read_written_csv
@@ -98,7 +98,6 @@ def archives_to_reports(
     """
     staging_dir = f"{out_dir}/staging"
     stage_archives(spark, archives_dir, staging_dir)
-    raw = written(select_lines(read_staged_rows(spark, staging_dir)))
-    reports, summary = build_reports(raw, home, prefix)
+    reports, summary = build_reports(read_staged_lines(spark, staging_dir), home, prefix)
     write_reports(spark, reports, f"{out_dir}/reports")
     return summary

@@ -1,16 +1,17 @@
 """Convert delivered archives of workbooks into one staged CSV data set, each archive once.
 
-A staging folder holds ``rows`` (the CSV), ``ledger`` (one row per archive seen) and ``unusable``
-(the archives that gave nothing, by name). Each run that finds new archives adds one batch to
-``rows`` and then one to ``ledger``. Rows count only once their ledger batch is finished, so the
-next run rebuilds whatever a stop left behind.
+A staging folder holds ``rows`` (the CSV), ``lines`` (the CSV read back and typed, as Parquet),
+``ledger`` (one row per archive seen) and ``unusable`` (the archives that gave nothing, by name).
+Each run that finds new archives adds one batch to each of the first three. Rows count only once
+their ledger batch is finished, so the next run rebuilds whatever a stop left behind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.schema import FILE_COLUMNS, TEXT_COLUMNS
+from tillroll.operators.cleaning import select_lines
+from tillroll.schema import FILE_COLUMNS, LINE_SCHEMA, TEXT_COLUMNS
 from tillroll.sinks.batches import BatchTable, batch_path
 from tillroll.sinks.csv import read_written_csv, report_unusable_files, write_csv
 from tillroll.sources.files import OK, data_rows, file_statuses, list_folder, read_folder
@@ -33,7 +34,7 @@ _CSV_SCHEMA = T.StructType(
 def stage_archives(spark: SparkSession, archives_dir: str, staging_dir: str) -> DataFrame:
     """Stage the archives that the ledger does not name yet, and return the whole ledger.
 
-    An archive is known by its name in ``archives_dir``; deliver a corrected one under a new name.
+    An archive is known by its path in ``archives_dir``; deliver a corrected one under a new name.
     """
     ledger = _ledger(spark, staging_dir)
     pending = _pending_archives(spark, archives_dir, ledger.read())
@@ -49,6 +50,15 @@ def read_staged_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
     return _read_rows(spark, staging_dir, _ledger(spark, staging_dir).finished())
 
 
+def read_staged_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """All staged rows as typed lines, each with the ``file_name`` of its archive."""
+    return _lines(spark, staging_dir).read_batches(_ledger(spark, staging_dir).finished())
+
+
+def _lines(spark: SparkSession, staging_dir: str) -> BatchTable:
+    return BatchTable(spark, f"{staging_dir}/lines", f"file_name string, {LINE_SCHEMA.toDDL()}")
+
+
 def _ledger(spark: SparkSession, staging_dir: str) -> BatchTable:
     return BatchTable(spark, f"{staging_dir}/ledger", _LEDGER_SCHEMA)
 
@@ -75,15 +85,13 @@ def _pending_archives(spark: SparkSession, archives_dir: str, seen: DataFrame) -
 
 
 def _stage_batch(archives: DataFrame, staging_dir: str, ledger: BatchTable) -> None:
-    batch = ledger.next_batch()
+    spark, batch = archives.sparkSession, ledger.next_batch()
     scan = zipped_workbook_scan(archives)
     rows = data_rows(scan).toDF(*_CSV_SCHEMA.fieldNames())
     write_csv(rows, _rows_path(staging_dir, batch))
     # Counting what can be read back, rather than what was sent, proves the write.
-    counts = (
-        _read_rows(archives.sparkSession, staging_dir, [batch])
-        .groupBy("file_name")
-        .agg(F.count("*").alias("staged_rows"))
-    )
+    lines = _lines(spark, staging_dir)
+    lines.write(select_lines(_read_rows(spark, staging_dir, [batch]), keep=["file_name"]), batch)
+    counts = lines.read_batches([batch]).groupBy("file_name").agg(F.count("*").alias("staged_rows"))
     entries = file_statuses(scan).replace(OK, STAGED, "status").join(counts, "file_name", "left")
     ledger.write(entries.fillna({"staged_rows": 0}), batch)

@@ -56,6 +56,11 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def checkpoint_dir(out_dir: str) -> str:
+    """Where the query that writes to ``out_dir`` keeps its progress."""
+    return f"{out_dir}/checkpoint"
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None
 ) -> StreamingQuery:
@@ -66,4 +71,4 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _STARTING, _state_defaults(spark):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoint")
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint_dir(out_dir))

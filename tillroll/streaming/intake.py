@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.money import line_revenue
 from tillroll.operators.cleaning import clean_sales, select_lines
 from tillroll.schema import LINE_SCHEMA
-from tillroll.sinks.batches import BatchTable, KeyedTable
-from tillroll.sources.csv import csv_folder_scan, fits_one_task
-from tillroll.sources.files import OK, data_rows, list_folder, watch_folder
-from tillroll.streaming.control import BYTES_PER_BATCH, start
+from tillroll.sinks.batches import BatchTable
+from tillroll.sources.csv import csv_line_scan, csv_scan, is_read_whole
+from tillroll.sources.files import OK, data_rows, file_statuses, list_batch, watch_folder
+from tillroll.streaming.control import BYTES_PER_BATCH, checkpoint_dir, start
 
 LOADED = "loaded"
 
@@ -20,10 +20,10 @@ def _sales_table(spark: SparkSession, out_dir: str) -> BatchTable:
     return BatchTable(spark, f"{out_dir}/sales", schema)
 
 
-def _audit_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+def _audit_table(spark: SparkSession, out_dir: str) -> BatchTable:
     schema = """file_id string, status string, raw_rows bigint, clean_rows bigint,
         revenue decimal(24,2)"""
-    return KeyedTable(spark, f"{out_dir}/audit", schema, ["file_id"])
+    return BatchTable(spark, f"{out_dir}/audit", schema)
 
 
 def start_csv_intake(
@@ -40,16 +40,19 @@ def start_csv_intake(
     sales, audit = _sales_table(spark, out_dir), _audit_table(spark, out_dir)
 
     def load(files: DataFrame, batch: int) -> None:
-        audited = audit.read(before=batch)
-        unaudited = list_folder(spark, exports_dir).join(audited, "file_id", "left_anti")
-        scan = csv_folder_scan(files, unaudited, exports_dir).persist()
+        whole = csv_scan(files).persist()
         try:
+            listed = list_batch(spark, exports_dir, checkpoint_dir(out_dir), batch)
+            others = listed.join(file_statuses(whole), "file_id", "left_anti")
+            scan = whole
+            if not others.isEmpty():
+                scan = scan.unionByName(csv_line_scan(others, exports_dir))
             sales.write(clean_sales(select_lines(data_rows(scan), keep=["file_id"])), batch)
-            audit.upsert(_audit_rows(scan, sales.read_batches([batch])), batch)
+            audit.write(_audit_rows(scan, sales.read_batches([batch])), batch)
         finally:
-            scan.unpersist()
+            whole.unpersist()
 
-    arriving = watch_folder(spark, exports_dir, bytes_per_batch).where(fits_one_task())
+    arriving = watch_folder(spark, exports_dir, bytes_per_batch).where(is_read_whole())
     return start(spark, arriving.writeStream.foreachBatch(load), out_dir, every)
 
 
