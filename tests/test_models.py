@@ -111,17 +111,29 @@ def test_demand_forecast_beats_repeating_the_last_week(sales, facts):
     assert 0.5 < predicted.sum() / weekly.loc[:, origin - 4 * WEEK : origin - WEEK].values.sum() < 2
 
 
+def all_pairs_links(in_basket: np.ndarray) -> np.ndarray:
+    votes = in_basket.T @ (in_basket / np.maximum(in_basket.sum(axis=1, keepdims=True) - 1, 1))
+    np.fill_diagonal(votes, 0)
+    evidence = votes / (in_basket.sum(axis=0)[:, None] + recommendations.DOUBT_BASKETS)
+    return evidence * (evidence.round(12) > recommendations.LINK_EVIDENCE)
+
+
+def test_wholesale_orders_count_but_do_not_link_the_catalogue(spark):
+    in_basket = np.zeros((5, 2000))
+    in_basket[:3], in_basket[3, :2], in_basket[4, 1:6] = 1, 1, 1
+    members = spark.createDataFrame(np.argwhere(in_basket).tolist(), "group int, item int")
+    links = {(a, b): float(value) for a, b, value in recommendations.code_links(members).collect()}
+    expected = all_pairs_links(in_basket)
+    assert links == pytest.approx({(a, b): expected[a, b] for a, b in np.argwhere(expected)})
+    assert len(links) == 22 and links[0, 1] == pytest.approx((1 + 3 / 1999) / 9)
+
+
 def test_recommendations_are_the_best_unbought_codes_and_beat_popularity(sales, facts):
     earlier, held_out = (part.dropna(subset="stock_code") for part in split(facts))
     owned = pd.crosstab(earlier.customer_id, earlier.stock_code) > 0
     in_basket = pd.crosstab(earlier.invoice_no, earlier.stock_code) > 0
     in_basket = in_basket.reindex(columns=owned.columns, fill_value=False).values.astype(float)
-    shared = in_basket.T @ in_basket
-    sizes = shared.diagonal()
-    either = sizes[:, None] + sizes - shared
-    linked = shared >= recommendations.LINK_BASKETS
-    linked &= shared * round(1 / recommendations.LINK_JACCARD) >= either
-    evidence = owned.values @ (linked * shared / (sizes[:, None] + recommendations.DOUBT_BASKETS))
+    evidence = owned.values @ all_pairs_links(in_basket)
     buyers = owned.values.sum(axis=0)
     scores = np.where(owned, -1, (evidence + recommendations.BASE_EVIDENCE) * np.sqrt(buyers))
 
@@ -181,6 +193,34 @@ def test_without_a_hold_out_everything_known_is_forecast(sales, model, outcome):
     assert outcome not in forecast.columns and forecast.count() > model(sales).count()
 
 
+@pytest.mark.parametrize(
+    "model", [repeat_purchase_scores, customer_spend_forecast, product_demand_forecast]
+)
+def test_the_earliest_history_shapes_the_fit(spark, model):
+    def purchases(name, days):
+        times = (datetime(2019, 1, 1) + timedelta(days=day) for day in days)
+        return [line(customer_id=name, stock_code=name, invoice_ts=time) for time in times]
+
+    chance = random.Random(3)
+    steady = [row for n in range(6) for row in purchases(str(n), chance.sample(range(1800), 25))]
+
+    def predictions(early_days):
+        rows = model(sales_frame(spark, steady + purchases("long gone", early_days))).collect()
+        return in_any_order(row for row in rows if row[0] != "long gone")
+
+    # The same first day, last day and count, so that only training on that first year can tell.
+    assert predictions([0, 7, 14, 21, 300]) != predictions([0, 90, 180, 270, 300])
+
+
+def test_a_rule_of_thumb_is_used_and_logged_only_where_no_fit_exists(spark, caplog):
+    days = {"a": [1, 15, 25], "b": [2]}
+    rows = [line(customer_id=c, invoice_ts=datetime(2023, 1, d)) for c in days for d in days[c]]
+    repeat_purchase_scores(sales_frame(spark, rows), horizon=10, hold_out=False)
+    assert "model fits" not in caplog.text
+    repeat_purchase_scores(sales_frame(spark, rows), horizon=90, hold_out=False)
+    assert "No binomial model fits 0 examples" in caplog.text
+
+
 SPARSE_INPUTS = {
     "empty": [],
     "two sales": [line(), line(invoice_ts=datetime(2024, 1, 1)), line(invoice_ts=None)],

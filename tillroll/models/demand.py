@@ -13,7 +13,6 @@ from tillroll.workspace import written
 
 # The trailing periods, in weeks, whose levels of demand a forecast blends.
 _LEVELS = {"last_month": 4, "last_quarter": 13, "last_year": 52}
-_TRAINING_PERIODS = 3
 
 
 def weekly_sales(sales: DataFrame) -> DataFrame:
@@ -28,46 +27,54 @@ def product_demand_forecast(sales: DataFrame, weeks: int = 4, hold_out: bool = T
     The latest sale's week is incomplete and never used. With ``hold_out``, the ``weeks`` before it
     are hidden from the model too, forecast, and reported as ``actual_units``.
 
-    One regression over all codes learns how to blend each code's trailing levels. It works on the
-    square roots of units, so that one bulk order does not set the forecast for weeks to come. The
-    forecast is thus that of a typical week, and its total runs somewhat below the true one.
+    One regression, over all codes and every earlier period of ``weeks``, learns how to blend each
+    code's trailing levels. It works on the square roots of units, so that one bulk order does not
+    set the forecast for weeks to come. The forecast is thus that of a typical week, and its total
+    runs somewhat below the true one. Where no fit exists, the last month's level is carried on.
     """
     weekly = written(weekly_sales(sales).drop("revenue"))
-    (latest,) = weekly.agg(F.zeroifnull(F.unix_date(F.max("week_start")))).first()
+    monday = F.unix_date("week_start")
+    earliest, latest = weekly.agg(F.zeroifnull(F.min(monday)), F.zeroifnull(F.max(monday))).first()
     origin = latest - 7 * weeks if hold_out else latest
-    history = weekly.where(F.unix_date("week_start") < origin)
+    history = weekly.where(monday < origin)
 
-    earlier_origins = [origin - 7 * weeks * back for back in range(1, _TRAINING_PERIODS + 1)]
-    training = _levels_at(history, earlier_origins, weeks)
+    # A week only bears on the origins that have it among their levels or ahead of them.
+    seen = _seen_from(history, range(origin - 7 * weeks, earliest, -7 * weeks))
+    in_view = F.col("weeks_ago").between(1 - weeks, max(_LEVELS.values()))
+    training = _levels(seen.where(in_view), weeks)
     level = fit_linear_predictor(training, [*_LEVELS], F.col("ahead"), "gaussian", intercept=False)
     if level is None:
         level = F.col("last_month")
 
     mondays = F.sequence(F.lit(origin), F.lit(origin + 7 * (weeks - 1)), F.lit(7))
-    forecasts = _levels_at(history, [origin], weeks).select(
+    forecasts = _levels(_seen_from(history, [origin]), weeks).select(
         "stock_code",
         F.explode(F.transform(mondays, F.date_from_unix_date)).alias("week_start"),
         F.round(F.greatest(level, F.lit(0.0)) ** 2, 4).alias("predicted_units"),
     )
     if not hold_out:
         return forecasts
-    held_out = weekly.where(F.unix_date("week_start") >= origin)
+    held_out = weekly.where(monday >= origin)
     return forecasts.join(held_out, ["stock_code", "week_start"], "left").select(
         "stock_code", "week_start", F.zeroifnull("units").alias("actual_units"), "predicted_units"
     )
 
 
-def _levels_at(history: DataFrame, origins: Sequence[int], weeks: int) -> DataFrame:
+def _seen_from(history: DataFrame, origins: Sequence[int]) -> DataFrame:
+    seen = history.withColumn("origin", F.explode(F.lit(list(origins)).cast("array<int>")))
+    return seen.withColumn("weeks_ago", (F.col("origin") - F.unix_date("week_start")) / 7)
+
+
+def _levels(seen: DataFrame, weeks: int) -> DataFrame:
     """Per origin and code sold before it: the trailing levels, and the level ``ahead``."""
-    seen_from = history.withColumn("origin", F.explode(F.lit(list(origins))))
-    weeks_ago = (F.col("origin") - F.unix_date("week_start")) / 7
+    weeks_ago = F.col("weeks_ago")
     levels = [
         (F.sum(F.when(weeks_ago.between(1, span), F.sqrt("units")).otherwise(0)) / span).alias(name)
         for name, span in _LEVELS.items()
     ]
     units_ahead = F.sum(F.when(weeks_ago.between(1 - weeks, 0), F.col("units")).otherwise(0))
     return (
-        seen_from.groupBy("stock_code", "origin")
+        seen.groupBy("stock_code", "origin")
         .agg(*levels, F.sqrt(units_ahead / weeks).alias("ahead"), F.max(weeks_ago).alias("age"))
         .where(F.col("age") >= 1)
     )

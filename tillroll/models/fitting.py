@@ -1,5 +1,6 @@
 """Fit a generalised linear model on Spark, and apply it as a plain column expression."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -7,9 +8,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # A light ridge penalty keeps the fit stable when features move together.
 RIDGE = 1e-3
-EXAMPLES_PER_FEATURE = 5
 
 
 def fit_linear_predictor(
@@ -17,14 +19,15 @@ def fit_linear_predictor(
 ) -> Column | None:
     """The fitted linear predictor over ``features``, before the family's inverse link.
 
-    None if there is too little to learn from: hardly any examples, or a label that never varies.
+    None, with a warning, only if no fit exists: without examples, or if the label never varies.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     training = assembler.transform(examples).select("features", label.cast("double").alias("label"))
     training.persist()
     try:
         count, least, most = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if count < EXAMPLES_PER_FEATURE * len(features) or least == most:
+        if least == most:
+            logger.warning("No %s model fits %d examples whose labels never vary", family, count)
             return None
         model = GeneralizedLinearRegression(
             family=family, regParam=RIDGE, fitIntercept=intercept

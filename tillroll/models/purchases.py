@@ -1,7 +1,8 @@
 """Whether each customer will buy in the coming days, and for how much.
 
-Both models learn from the past the same way. They stand at several earlier days, describe each
-customer as they looked on that day, and see what the customer did in the ``horizon`` days after.
+Both models learn from the past the same way. They step back through the whole history,
+``horizon`` days at a time, describe each customer as they looked on that day, and see what the
+customer did in the ``horizon`` days after.
 
 With ``hold_out``, the last ``horizon`` days are hidden from the model and reported beside its
 predictions, as a back-test. Without it, the predictions are for the days after the latest sale.
@@ -34,7 +35,7 @@ class _Snapshots(NamedTuple):
 def repeat_purchase_scores(sales: DataFrame, horizon: int = 90, hold_out: bool = True) -> DataFrame:
     """Each customer's ``probability`` of buying within ``horizon`` days, by logistic regression.
 
-    With too little history to learn from, it is their smoothed rate of purchase days so far.
+    Where the history allows no fit, it is their smoothed rate of purchase days so far.
     """
     orders, training, current = _snapshots(sales, horizon, hold_out)
     bought = F.col("days_ahead") > 0
@@ -60,7 +61,7 @@ def customer_spend_forecast(
     """Each customer's ``predicted_revenue`` for ``horizon`` days, beside that of the days before.
 
     It is their expected number of purchase days, by Poisson regression, times what they typically
-    spend on one. With too little history to learn from, their rate so far is carried forward.
+    spend on one. Where the history allows no fit, their rate so far is carried forward.
     """
     _, training, current = _snapshots(sales, horizon, hold_out)
     log_days = fit_linear_predictor(training, _FEATURES, F.col("days_ahead"), "poisson")
@@ -79,12 +80,10 @@ def _snapshots(sales: DataFrame, horizon: int, hold_out: bool) -> _Snapshots:
         .groupBy("customer_id", "invoice_no", invoice_day().alias("day"))
         .agg(line_revenue())
     )
-    (latest,) = orders.agg(F.zeroifnull(F.max("day"))).first()
+    earliest, latest = orders.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
     today = latest - horizon if hold_out else latest
     so_far = orders.where(F.col("day") <= today)
-    # Three recent periods, and the same season a year ago; all have ended by today.
-    look_back = {horizon, 2 * horizon, 3 * horizon, max(horizon, 365)}
-    training = _customers_as_of(so_far, sorted(today - days for days in look_back), horizon)
+    training = _customers_as_of(so_far, range(today - horizon, earliest - 1, -horizon), horizon)
     return _Snapshots(so_far, training, _customers_as_of(orders, [today], horizon))
 
 
@@ -94,7 +93,7 @@ def _customers_as_of(orders: DataFrame, days: Sequence[int], horizon: int) -> Da
     purchase_days = (
         orders.groupBy("customer_id", "day")
         .agg(rollup_revenue())
-        .withColumn("as_of", F.explode(F.lit(list(days))))
+        .withColumn("as_of", F.explode(F.lit(list(days)).cast("array<int>")))
     )
     age = F.col("as_of") - F.col("day")
     past, lately, ahead = age >= 0, age.between(0, horizon - 1), age.between(-horizon, -1)

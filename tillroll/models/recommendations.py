@@ -1,25 +1,26 @@
 """New products to offer each customer, from what goes with the things they have bought."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_day
-from tillroll.operators.baskets import basket_members
 from tillroll.operators.joins import attach, spread
 from tillroll.operators.ordering import top_ranked, with_position
-from tillroll.operators.overlap import item_sizes, memberships, overlapping_pairs
+from tillroll.operators.overlap import item_sizes, memberships
 from tillroll.session import fixed_partitions
 from tillroll.workspace import written
 
-# Two codes go together if they share this many baskets, and this share of those holding either.
-LINK_BASKETS = 3
-LINK_JACCARD = 0.05
+# One code is linked to another if it gives more evidence for it than this. All that a code
+# gives adds up to less than one, so it has fewer links than the inverse of this.
+LINK_EVIDENCE = 0.01
 # Added to a code's basket count, so that a rarely sold code is not trusted too much.
 DOUBT_BASKETS = 5
 # The evidence that every code starts with, which lets popularity decide where links do not.
-BASE_EVIDENCE = 0.1
+BASE_EVIDENCE = 0.02
 
 _POSITIONS_PER_ROW = 1024
+# Votes are counted in whole billionths.
+_WHOLE_VOTE = 10**9
 
 
 def product_recommendations(sales: DataFrame, n: int = 10, held_out_days: int = 90) -> DataFrame:
@@ -40,9 +41,10 @@ def product_recommendations(sales: DataFrame, n: int = 10, held_out_days: int =
     # Ranges keep a customer's codes together, so that their evidence is summed before the shuffle,
     # and still split a customer who owns very many.
     ranged = bought.repartitionByRange(fixed_partitions(sales.sparkSession), *bought.columns)
-    owned = written(_by_position(ranged, catalogue, "item", "position"))
-    links = _by_position(_links(history), catalogue, "item", "position")
-    links = written(_by_position(links, catalogue, "other", "other_position"))
+    owned = written(_by_position(ranged, catalogue, "item"))
+    placed = _by_position(history.select("invoice_no", "stock_code"), catalogue, "stock_code")
+    links = code_links(memberships(placed, "invoice_no", "position"))
+    links = written(links.toDF("position", "other_position", "evidence"))
 
     linked = attach(owned, links, ["position"]).select(
         "customer_id", F.col("other_position").alias("position"), "evidence"
@@ -60,26 +62,56 @@ def product_recommendations(sales: DataFrame, n: int = 10, held_out_days: int =
     return lists.select("customer_id", "list_position", F.col("item").alias("stock_code"), "score")
 
 
-def _by_position(rows: DataFrame, catalogue: DataFrame, code: str, position: str) -> DataFrame:
-    """Replace a column of codes by their places in the order of popularity."""
-    places = catalogue.select("item", "position").toDF(code, position)
+def _by_position(rows: DataFrame, catalogue: DataFrame, code: str) -> DataFrame:
+    """Replace a column of codes by their ``position`` in the order of popularity."""
+    places = catalogue.select("item", "position").toDF(code, "position")
     return attach(rows, places, [code]).drop(code)
 
 
-def _links(history: DataFrame) -> DataFrame:
-    """The ``evidence`` that buying ``item`` gives for ``other``; decimal, so that sums repeat."""
-    pairs = overlapping_pairs(basket_members(history), LINK_BASKETS, LINK_JACCARD)
-    directions = [
-        F.struct(
-            F.col(f"item_{own}").alias("item"),
-            F.col(f"item_{other}").alias("other"),
-            (F.col("shared") / (F.col(f"size_{own}") + DOUBT_BASKETS))
-            .cast("decimal(7,6)")
-            .alias("evidence"),
-        )
-        for own, other in ("ab", "ba")
-    ]
-    return pairs.select(F.inline(F.array(*directions)))
+def code_links(members: DataFrame) -> DataFrame:
+    """The ``evidence`` that buying ``item`` gives for ``other``, from baskets as ``memberships``.
+
+    A basket divides one vote among the item's companions in it, so every basket counts, yet a
+    wholesale order cannot link the whole catalogue. The wide baskets together give less than half
+    of what a link needs. They are therefore never paired with themselves, only looked up for the
+    few pairs that the narrow ones have brought within reach, and the sums stay exact.
+    """
+    widths = members.groupBy("group").agg(F.count("*").alias("width"))
+    vote = F.expr(f"{_WHOLE_VOTE} div nullif(width - 1, 0)")
+    entries = written(attach(members, widths, ["group"]).withColumn("vote", vote))
+    is_wide = F.col("width") - 1 > 2 / LINK_EVIDENCE
+    items = entries.groupBy("item").agg(
+        ((F.count("*") + DOUBT_BASKETS) * _WHOLE_VOTE).alias("all_votes"),
+        F.sum(F.when(is_wide, F.col("vote")).otherwise(0)).alias("wide_votes"),
+    )
+
+    def suffice(votes: Column) -> Column:
+        return votes > LINK_EVIDENCE * F.col("all_votes")
+
+    narrow = spread(entries.where(~is_wide), "group").groupBy("group", "vote")
+    tallies = (
+        narrow.agg(F.collect_list("item").alias("items"))
+        .select(F.explode("items").alias("item"), "items", "vote")
+        .select("item", F.explode("items").alias("other"), "vote")
+        .where(F.col("item") != F.col("other"))
+        .groupBy("item", "other")
+        .agg(F.sum("vote").alias("vote"))
+    )
+    in_reach = suffice(F.col("vote") + F.col("wide_votes"))
+    pairs = written(attach(tallies, items, ["item"]).where(in_reach))
+
+    wide = entries.where(is_wide).select("group", "item", "vote")
+    companions = wide.select("group", F.col("item").alias("other"))
+    in_wide = attach(wide, pairs.drop("vote"), ["item"]).join(companions, ["group", "other"])
+    # Decimal, so that sums of evidence are the same on every run.
+    evidence = (F.col("votes") / F.col("all_votes")).cast("decimal(9,8)").alias("evidence")
+    return (
+        pairs.unionByName(in_wide.drop("group"))
+        .groupBy("item", "other", "all_votes")
+        .agg(F.sum("vote").alias("votes"))
+        .where(suffice(F.col("votes")))
+        .select("item", "other", evidence)
+    )
 
 
 def _leading_positions(owned: DataFrame, n: int) -> DataFrame:
