@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.dates import invoice_date, month_start
 from tillroll.functions.money import MONEY, line_pence, pounds, sum_in_pounds
 from tillroll.functions.rules import has_customer, has_price, is_finite, is_return_invoice
-from tillroll.operators.joins import attach
 from tillroll.schema import LINE_COLUMNS, RETURN_PREFIX
-from tillroll.workspace import written
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -122,16 +120,13 @@ def spelling_variants(
     """
     spaced = F.trim(F.regexp_replace("value", r"\s+", " "))
     likeness = F.collate(F.regexp_replace(spaced, r"\A(\d+)\.0\z", "$1"), "UNICODE_CI")
-    spellings = written(
+    alike = Window.partitionBy("column_name", likeness).orderBy(F.desc("line_count"), "value")
+    return (
         raw.unpivot([], list(columns), "column_name", "value")
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("line_count"))
-    ).withColumn("likeness", likeness)
-    commonest = F.min(F.struct(-F.col("line_count"), "value"))["value"]
-    usual = spellings.groupBy("column_name", "likeness").agg(commonest.alias("usual_value"))
-    return (
-        attach(spellings, usual, ["column_name", "likeness"])
+        .withColumn("usual_value", F.first("value").over(alike))
         .where(F.col("value") != F.col("usual_value"))
         .select("column_name", "value", "usual_value", "line_count")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import invoice_date
 from tillroll.functions.money import line_revenue
 from tillroll.operators.cleaning import coded, dated
-from tillroll.workspace import written
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -101,11 +100,14 @@ def approx_best_sellers(sales: DataFrame, share: float = 0.002, error: float = 0
         yield pa.record_batch({"stock_code": pa.nulls(1, pa.string()), "units": [seen]})
 
     lines = coded(sales).select("stock_code", F.col("quantity").cast("long").alias("units"))
-    merged = written(
+    # No more codes than this can have the share, and the total is above them all.
+    leaders = (
         lines.mapInArrow(summarise, "stock_code string, units bigint")
         .groupBy("stock_code")
         .agg(F.sum("units").alias("units"))
+        .orderBy(F.desc("units"), "stock_code")
+        .limit(int(1 / (share - error)) + 2)
+        .agg(F.collect_list(F.struct("*")).alias("codes"), F.max("units").alias("total_units"))
     )
-    total = merged.where(F.col("stock_code").isNull()).agg(F.sum("units")).scalar()
-    estimates = coded(merged).withColumn("total_units", total)
+    estimates = coded(leaders.select(F.inline("codes"), "total_units"))
     return estimates.where(F.col("units") >= F.col("total_units") * (share - error))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import invoice_date, month_start
 from tillroll.functions.money import MONEY, line_revenue, rollup_revenue
 from tillroll.operators.cleaning import dated
-from tillroll.workspace import written
 
 
 def monthly_growth(sales: DataFrame) -> DataFrame:
@@ -19,12 +18,13 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
 
     Months without sales are listed too. A ratio is null if the earlier month had no revenue.
     """
-    totals = written(dated(sales).groupBy(month_start()).agg(line_revenue()))
+    totals = dated(sales).groupBy(month_start()).agg(line_revenue())
     span = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))
-    months = totals.select(F.explode(span).alias("month_start"))
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_start", "revenue")))
+    months = totals.select(F.explode(span).alias("month_start"), by_month.alias("by_month"))
     for name, months_back in [("revenue", 0), ("month_before", 1), ("year_before", 12)]:
-        shifted = totals.select(F.add_months("month_start", months_back), "revenue")
-        months = months.join(shifted.toDF("month_start", name), "month_start", "left")
+        earlier = F.add_months("month_start", -months_back)
+        months = months.withColumn(name, F.try_element_at("by_month", earlier))
     own = F.zeroifnull("revenue")
     return months.select(
         "month_start",
