@@ -56,6 +56,22 @@ def as_feed(lines: list[dict], seed: int = 2) -> list[dict]:
     return feed
 
 
+def as_corrections(lines: list[dict], seed: int = 4) -> list[dict]:
+    """Corrections in no order of time: many for one line, some for none, some to be ignored."""
+    chance = random.Random(seed)
+    corrections = [
+        {
+            "correction_id": number - 5,
+            "line_id": chance.choice([7, *chance.sample(range(-50, len(lines) // 4), 4)]),
+            "posted_at": datetime(2023, 2, 20) + timedelta(hours=chance.randrange(1500)),
+            "action": chance.choice(["replace"] * 6 + ["void"] * 3 + ["VOID", "", None]),
+            **row,
+        }
+        for number, row in enumerate(lines[::4])
+    ]
+    return corrections + corrections[::7]
+
+
 def awkward_sheet_rows(count: int = 400, seed: int = 3) -> list[dict]:
     pick = random.Random(seed).choice
     numbers = [None, "", "6", " 12 ", "+3", "007", "-0", "2.5", "5.", ".85", "1e-3", "1e999", "1d"]

@@ -9,7 +9,7 @@ from tests.awkward import awkward_lines
 from tests.files import HEADER, archive_bytes, csv_text, part_files, read_report, record, zip_bytes
 from tests.support import lines_frame, rows_of, run_sql, write_table
 from tillroll.jobs.loading import csv_to_clean_sales
-from tillroll.jobs.reports import archives_to_reports, publish_reports
+from tillroll.jobs.reports import REPORT_COLUMNS, archives_to_reports, publish_reports
 from tillroll.jobs.staging import read_staged_rows, stage_archives
 from tillroll.plans.files import REPORTS_SQL
 
@@ -114,7 +114,7 @@ def test_published_files_hold_each_report_and_nothing_of_the_last(spark, tmp_pat
     for name, sql in REPORTS_SQL.items():
         expected = run_sql(sql, folder)
         header, *records = read_report(out / name)
-        assert header == expected.column_names
+        assert header == expected.column_names == REPORT_COLUMNS[name]
         for fields, row in zip(records, expected.to_pylist(), strict=True):
             for text, value in zip(fields, row.values(), strict=True):
                 if isinstance(value, float):

@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tillroll.jobs import incremental, loading, reports, staging
+from tillroll.jobs import changes, corrections, incremental, loading, reports, staging
 from tillroll.operators.cleaning import select_lines
 from tillroll.plans.catalogue import all_queries
-from tillroll.schema import FEED_SCHEMA, HOME_COUNTRY, LINE_SCHEMA, RETURN_PREFIX
+from tillroll.schema import CORRECTION_SCHEMA, FEED_SCHEMA, HOME_COUNTRY, LINE_SCHEMA, RETURN_PREFIX
 from tillroll.session import build_session
+from tillroll.sinks.csv import write_csv
 from tillroll.streaming import feed, intake
 from tillroll.workspace import written
 
@@ -24,6 +25,7 @@ STREAMS = {
     "top_customers_by_country": feed.start_top_customers_by_country,
 }
 STORES = {
+    "corrected_sales": corrections.apply_line_corrections,
     "customer_profiles": incremental.upsert_customer_profiles,
     "monthly_sales": incremental.refresh_monthly_sales,
 }
@@ -51,6 +53,16 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     reports.publish_reports(raw, args.out, args.home, args.prefix).show(truncate=False)
 
 
+def publish_net(spark: SparkSession, args: Namespace) -> None:
+    """Write the top products, customers and lines net of returns, from typed Parquet lines."""
+    reports.publish_net_top_lists(spark.read.parquet(args.lines), args.out)
+
+
+def compare(spark: SparkSession, args: Namespace) -> None:
+    """Write the figures that differ between two publications of the reports, as CSV."""
+    write_csv(changes.report_changes(spark, args.old, args.new), args.out)
+
+
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Clean a folder of CSV exports into a Parquet sales table."""
     loading.csv_to_clean_sales(spark, args.exports, args.out)
@@ -67,8 +79,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def apply_load(spark: SparkSession, args: Namespace) -> None:
-    """Merge one Parquet load of the line feed into a stored table."""
-    STORES[args.name](spark.read.parquet(args.load).select(*FEED_SCHEMA.fieldNames()), args.store)
+    """Merge one Parquet load of the line feed, or of corrections to it, into a stored table."""
+    load = spark.read.parquet(args.load)
+    corrects = "correction_id" in load.columns
+    if corrects and args.name != "corrected_sales":
+        raise SystemExit(f"tillroll: {args.name} cannot take corrections")
+    schema = CORRECTION_SCHEMA if corrects else FEED_SCHEMA
+    STORES[args.name](load.select(*schema.fieldNames()), args.store)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +120,8 @@ def build_parser() -> ArgumentParser:
         reporting.add_argument("--home", default=HOME_COUNTRY, help="the home market")
         reporting.add_argument("--prefix", default=RETURN_PREFIX, help="what marks a return")
 
+    command(publish_net, "lines", "out")
+    command(compare, "old", "new", "out")
     command(stage, "archives", "out")
     command(load_csv, "exports", "out")
     command(apply_load, "load", "store", names=STORES)

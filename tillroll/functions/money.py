@@ -21,14 +21,14 @@ _PENNY = Decimal("0.01")
 _LOW_BITS = 20
 
 
-def line_pence() -> Column:
+def line_pence(quantity: str = "quantity") -> Column:
     """``quantity * unit_price`` in whole pence; null if not finite or 10^16 pounds or more.
 
     The product is a double whose shortest decimal form is rounded half away from zero, so
     1 x 1.005 is 101 pence and 3 x 0.415 is 124. Printing a double is slow, so only amounts close
     to half a penny, or too large to tell, take that route.
     """
-    amount = F.col("quantity") * F.col("unit_price")
+    amount = F.col(quantity) * F.col("unit_price")
     scaled = amount * 100
     nearest = F.rint(scaled)
     is_clear = (F.abs(scaled - nearest) < 0.49) & (F.abs(amount) < 1e11)

@@ -13,10 +13,40 @@ from tillroll.jobs.staging import read_staged_lines, stage_archives
 from tillroll.operators import rankings, rollups
 from tillroll.operators.cleaning import clean_sales, with_invoice_month
 from tillroll.operators.metrics import AUDIT_COLUMNS, KPI_COLUMNS, headline_figures
+from tillroll.operators.returns import kept_sales, sales_net_of_returns
 from tillroll.schema import HOME_COUNTRY, RETURN_PREFIX
 from tillroll.sinks.csv import csv_report_sink, read_written_csv
 from tillroll.workspace import written
 
+# The published layout: each report's folder and header.
+REPORT_COLUMNS = {
+    "invoice_count": ["invoices"],
+    "customer_count": ["customers"],
+    "total_revenue": ["revenue"],
+    "top_products": ["stock_code", "description", "units"],
+    "top_customers": ["customer_id", "revenue", "invoices"],
+    "top_export_countries": ["country", "revenue", "customers", "invoices"],
+    "average_ticket": ["average_ticket"],
+    "basket_stats": ["min_lines", "max_lines", "avg_lines"],
+    "best_months": ["invoice_month", "revenue", "invoices"],
+    "return_rate": ["raw_invoices", "returned_invoices", "return_pct"],
+    "top_lines": ["invoice_no", "description", "quantity", "unit_price", "line_total"],
+    "invoices_with_profile": [
+        "customer_id",
+        "invoice_no",
+        "country",
+        "invoice_total",
+        "customer_revenue",
+        "customer_invoices",
+    ],
+    "top_customers_by_country": [
+        "customer_id",
+        "country",
+        "revenue",
+        "country_rank",
+        "country_position",
+    ],
+}
 # Reports that grow with the number of invoices, and so are written as many parts.
 MULTI_PART_REPORTS = {"invoices_with_profile"}
 
@@ -84,6 +114,19 @@ def publish_reports(
     return reduce(DataFrame.unionByName, entries)
 
 
+def publish_net_top_lists(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write the top products, customers and lines net of returns, and return the netted sales."""
+    net_sales = written(sales_net_of_returns(raw))
+    kept = kept_sales(net_sales)
+    top_lists = {
+        "top_products": rankings.top_products(kept),
+        "top_customers": rankings.top_customers(kept),
+        "top_lines": rankings.top_lines(kept),
+    }
+    write_reports(raw.sparkSession, top_lists, out_dir)
+    return net_sales
+
+
 def archives_to_reports(
     spark: SparkSession,
     archives_dir: str,

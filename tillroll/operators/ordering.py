@@ -17,19 +17,34 @@ def with_running_total(
     size, each slice is summed on its own, and the sums of the group's earlier slices are added.
     ``order`` must tell all rows of a group apart.
     """
-    # Slice bounds come from a sample; storing the slices makes every reader see the same ones.
-    ranged = rows.repartitionByRange(*keys, *order)
-    group = F.struct(*keys) if keys else F.lit(0)
-    sliced = written(ranged.withColumns({"group": group, "slice": F.spark_partition_id()}))
-    return running_total_over_slices(sliced, "group", order, value).drop("group", "slice")
+    return _sliced_totals(rows, keys, order, value).drop("group", "slice")
 
 
-def running_total_over_slices(
-    sliced: DataFrame, key: str, order: Sequence[Column | str], value: Column
+def with_running_peak(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
 ) -> DataFrame:
-    """``with_running_total`` per non-null ``key``, for rows that already have their ``slice``."""
+    """``with_running_total``, and the ``peak`` that it had reached before each row, from zero."""
+    totals = written(_sliced_totals(rows, keys, order, value))
+
+    def highest_before(place: str, *within: str) -> Column:
+        in_order = Window.partitionBy(*within).orderBy(place)
+        return F.max("running").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    slices = totals.groupBy("group", "slice").agg(F.max("running").alias("running"))
+    earlier = slices.select("group", "slice", highest_before("slice", "group").alias("peak"))
+    peak = F.greatest("peak", highest_before("position", "group", "slice"), F.lit(0))
+    return totals.join(earlier, ["group", "slice"]).withColumn("peak", peak).drop("group", "slice")
+
+
+def _sliced_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
+) -> DataFrame:
+    # Slice bounds come from a sample; storing the slices makes every reader see the same ones.
+    ranged = rows.repartitionByRange(*keys, *order)
+    label = F.struct(*keys) if keys else F.lit(0)
+    sliced = written(ranged.withColumns({"group": label, "slice": F.spark_partition_id()}))
     within_slice = (
-        Window.partitionBy(key, "slice")
+        Window.partitionBy("group", "slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -37,17 +52,17 @@ def running_total_over_slices(
         {"position": F.count("*").over(within_slice), "running": F.sum(value).over(within_slice)}
     )
 
-    slices = sliced.groupBy(key, "slice").agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
-    group = Window.partitionBy(key)
+    slices = sliced.groupBy("group", "slice").agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
+    group = Window.partitionBy("group")
     earlier = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
-        key,
+        "group",
         "slice",
         F.sum("n").over(earlier).alias("rows_before"),
         F.sum("sum").over(earlier).alias("sum_before"),
         F.sum("sum").over(group).alias("total"),
     )
-    return partial.join(offsets, [key, "slice"]).select(
+    return partial.join(offsets, ["group", "slice"]).select(
         *sliced.columns,
         (F.col("position") + F.zeroifnull("rows_before")).alias("position"),
         (F.col("running") + F.zeroifnull("sum_before")).alias("running"),

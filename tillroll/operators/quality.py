@@ -9,8 +9,12 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import invoice_date, month_start
 from tillroll.functions.money import MONEY, line_pence, pounds, sum_in_pounds
 from tillroll.functions.rules import has_customer, has_price, is_finite, is_return_invoice
+from tillroll.operators.ordering import with_position
 from tillroll.schema import LINE_COLUMNS, RETURN_PREFIX
 
+_SERIAL = r"\A *[A-Za-z]?([0-9]{1,18}) *\z"
+_SERIALS_PER_BLOCK = 4096
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Missing values, exact distinct values and the size of the hottest value, per column.
@@ -109,6 +113,45 @@ def revenue_bridge(raw: DataFrame) -> DataFrame:
     )
 
 
+def invoice_number_gaps(raw: DataFrame) -> DataFrame:
+    """The runs of numbers that are missing from the invoice sequence, as lost deliveries leave.
+
+    Sales and returns share one sequence: the digits of numbers that have at most one letter before
+    them. ``previous_ts`` and ``next_ts`` are the nearest times on either side of a run. Unbroken
+    stretches are discarded block by block, so only the serials beside a gap are put in order.
+    """
+    serial = F.col("serial")
+    digits = F.regexp_extract("invoice_no", _SERIAL, 1).try_cast("bigint")
+    serials = (
+        raw.groupBy(digits.alias("serial"))
+        .agg(F.max("invoice_ts").alias("previous_ts"), F.min("invoice_ts").alias("next_ts"))
+        .where(serial.isNotNull())
+    )
+    block = Window.partitionBy(F.expr(f"serial div {_SERIALS_PER_BLOCK}")).orderBy("serial")
+    neighbours = {
+        "follows_on": F.lag("serial").over(block).eqNullSafe(serial - 1),
+        "goes_on": F.lead("serial").over(block).eqNullSafe(serial + 1),
+    }
+    edges = serials.withColumns(neighbours).where(~(F.col("follows_on") & F.col("goes_on")))
+
+    # An edge is the upper side of the stretch before it and the lower side of the next.
+    stretches = (
+        with_position(edges, [], [serial])
+        .withColumn("is_lower", F.explode(F.lit([False, True])))
+        .groupBy((F.col("position") + F.col("is_lower").cast("int")).alias("stretch"))
+        .agg(
+            (F.min("serial") + 1).alias("first_missing"),
+            (F.max("serial") - 1).alias("last_missing"),
+            (F.max("serial") - F.min("serial") - 1).alias("missing_numbers"),
+            F.min_by("previous_ts", "serial").alias("previous_ts"),
+            F.max_by("next_ts", "serial").alias("next_ts"),
+            F.min_by("goes_on", "serial").alias("is_filled"),
+        )
+    )
+    gaps = stretches.where((F.col("missing_numbers") > 0) & ~F.col("is_filled"))
+    return gaps.drop("stretch", "is_filled")
+
+
 def spelling_variants(
     raw: DataFrame, columns: Sequence[str] = ("stock_code", "customer_id", "country")
 ) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_date, invoice_day, month_start
-from tillroll.functions.money import rounded_ratio
+from tillroll.functions.money import line_pence, pounds, rounded_ratio
 from tillroll.functions.rules import is_return_invoice, is_returned_line, is_sale
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.joins import attach
-from tillroll.operators.ordering import with_running_total
-from tillroll.schema import RETURN_PREFIX
+from tillroll.operators.ordering import with_running_peak, with_running_total
+from tillroll.schema import LINE_COLUMNS, RETURN_PREFIX
 from tillroll.workspace import written
 
 # A holding is one customer's stock of one product.
@@ -81,11 +81,14 @@ def product_return_rates(raw: DataFrame) -> DataFrame:
     )
 
 
+def _returned_holdings(raw: DataFrame) -> DataFrame:
+    """The few holdings that have a dated return."""
+    return written(dated(coded(raw)).where(is_returned_line()).select(*_HOLDING).distinct())
+
+
 def _moments_of_returned_holdings(raw: DataFrame, *figures: Column) -> DataFrame:
-    """``figures`` per holding and ``invoice_ts``, for the few holdings that have a dated return."""
-    movements = dated(_movements(raw))
-    returned = written(movements.where(F.col("quantity") < 0).select(*_HOLDING).distinct())
-    relevant = attach(movements, returned, _HOLDING, "left_semi")
+    """``figures`` per holding and ``invoice_ts``, for the holdings with a return."""
+    relevant = attach(dated(_movements(raw)), _returned_holdings(raw), _HOLDING, "left_semi")
     return relevant.groupBy(*_HOLDING, "invoice_ts").agg(*figures)
 
 
@@ -142,6 +145,46 @@ def excess_returns(raw: DataFrame) -> DataFrame:
     )
 
 
+def sales_net_of_returns(raw: DataFrame) -> DataFrame:
+    """Every sale with its ``units_returned``, its ``units_kept`` and their worth, ``net_total``.
+
+    A return takes its units from the holding's latest sales up to its own time, and what it cannot
+    take is dropped. Lines without a code or a time never match. Seen backwards from the end, a sale
+    keeps exactly the units by which it lifts the balance to a new peak, so nothing is replayed and
+    a long holding is shared among tasks.
+    """
+    lines, returned = raw.select(*LINE_COLUMNS), _returned_holdings(raw)
+    holding = F.when(F.col("invoice_ts").isNotNull(), F.struct(*_HOLDING)).alias("holding")
+    movements = lines.where(is_sale() | is_returned_line()).select("*", holding)
+    holdings = returned.select(F.struct(*_HOLDING).alias("holding"))
+
+    quantity = F.col("quantity").cast("long")
+    ties = ["invoice_no", "unit_price", "quantity", "description", "country", "copy"]
+    latest_first = [F.desc("invoice_ts"), quantity > 0, *map(F.desc, ties)]
+    affected = attach(movements, holdings, ["holding"], "left_semi").drop("holding")
+    numbered = written(affected.withColumn("copy", F.monotonically_increasing_id()))
+    netted = with_running_peak(numbered, _HOLDING, latest_first, quantity).select(
+        *LINE_COLUMNS, F.greatest(F.col("running") - F.col("peak"), F.lit(0)).alias("units_kept")
+    )
+    whole = attach(movements.where(quantity > 0), holdings, ["holding"], "left_anti")
+    return (
+        netted.where(quantity > 0)
+        .unionByName(whole.select(*LINE_COLUMNS, quantity.alias("units_kept")))
+        .select(
+            *LINE_COLUMNS,
+            (quantity - F.col("units_kept")).alias("units_returned"),
+            "units_kept",
+            pounds(line_pence("units_kept")).alias("net_total"),
+        )
+    )
+
+
+def kept_sales(net_sales: DataFrame) -> DataFrame:
+    """What is left of ``sales_net_of_returns``, as sales that any report can read."""
+    kept = net_sales.where(F.col("units_kept") > 0)
+    return kept.withColumn("quantity", F.col("units_kept").cast("int")).select(*LINE_COLUMNS)
+
+
 def quick_cancellations(sales: DataFrame, returned: DataFrame, salts: int = 8) -> DataFrame:
     """Pair each sale with every return that reverses it in full, 0 to 24 hours later.
 

@@ -85,3 +85,20 @@ SELECT column_name, value,
            AS usual_value,
        line_count
 FROM spellings QUALIFY value <> usual_value"""
+
+
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of numbers missing from the invoice sequence, and when they fell."""
+    return quality.invoice_number_gaps(invoice_lines(spark, data_dir))
+
+
+INVOICE_NUMBER_GAPS_SQL = """
+WITH serials AS (
+    SELECT regexp_extract(invoice_no, '[0-9]+')::BIGINT AS serial,
+           min(invoice_ts) AS first_ts, max(invoice_ts) AS last_ts
+    FROM invoice_lines WHERE regexp_full_match(trim(invoice_no, ' '), '[A-Za-z]?[0-9]{1,18}')
+    GROUP BY ALL)
+SELECT serial + 1 AS first_missing, lead(serial) OVER rising - 1 AS last_missing,
+       last_missing - serial AS missing_numbers, last_ts AS previous_ts,
+       lead(first_ts) OVER rising AS next_ts
+FROM serials WINDOW rising AS (ORDER BY serial) QUALIFY missing_numbers > 0"""

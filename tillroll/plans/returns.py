@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import money_as_double
+from tillroll.jobs.reports import publish_net_top_lists
 from tillroll.operators import returns
-from tillroll.plans.common import WITH_LINES, half_up_sql
+from tillroll.plans.common import LINE_COLUMNS_SQL, WITH_LINES, half_up_sql
 from tillroll.sources.tables import invoice_lines
+from tillroll.workspace import scratch_path
 
 
 def distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +105,29 @@ replayed AS (
 SELECT customer_id, stock_code, units_bought, units_returned,
        units_kept - units_bought + units_returned AS excess_units, units_kept
 FROM replayed"""
+
+
+def sales_net_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale less what later returns took from it. The net top lists are written too."""
+    raw = invoice_lines(spark, data_dir)
+    return money_as_double(publish_net_top_lists(raw, scratch_path(spark, "net-reports")))
+
+
+SALES_NET_OF_RETURNS_SQL = f"""{WITH_LINES},
+balances AS (
+    SELECT *, row_number() OVER in_time AS step, sum(quantity) OVER in_time AS balance
+    FROM movements WHERE quantity <> 0 AND stock_code IS NOT NULL AND invoice_ts IS NOT NULL
+    WINDOW in_time AS (
+        PARTITION BY customer_id, stock_code
+        ORDER BY invoice_ts, quantity < 0, invoice_no NULLS FIRST, unit_price, quantity,
+                 description NULLS FIRST, country NULLS FIRST
+        ROWS UNBOUNDED PRECEDING)),
+netted AS (
+    SELECT {LINE_COLUMNS_SQL}, greatest(quantity - balance + min(balance) OVER (
+               PARTITION BY customer_id, stock_code ORDER BY step DESC), 0)::BIGINT AS units_kept
+    FROM balances QUALIFY quantity > 0
+    UNION ALL
+    SELECT {LINE_COLUMNS_SQL}, quantity FROM sales WHERE stock_code IS NULL OR invoice_ts IS NULL)
+SELECT {LINE_COLUMNS_SQL}, quantity - units_kept AS units_returned, units_kept,
+       TRY_CAST((units_kept * unit_price)::VARCHAR AS DECIMAL(24, 2))::DOUBLE AS net_total
+FROM netted"""

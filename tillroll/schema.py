@@ -42,3 +42,12 @@ FEED_SCHEMA = T.StructType(
         *LINE_SCHEMA,
     ]
 )
+
+# Changes to those lines, sent likewise. Of two for one line, the greater id was made later.
+CORRECTION_SCHEMA = T.StructType(
+    [
+        T.StructField("correction_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        *FEED_SCHEMA,
+    ]
+)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillroll.schema import FEED_SCHEMA, LINE_SCHEMA, TEXT_SCHEMA
+from tillroll.schema import CORRECTION_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, TEXT_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,6 +25,11 @@ def line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "line_feed", FEED_SCHEMA)
 
 
+def line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replacements and voids of the feed's lines, resent copies included."""
+    return _read(spark, data_dir, "line_corrections", CORRECTION_SCHEMA)
+
+
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered rows of text, before any typing."""
     schema = T.StructType([T.StructField("row_id", T.LongType()), *TEXT_SCHEMA])
