@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -30,11 +31,30 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers cut text into chunks, across which no token reaches.
 CHUNK_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# A task remembers this many chunks, none longer than so many characters, and as many token pairs.
-_CACHE_ENTRIES = 1 << 18
+# No chunk runs on into white space, so texts are first cut there, which is far quicker. Unlike
+# Unicode, Python counts four separator controls as white space.
+_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
+
+# A task remembers this many words, none longer than so many characters, and as many token pairs.
+_CACHE_ENTRIES = 600_000
 _CACHED_LENGTH = 64
 
 
+class _Memo(dict):
+    """The results of a function for short keys. It starts afresh when it is full."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, key):
+        value = self._function(key)
+        if len(self) >= _CACHE_ENTRIES:
+            self.clear()
+        if len(key) <= _CACHED_LENGTH:
+            self[key] = value
+        return value
+
+
 class Tokenizer:
     """A vocabulary with its merges. Tokens are bytes, and ``added`` tokens are matched as text."""
 
@@ -45,6 +65,7 @@ class Tokenizer:
         self._spellings = [b""] * (max([*ids.values(), *added.values()]) + 1)
         for spelling, token in [*ids.items(), *((s.encode(), t) for s, t in added.items())]:
             self._spellings[token] = spelling
+        self._lengths = list(map(len, self._spellings))
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
 
         # The rank and the two parts of the merge that makes each token, if BPE can ever make it.
@@ -83,15 +104,12 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        encoded, known = [], self._known_chunk
+        encoded = []
         for position, section in enumerate(self._added_pattern.split(text)):
             if position % 2:
                 encoded.append(array("i", [self._added[section]]).tobytes())
             else:
-                encoded += [
-                    known(chunk) if len(chunk) <= _CACHED_LENGTH else self._encode_chunk(chunk)
-                    for chunk in self._chunk_pattern.findall(section)
-                ]
+                encoded += map(self._encoded.__getitem__, _WORD.findall(section))
         return np.frombuffer(b"".join(encoded), np.int32)
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
@@ -109,19 +127,26 @@ class Tokenizer:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], spellings), b"")
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
+    def _encode_word(self, word: str) -> bytes:
+        chunks = self._chunk_pattern.findall(word)
+        if len(chunks) == 1:
+            return self._encode_chunk(word)
+        return b"".join(map(self._encoded.__getitem__, chunks))
+
     def _encode_chunk(self, chunk: str) -> bytes:
         """Find the last token of every prefix, then follow them back from the end."""
         data = chunk.encode().decode("latin-1")
-        compatible = self._known_pair
-        last = [None] * (len(data) + 1)
-        for at, (token, length) in self._suffixes.iter(data):
-            end = at + 1
-            if last[end] is None and (length == end or compatible(last[end - length], token)):
-                last[end] = token
-        ids, end = array("i"), len(data)
-        while end:
+        compatible, lengths = self._compatible, self._lengths
+        last = [None] * len(data)
+        for end, token in self._suffixes.iter(data):
+            if last[end] is None:
+                before = end - lengths[token]
+                if before < 0 or compatible[last[before], token]:
+                    last[end] = token
+        ids, end = array("i"), len(data) - 1
+        while end >= 0:
             ids.append(last[end])
-            end -= len(self._spellings[last[end]])
+            end -= lengths[last[end]]
         return ids[::-1].tobytes()
 
     def _stay_apart(self, left: int, right: int, before_rank: float = math.inf) -> bool:
@@ -146,18 +171,17 @@ class Tokenizer:
         """An automaton that reports, after each byte, the tokens that are suffixes of the input."""
         automaton = ahocorasick.Automaton()
         for token in self._origins:
-            spelling = self._spellings[token]
-            automaton.add_word(spelling.decode("latin-1"), (token, len(spelling)))
+            automaton.add_word(self._spellings[token].decode("latin-1"), token)
         automaton.make_automaton()
         return automaton
 
     @cached_property
-    def _known_chunk(self) -> Callable[[str], bytes]:
-        return lru_cache(_CACHE_ENTRIES)(self._encode_chunk)
+    def _encoded(self) -> dict[str, bytes]:
+        return _Memo(self._encode_word)
 
     @cached_property
-    def _known_pair(self) -> Callable[[int, int], bool]:
-        return lru_cache(_CACHE_ENTRIES)(self._stay_apart)
+    def _compatible(self) -> dict[tuple[int, int], bool]:
+        return _Memo(lambda pair: self._stay_apart(*pair))
 
     @cached_property
     def _chunk_pattern(self) -> regex.Pattern:
