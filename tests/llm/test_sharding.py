@@ -54,7 +54,8 @@ def test_only_the_rows_and_the_seed_decide_even_with_a_hot_source_and_a_hot_row(
 
 
 def test_written_shards_hold_odd_rows_in_slot_order(spark, tmp_path):
-    write_shards(with_clashing_columns(documents(spark, odd_documents())), f"{tmp_path}/out", 5)
+    docs = with_clashing_columns(documents(spark, odd_documents()))
+    write_shards(docs.selectExpr("*", "map('lang', lang) AS details"), f"{tmp_path}/out", 5)
     rows = spark.read.parquet(f"{tmp_path}/out").collect()
     assert in_any_order(row[:5] for row in rows) == in_any_order(odd_documents())
     assert_even_and_mixed(rows, 5)

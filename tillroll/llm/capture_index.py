@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.filesystem import arrow_uri
 from tillroll.llm.batches import map_rows
 from tillroll.llm.members import MemberReader, MemberWriter
 from tillroll.llm.urls import reversed_host, sort_key
@@ -48,7 +49,7 @@ def write_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_P
     """
     line = F.concat(_key(F.col("url")), F.lit(" "), F.to_json(F.struct("*")))
     lines = captures.select(line.alias("line")).repartitionByRange("line")
-    write = partial(_write_file, folder=folder, lines_per_block=lines_per_block)
+    write = partial(_write_file, folder=arrow_uri(folder), lines_per_block=lines_per_block)
     files = map_rows(lines.sortWithinPartitions("line"), write, _EXTENT_COLUMNS)
     files.write.parquet(f"{folder}/files")
 
@@ -61,12 +62,12 @@ def look_up(requests: DataFrame, folder: str, columns: str, match: str = "exact"
     read by few tasks and every block once, and a request that matches much is shared among tasks.
     """
     listed = requests.sparkSession.read.schema(_EXTENT_COLUMNS).parquet(f"{folder}/files")
-    files = sorted(_Extent(*row) for row in listed.collect())
+    files, uri = sorted(_Extent(*row) for row in listed.collect()), arrow_uri(folder)
     ranges = requests.select(*_key_range(F.col("url"), match)).distinct()
     in_order = ranges.repartitionByRange("low").sortWithinPartitions("low")
-    reads = map_rows(in_order, partial(_plan_reads, folder=folder, files=files), _READ_COLUMNS)
+    reads = map_rows(in_order, partial(_plan_reads, folder=uri, files=files), _READ_COLUMNS)
     by_block = spread(reads, "file", "offset").sortWithinPartitions("file", "offset")
-    entries = map_rows(by_block, partial(_read_entries, folder=folder), "entry string")
+    entries = map_rows(by_block, partial(_read_entries, folder=uri), "entry string")
     return entries.select(F.inline(F.array(F.from_json("entry", columns))))
 
 

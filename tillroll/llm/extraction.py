@@ -28,7 +28,7 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
 
     Differencing cannot see a menu or advert that changes from page to page, and would delete a
     sentence that two articles happen to share. With ``trust_markup``, what a page itself marks as
-    such furniture goes too, and the paragraphs of an ``<article>`` stay; see ``markup.text_lines``.
+    such furniture goes too, and the paragraphs of a marked article stay; see ``markup.text_lines``.
 
     Only line hashes are sorted, in even range slices, so a large host is no burden. A page without
     a host or a neighbour loses no line to differencing, and no page loses all. Null and empty HTML

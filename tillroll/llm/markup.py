@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -32,6 +33,9 @@ _FURNITURE_WORDS = set(
     " pagination popup promo related replies share sidebar social sponsor sponsored"
     " subscribe".split()
 )
+# Elements, and words in a class or id, that mark the main part of a page and the article itself.
+_MAIN_WORDS = {"content", "main"}
+_ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -45,19 +49,26 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A block's text, and whether it is a paragraph, heading or the like of an ``<article>``."""
+    """A block's text, and whether it is a paragraph, heading or the like of a marked article."""
 
     text: str
     is_article_prose: bool
 
 
+class _Part(IntEnum):
+    """Ever narrower parts of a page."""
+
+    PAGE = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 class _Context(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     tag: str = ""
     block: str = ""
-    in_main: bool = False
-    in_article: bool = False
+    part: _Part = _Part.PAGE
     in_link: bool = False
     in_title_box: bool = False
     is_furniture: bool = False
@@ -70,7 +81,7 @@ def text_lines(html: str, trust_markup: bool = True) -> list[Line]:
     elements, those marked as menus, adverts and the like, lines of nothing but links outside the
     article, and anything outside a marked main part that has the title or a quarter of the text.
     """
-    everything, main, has_title = [], [], False
+    everything, starts = [], []
     for fragments in _blocks(html):
         if trust_markup:
             fragments = [(text, context) for text, context in fragments if not _is_dropped(context)]
@@ -78,18 +89,23 @@ def text_lines(html: str, trust_markup: bool = True) -> list[Line]:
         if not contexts:
             continue
         first = contexts[0]
-        prose = trust_markup and first.in_article and first.block in _PROSE
+        prose = trust_markup and first.part == _Part.ARTICLE and first.block in _PROSE
         if trust_markup and not prose and all(context.in_link for context in contexts):
             continue
         everything.append(Line(" ".join("".join(text for text, _ in fragments).split()), prose))
-        if trust_markup and first.in_main:
-            main.append(everything[-1])
-            has_title |= first.block == "h1"
-    return main if has_title or 4 * _size(main) >= _size(everything) else everything
+        starts.append(first)
+    return _main_part(everything, starts) if trust_markup else everything
 
 
-def _size(lines: list[Line]) -> int:
-    return sum(len(line.text) for line in lines)
+def _main_part(lines: list[Line], starts: list[_Context]) -> list[Line]:
+    """The title with the narrowest marked part that is believable as the article."""
+    size, placed = sum(len(line.text) for line in lines), list(zip(lines, starts))
+    for part in (_Part.ARTICLE, _Part.MAIN):
+        marked = [(line, start) for line, start in placed if start.part >= part]
+        has_title = len(marked) > 1 and any(start.block == "h1" for _, start in marked)
+        if has_title or 4 * sum(len(line.text) for line, _ in marked) >= size:
+            return [line for line, start in placed if start.part >= part or start.block == "h1"]
+    return lines
 
 
 def _is_dropped(context: _Context) -> bool:
@@ -139,30 +155,34 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 def _enter(outer: _Context, tag: str, source: str) -> _Context:
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
     is_main = tag == "main" or attributes.get("role") == "main"
-    is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
-    marks = set() if is_main or tag in ("html", "body") else _furniture_marks(tag, attributes)
+    words = set() if tag in ("html", "body") else _name_words(attributes)
+    names = {tag, attributes.get("role"), attributes.get("itemprop"), *words}
+    part = _Part.ARTICLE if names & _ARTICLE_WORDS else _Part(bool(names & _MAIN_WORDS))
+    marks = set() if is_main else _furniture_marks(tag, attributes) | (words & _FURNITURE_WORDS)
     # An article's own header holds its title, besides bylines and the like.
-    is_title_box = outer.in_main and marks == {"header"}
+    is_title_box = outer.part > _Part.PAGE and marks == {"header"}
     return _Context(
         tag,
         tag if tag in _BLOCKS else outer.block,
-        outer.in_main or is_main or is_article,
-        outer.in_article or is_article,
+        max(outer.part, part),
         outer.in_link or (tag == "a" and "href" in attributes),
         outer.in_title_box or is_title_box,
         not is_main and (outer.is_furniture or (bool(marks) and not is_title_box)),
     )
 
 
-def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
-    marks = {tag} & _FURNITURE
-    if not attributes:
-        return marks
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    """The words of the classes and id, but not of such names as "has-sidebar" or "tag-social"."""
+    found = set()
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = re.findall(r"[a-z]+", name)
-        # "has-sidebar" or "category-social" describes the content instead of marking furniture.
         if not {"category", "has", "no", "tag", "with"}.intersection(words):
-            marks |= _FURNITURE_WORDS.intersection(words)
+            found.update(words)
+    return found
+
+
+def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
+    marks = ({tag} & _FURNITURE) | ({attributes.get("role")} & _FURNITURE_ROLES)
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         marks.add("hidden")
-    return marks | ({attributes.get("role")} & _FURNITURE_ROLES)
+    return marks

@@ -1,13 +1,11 @@
 """Files of separately compressed gzip members, which tasks write and read by byte range.
 
-Folders are URIs of any file system that Arrow knows: ``file``, ``hdfs``, ``s3`` or ``gs``.
+Folders are given as by ``filesystem.arrow_uri``, on any file system that Arrow knows.
 """
 
 import hashlib
-import re
 import uuid
 import zlib
-from urllib.parse import quote
 
 from pyarrow import fs
 
@@ -24,7 +22,7 @@ class MemberWriter:
     """
 
     def __init__(self, folder: str):
-        self._system, self._folder = _locate(folder)
+        self._system, self._folder = fs.FileSystem.from_uri(folder)
         self._system.create_dir(self._folder)
         self._hidden = f"{self._folder}/_{uuid.uuid4().hex}"
         self._stream = self._system.open_output_stream(self._hidden, None, buffer_size=1 << 20)
@@ -51,7 +49,7 @@ class MemberReader:
     """Reads single members of a folder's files, and keeps the latest file and member at hand."""
 
     def __init__(self, folder: str):
-        self._system, self._folder = _locate(folder)
+        self._system, self._folder = fs.FileSystem.from_uri(folder)
         self._name = self._file = self._offset = self._content = None
 
     def read(self, name: str, offset: int, length: int) -> bytes:
@@ -63,7 +61,3 @@ class MemberReader:
             self._content = zlib.decompress(self._file.read_at(length, offset), _GZIP)
             self._offset = offset
         return self._content
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))

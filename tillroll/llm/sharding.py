@@ -29,7 +29,7 @@ def assign_shards(
         rows.select(
             F.struct("*").alias("row"),
             F.col(stratum).alias("stratum"),
-            F.xxhash64(F.lit(seed), "*").alias("draw"),
+            _row_hash(seed).alias("draw"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
@@ -61,7 +61,7 @@ def write_shards(
     Odd rows are treated as in ``assign_shards``.
     """
     row = F.struct("*")
-    digest = F.struct(F.md5(F.to_json(row)), F.xxhash64("*"))
+    digest = F.struct(F.md5(F.to_json(row)), _row_hash(seed))
     keyed = rows.select(row.alias("row"), F.col(stratum).alias("stratum"), digest.alias("digest"))
     plan = assign_shards(keyed.drop("row"), shards, "stratum", seed)
 
@@ -79,5 +79,10 @@ def write_shards(
     )
 
 
+def _row_hash(seed: int) -> Column:
+    """A hash of all columns by their text form, since maps cannot be hashed as they are."""
+    return F.xxhash64(F.lit(seed), F.struct("*").cast("string"))
+
+
 def _unit_interval(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 32) / float(1 << 32)

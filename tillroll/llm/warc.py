@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.filesystem import child_names, qualified
+from tillroll.filesystem import arrow_uri, child_names, qualified
 from tillroll.llm.batches import map_rows, text_of
 from tillroll.llm.capture_index import LINES_PER_BLOCK, look_up, write_index
 from tillroll.llm.members import MemberReader, MemberWriter
@@ -75,7 +75,8 @@ def write_archives(
         .where("copies > 1")
         .drop("copies")
     )
-    write = partial(_write_files, folder=f"{folder}/warc", date=date, limit=bytes_per_file)
+    archives = arrow_uri(f"{folder}/warc")
+    write = partial(_write_files, folder=archives, date=date, limit=bytes_per_file)
     planned = attach(rows, repeated, ["digest"], "left")
     captures = written(map_rows(planned, write, _WRITTEN_COLUMNS))
     write_index(_with_originals(captures), f"{folder}/index", lines_per_block)
@@ -96,7 +97,7 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     A revisit gets the payload and the page id of the response that it refers to. A payload that
     does not have its record's digest is an error.
     """
-    archives = f"{qualified(captures.sparkSession, folder)}/warc"
+    archives = arrow_uri(f"{qualified(captures.sparkSession, folder)}/warc")
     stretch = F.struct("record.file", F.expr(f"record.offset div {_BYTES_PER_STRETCH}"))
     located = captures.select("url", "record", "original", stretch.alias("stretch"))
     in_order = spread(located, "stretch").sortWithinPartitions("record").drop("stretch")
