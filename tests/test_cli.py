@@ -1,13 +1,16 @@
 """Each command reaches its job with the right arguments."""
 
+import shutil
+
 import pytest
 
 from tests.awkward import as_feed
 from tests.files import HEADER, archive_bytes, csv_text, read_report, record
 from tests.support import line, rows_of, write_table
 from tillroll import cli
+from tillroll.jobs.corrections import read_corrected_sales
 from tillroll.jobs.incremental import read_customer_profiles
-from tillroll.schema import FEED_SCHEMA
+from tillroll.schema import CORRECTION_SCHEMA, FEED_SCHEMA
 from tillroll.streaming.feed import read_return_rate
 from tillroll.streaming.intake import read_intake_sales
 
@@ -39,6 +42,8 @@ def test_commands_on_exports_read_each_by_its_own_header(spark, tillroll, tmp_pa
     assert read_report(tmp_path / "reports" / "total_revenue")[1] == ["20.00"]
     tillroll("load-csv", exports, tmp_path / "loaded")
     assert read_report(tmp_path / "loaded" / "audit")[1] == ["2", "2", "0"]
+    tillroll("load-csv", exports / "plain.csv", tmp_path / "loaded")
+    assert read_report(tmp_path / "loaded" / "audit")[1] == ["1", "1", "0"]
     tillroll("watch-csv", exports, tmp_path / "intake")
     assert read_intake_sales(spark, str(tmp_path / "intake")).count() == 2
 
@@ -52,6 +57,25 @@ def test_commands_on_the_feed(spark, tillroll, tmp_path):
     assert read_customer_profiles(spark, str(tmp_path / "store")).first().invoices == 2
 
 
+def test_corrections_go_only_to_the_table_that_takes_them(spark, tillroll, tmp_path):
+    correction = line(correction_id=1, action="replace", line_id=0, quantity=5)
+    write_table(tmp_path, "fixes", [correction], CORRECTION_SCHEMA)
+    tillroll("apply-load", "corrected_sales", tmp_path / "fixes.parquet", tmp_path / "store")
+    assert read_corrected_sales(spark, str(tmp_path / "store")).first().quantity == 5
+    with pytest.raises(SystemExit, match="cannot take corrections"):
+        tillroll("apply-load", "monthly_sales", tmp_path / "fixes.parquet", tmp_path / "store")
+
+
+def test_net_top_lists_can_be_compared_with_the_gross_ones(tillroll, tmp_path):
+    write_table(tmp_path, "lines", [line(quantity=3), line(quantity=-1)])
+    tillroll("publish", tmp_path / "lines.parquet", tmp_path / "gross")
+    shutil.copytree(tmp_path / "gross", tmp_path / "net")
+    tillroll("publish-net", tmp_path / "lines.parquet", tmp_path / "net")
+    tillroll("compare", tmp_path / "gross", tmp_path / "net", tmp_path / "changes")
+    units = ["top_products", "", "", "", "A", "MUG", "", "", "units", "changed", "3.0", "2.0"]
+    assert units in read_report(tmp_path / "changes")
+
+
 def test_a_query_is_previewed_or_saved(spark, tillroll, tmp_path):
     folder = write_table(tmp_path / "data", "invoice_lines", [line(unit_price=12.5)])
     preview = tillroll("query", "total_revenue", folder)

@@ -144,5 +144,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         args.action(build_session(), args)
-    except (AnalysisException, FileExistsError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"tillroll: {error}") from error
