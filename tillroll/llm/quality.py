@@ -14,14 +14,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.llm.batches import per_batch, pieces, text_of, with_fields
+from tillroll.llm.batches import per_batch, pieces, text_of, unused_name, with_fields
 from tillroll.llm.terms import Ragged, characters, hashed_terms
+from tillroll.workspace import written
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "break", "punctuation", "symbol", "odd")
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 COMMON_WORDS = 20
+# The references of this many of the largest languages go to every task. Others are joined in.
+MAJOR_LANGUAGES = 100
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 # Words are counted in hash buckets. A common word outweighs whatever else is in its bucket.
@@ -75,52 +79,44 @@ class Limits(NamedTuple):
     word_guard: int = 40
 
 
-def fit_references(
-    docs: DataFrame, min_documents: int = 10, min_terms: int = 40, max_languages: int = 500
-) -> list[Reference]:
-    """One reference for each ``lang`` with ``min_documents`` texts of ``min_terms`` or more.
+def fit_references(docs: DataFrame, min_documents: int = 10, min_terms: int = 40) -> DataFrame:
+    """A ``Reference`` row for each ``lang`` with ``min_documents`` texts of ``min_terms`` or more.
 
     All such texts count, each equally. The class shares are medians and no text gives one word more
-    than a sixth of its weight, so the corpus need not be clean. Texts without a language make a
-    reference only where no named language does. Only the ``max_languages`` largest are returned.
+    than a sixth of its weight, so the corpus need not be clean. Null is a language of its own.
     """
     tallies = docs.select(_language(docs), text_of().alias("text")).mapInArrow(
         partial(_tally, min_terms=min_terms), _TALLY_COLUMNS
     )
     cells = tallies.groupBy("lang", "cell").agg(F.sum("weight").alias("weight"))
-    rows = (
-        cells.groupBy("lang")
-        .applyInArrow(lambda of_language: _summarise(of_language), _REFERENCE_COLUMNS)
-        .where(F.col("documents") >= min_documents)
-        .orderBy(F.desc("documents"), "lang")
-        .limit(max_languages)
-        .collect()
-    )
-    references = [Reference(*row) for row in rows]
-    return [reference for reference in references if reference.lang is not None] or references
+    references = cells.groupBy("lang").applyInArrow(_summarise, _REFERENCE_COLUMNS)
+    return written(references.where(F.col("documents") >= min_documents))
 
 
 def assess_quality(
-    docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()
+    docs: DataFrame, references: DataFrame | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Add each whole ``text``'s counts, its distances from the nearest language, and a verdict.
 
     The counts are those of ``base_counts``; ``base_failed`` and ``kept`` follow from ``limits``.
-    ``references`` default to those of ``docs``. The nearest is used, so a wrong or null ``lang``
-    does no harm, while a text in a named language without a reference only faces the base rules.
+    ``references`` default to those of ``docs``. A text in a rare language is compared with its own,
+    and any other with the nearest of the ``MAJOR_LANGUAGES``, so that a wrong or null ``lang`` does
+    no harm. A text in a named language without a reference only faces the base rules.
 
     Null and empty texts have no words and fail. A distance is null where its guard applies. Rows
-    are judged where they lie, each on its own, so repeated rows and empty tables need no care.
-    Other columns stay, unless they have one of the new names.
+    are judged each on its own, so repeated rows and empty tables need no care. Other columns stay,
+    unless they have one of the new names.
     """
-    return with_fields(docs, _assessment(docs, references, limits))
+    name = unused_name("assessment")
+    return with_fields(_with_assessment(docs, name, references, limits), F.col(name)).drop(name)
 
 
 def keep_good_documents(
-    docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()
+    docs: DataFrame, references: DataFrame | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """The documents that ``assess_quality`` keeps, unchanged."""
-    return docs.where(_assessment(docs, references, limits)["kept"])
+    name = unused_name("assessment")
+    return _with_assessment(docs, name, references, limits).where(F.col(name)["kept"]).drop(name)
 
 
 def base_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -258,23 +254,43 @@ def _summarise(cells: pa.Table) -> pa.Table:
     )
 
 
-def _assessment(docs: DataFrame, references: Sequence[Reference] | None, limits: Limits) -> Column:
+def _with_assessment(
+    docs: DataFrame, name: str, references: DataFrame | None, limits: Limits
+) -> DataFrame:
     references = fit_references(docs) if references is None else references
-    assess = partial(_assess, references=references, limits=limits)
-    return per_batch(assess, F.struct(_language(docs), text_of().alias("text")), _ASSESSMENT_TYPE)
-
-
-def _assess(rows: pa.StructArray, references: Sequence[Reference], limits: Limits) -> list[tuple]:
-    texts = rows.field("text")
-    judged = {None, *(reference.lang for reference in references)}
-    assessments = []
-    for text, lang, (typical, *distances) in zip(
-        texts.to_pylist(), rows.field("lang").to_pylist(), _compare(texts, references, limits)
-    ):
-        n_words, *_, n_repeated = counts = base_counts(text)
-        failed = n_words < limits.min_words or 100 * n_repeated > limits.repeat_percent * n_words
-        kept = not failed and (typical or lang not in judged)
-        assessments.append((*counts, failed, kept, *distances))
+    largest = references.orderBy(F.isnull("lang"), F.desc("documents"), "lang")
+    major = [Reference(*row) for row in largest.take(MAJOR_LANGUAGES)]
+    named = [reference for reference in major if reference.lang is not None]
+
+    if len(named) < MAJOR_LANGUAGES:
+        docs = docs.withColumn(name, F.lit(None).cast(T.DataType.fromDDL(_REFERENCE_COLUMNS)))
+    else:
+        rare = references.where(~F.col("lang").isin([reference.lang for reference in named]))
+        own = rare.select(F.struct("*").alias(name))
+        docs = docs.join(own, _language(docs) == F.col(name)["lang"], "left")
+
+    # Texts that no language was found for are often junk, so they are a reference of last resort.
+    assess = partial(_assess, major=named or major, limits=limits)
+    rows = F.struct(_language(docs), text_of().alias("text"), F.col(name).alias("own"))
+    return docs.withColumn(name, per_batch(assess, rows, _ASSESSMENT_TYPE))
+
+
+def _assess(rows: pa.StructArray, major: Sequence[Reference], limits: Limits) -> list[tuple]:
+    texts, known = rows.field("text"), {reference.lang for reference in major}
+    # The texts of all major languages are compared together, along with those of none.
+    groups = defaultdict(list)
+    for number, lang in enumerate(rows.field("lang").to_pylist()):
+        groups[None if lang in known else lang].append(number)
+
+    assessments = [None] * len(rows)
+    for lang, numbers in groups.items():
+        own = rows.field("own")[numbers[0]].as_py()
+        references = major if lang is None else [Reference(**own)] if own else []
+        comparisons = _compare(texts.take(numbers), references, limits)
+        for number, (typical, *distances) in zip(numbers, comparisons):
+            n_words, *_, repeated = counts = base_counts(texts[number].as_py())
+            failed = n_words < limits.min_words or 100 * repeated > limits.repeat_percent * n_words
+            assessments[number] = (*counts, failed, typical and not failed, *distances)
     return assessments
 
 
