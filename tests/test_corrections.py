@@ -1,7 +1,6 @@
 """Returns and corrections change sales as a plain replay says, and the changes are reported."""
 
 from collections import Counter
-from datetime import datetime
 
 import pyarrow.parquet as pq
 

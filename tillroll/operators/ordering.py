@@ -52,7 +52,9 @@ def _sliced_totals(
         {"position": F.count("*").over(within_slice), "running": F.sum(value).over(within_slice)}
     )
 
-    slices = sliced.groupBy("group", "slice").agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
+    slices = sliced.groupBy("group", "slice").agg(
+        F.count("*").alias("n"), F.sum(value).alias("sum")
+    )
     group = Window.partitionBy("group")
     earlier = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
