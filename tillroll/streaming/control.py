@@ -32,6 +32,7 @@ def first_copies(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sends all copies of a key to the one task that holds its state, without combining them
     first as it does in a batch job. So copies that lie close together are dropped before that.
+    This pays for keys that mostly repeat; for others, plain ``dropDuplicates`` is quicker.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
