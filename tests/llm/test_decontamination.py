@@ -83,6 +83,14 @@ def test_clean_text_and_the_same_words_in_another_order_are_left_alone(leaks):
     assert not leaks["shuffled"] and not any(leaks["clean", n] for n in range(200))
 
 
+@pytest.mark.parametrize("copies", [0, 300])
+def test_leaks_are_found_in_a_tiny_corpus_and_in_a_text_that_dominates_it(spark, copies):
+    texts = [planted(text, n) for n, text, _ in ITEMS[:12]]
+    texts += [f"{prose(1, 8)} {ITEMS[0][1]} {prose(2, 8)}"] * copies
+    found = find_leaks(numbered_documents(spark, texts), frame(spark, ITEMS[:12], ITEM_COLUMNS))
+    assert [row.contaminated for row in found.collect()] == [True] * len(texts)
+
+
 def test_sample_leaks_equal_a_search_for_every_item_in_every_document(spark):
     items = sample_rows("benchmark", "sf0.1")
     expected = {
@@ -104,16 +112,16 @@ def test_the_distributed_svd_equals_a_dense_one_when_the_rank_suffices(spark):
 
     def mean_gram(texts):
         (passages,) = latent.cut_passages(hashed_terms(pa.array(texts)))
-        rows, columns, values = space.weigh(passages)
+        (rows, columns, values), _ = space.weigh(passages)
         dense = np.zeros((len(passages.text), len(space.basis)))
         dense[rows, columns] = values
         return dense.T @ dense / len(dense)
 
     gram = mean_gram(corpus) + mean_gram(queries)
     leading = space.basis[:, :10]
-    exact = np.sqrt(np.linalg.eigvalsh(gram)[::-1][:10])
-    assert 1 / np.linalg.norm(leading, axis=0) == pytest.approx(exact, rel=1e-3)
-    assert leading.T @ gram @ leading == pytest.approx(np.eye(10), abs=1e-3)
+    exact = np.linalg.eigvalsh(gram)[::-1][:10]
+    assert leading.T @ leading == pytest.approx(np.eye(10), abs=1e-3)
+    assert leading.T @ gram @ leading / exact == pytest.approx(np.eye(10), abs=1e-3)
 
 
 def test_odd_rows_on_both_sides(spark):

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import per_batch, text_of, unused_name
-from tillroll.llm.latent import PASSAGE_TERMS, LatentSpace, cut_passages, feature_of, fit_space
+from tillroll.llm.latent import (
+    PASSAGE_TERMS,
+    Embedded,
+    LatentSpace,
+    cut_passages,
+    feature_of,
+    fit_space,
+)
 from tillroll.llm.subsequence import common_length
 from tillroll.llm.terms import Ragged, hashed_terms
 from tillroll.operators.ordering import with_running_total
@@ -73,7 +80,8 @@ def find_leaks(
     Every whole ``text`` is cut into overlapping passages, which are folded into a latent space of
     ``rank`` dimensions and compared by cosine with the items' passages. Each candidate is then
     checked by longest common subsequence and for the answer; see ``Thresholds``. Documents are not
-    shuffled. A benchmark of many thousand items gives fewer false candidates with a higher rank.
+    shuffled, but are stored once more for each further block of the benchmark. One of many thousand
+    items gives fewer false candidates with a higher rank.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where that is missing or
     blank, the last quarter of the text stands in for it, as in a completion task.
@@ -104,16 +112,16 @@ class ItemIndex:
     """A block of benchmark items, with the latent vectors of their passages."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, thresholds: Thresholds):
-        self._space, self._thresholds = space, thresholds
-        self._item_ids = items["item_id"].to_pylist()
+        self._thresholds, self._item_ids = thresholds, items["item_id"].to_pylist()
         self._items, self._answers = hashed_terms(items["text"]), hashed_terms(items["answer"])
         chunks = list(cut_passages(self._items))
-        self._owners = np.concatenate([np.zeros(0, int), *(chunk.text for chunk in chunks)])
-        vectors = np.vstack([space.basis[:0], *map(space.embed, chunks)])
-        self._directions, self._lengths = _normalised(vectors)
-        # Even a perfect copy of a short item fills only part of a document's passage.
-        filled = np.clip(self._items.lengths[self._owners], thresholds.terms, PASSAGE_TERMS)
-        self._bars = (thresholds.cosine * np.sqrt(filled / PASSAGE_TERMS)).astype(np.float32)
+        self._owners = np.concatenate([chunk.text for chunk in chunks])
+
+        def embedded_in(space: LatentSpace) -> Embedded:
+            return Embedded(*map(np.concatenate, zip(*map(space.embed, chunks))))
+
+        self._space = space.telling_apart(embedded_in(space))
+        self._queries = embedded_in(self._space)
 
     def search(self, texts: pa.Array) -> list[list[Leak]]:
         """The leaks in each text, in the order of the items."""
@@ -125,28 +133,36 @@ class ItemIndex:
         return leaks
 
     def candidates(self, terms: Ragged) -> dict[tuple[int, int], list[tuple[float, int]]]:
-        """For each text and item that have similar passages, the cosines and where they start.
-
-        A passage that lies mostly outside the space points in an arbitrary direction within it, so
-        its cosine is scaled down by how much shorter it is there than the item's passage.
-        """
+        """For each text and item that have similar passages, the cosines and where they start."""
         found = defaultdict(list)
         for passages in cut_passages(terms, stride=PASSAGE_TERMS // 2):
-            directions, lengths = _normalised(self._space.embed(passages))
-            for first in range(0, len(self._owners), _QUERIES_PER_PRODUCT):
-                block = slice(first, first + _QUERIES_PER_PRODUCT)
-                cosines = directions @ self._directions[block].T
-                cells = np.flatnonzero(cosines >= self._bars[block])
-                passage, query = np.divmod(cells, cosines.shape[1])
-                query += first
-                presence = np.minimum(lengths[passage] / self._lengths[query], 1)
-                scaled = cosines.take(cells) * presence
-                near = scaled >= self._bars[query]
-                hits = passages.text[passage], self._owners[query], scaled, passages.start[passage]
-                for text, item, cosine, start in zip(*(values[near].tolist() for values in hits)):
-                    found[text, item].append((cosine, start))
+            for passage, query, cosine in self._similar(self._space.embed(passages)):
+                hits = passages.text[passage], self._owners[query], cosine, passages.start[passage]
+                for text, item, *hit in zip(*(values.tolist() for values in hits)):
+                    found[text, item].append(tuple(hit))
         return found
 
+    def _similar(self, passages: Embedded) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The passages and queries that are near each other, and their cosines.
+
+        Even a perfect copy of a short or commonplace item is only part of a passage's weight, so
+        the bar drops in that proportion. And a passage that lies mostly outside the space points in
+        an arbitrary direction within it, so its cosine drops by how much shorter it is there.
+        """
+        for first in range(0, len(self._owners), _QUERIES_PER_PRODUCT):
+            block = slice(first, first + _QUERIES_PER_PRODUCT)
+            directions, lengths, weights = (values[block] for values in self._queries)
+            can_match = self._items.lengths[self._owners[block]] >= self._thresholds.terms
+            cosines = passages.directions @ (directions.T * can_match)
+            bars = np.outer(self._thresholds.cosine / passages.weights, weights)
+            np.minimum(bars, self._thresholds.cosine, out=bars)
+
+            cells = np.flatnonzero(cosines > bars)
+            passage, query = np.divmod(cells, len(weights))
+            scaled = cosines.take(cells) * np.minimum(passages.lengths[passage] / lengths[query], 1)
+            near = scaled > bars.take(cells)
+            yield passage[near], first + query[near], scaled[near]
+
     def _verify(self, text: np.ndarray, item: int, hits: list[tuple[float, int]]) -> Leak | None:
         """The best leak among the stretches of twice the item's length that touch a hit."""
         limits, wanted = self._thresholds, self._items.of(item).tolist()
@@ -225,10 +241,5 @@ def _blocks(items: DataFrame, block_characters: int) -> Iterator[pa.Table]:
         yield items.where(block == number).toArrow().sort_by([(key, "ascending") for key in order])
 
 
-def _normalised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    return vectors / np.maximum(lengths, 1e-20)[:, None], lengths
-
-
 def _runs(terms: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(terms[skip:] for skip in range(length))))

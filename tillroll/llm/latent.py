@@ -21,6 +21,7 @@ _PASSAGES_PER_CHUNK = 8192
 # Dense rows gathered at a time, so that they stay in the processor's cache.
 _ROWS_PER_GATHER = 2048
 _OVERSAMPLING = 8
+_MOST_SHORTENING = 3
 # The tasks' partial sums are added up in this many stripes, side by side.
 _STRIPES = 256
 
@@ -57,6 +58,14 @@ class Passages(NamedTuple):
     counts: Sparse
 
 
+class Embedded(NamedTuple):
+    """Passages' unit ``directions`` and ``lengths`` in a space, and their TF-IDF ``weights``."""
+
+    directions: np.ndarray
+    lengths: np.ndarray
+    weights: np.ndarray
+
+
 class LatentSpace(NamedTuple):
     """Each feature's ``idf`` and its row (or -1) in the ``basis`` that passages are folded into."""
 
@@ -64,22 +73,36 @@ class LatentSpace(NamedTuple):
     basis_row: np.ndarray
     basis: np.ndarray
 
-    def weigh(self, passages: Passages) -> Sparse:
-        """The passages as TF-IDF vectors of unit length, cut down to the features of the basis."""
+    def weigh(self, passages: Passages) -> tuple[Sparse, np.ndarray]:
+        """The passages' unit TF-IDF vectors, cut to the basis's features, and former lengths."""
         rows, features, counts = passages.counts
         weights = (1 + np.log(counts, dtype=np.float32)) * self.idf[features]
         lengths = np.sqrt(np.bincount(rows, weights**2)).astype(np.float32)
         columns = self.basis_row[features]
         known = np.flatnonzero(columns >= 0)
-        return Sparse(rows[known], columns[known], weights[known] / lengths[rows[known]])
-
-    def embed(self, passages: Passages) -> np.ndarray:
-        """One latent vector for each passage."""
-        return self._project(self.weigh(passages), len(passages.text))
+        return Sparse(rows[known], columns[known], weights[known] / lengths[rows[known]]), lengths
+
+    def embed(self, passages: Passages) -> Embedded:
+        """The passages as they lie in this space."""
+        weighted, weights = self.weigh(passages)
+        vectors = self._project(weighted, len(passages.text))
+        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        return Embedded(vectors / np.maximum(lengths, 1e-20)[:, None], lengths, weights)
+
+    def telling_apart(self, queries: Embedded) -> LatentSpace:
+        """This space with the directions shortened that many ``queries`` share, as a language's.
+
+        The usual division by singular values would do that too, but would also hide a passage just
+        because the corpus has many copies of it.
+        """
+        vectors = queries.directions * queries.lengths[:, None]
+        usage, axes = np.linalg.eigh(vectors.T @ vectors + np.eye(vectors.shape[1]))
+        usage = np.minimum(usage, _MOST_SHORTENING**2 * np.median(usage))
+        return self._replace(basis=(self.basis @ (axes / np.sqrt(usage))).astype(np.float32))
 
     def add_gram_product(self, passages: Passages, total: np.ndarray) -> None:
         """Add ``A.T @ A @ basis`` to ``total``, where ``A`` holds the passages' TF-IDF vectors."""
-        weighted = self.weigh(passages)
+        weighted, _ = self.weigh(passages)
         weighted.transposed().add_product(self._project(weighted, len(passages.text)), total)
 
     def _project(self, weighted: Sparse, count: int) -> np.ndarray:
@@ -92,7 +115,7 @@ def feature_of(terms: np.ndarray) -> np.ndarray:
 
 
 def cut_passages(terms: Ragged, stride: int = PASSAGE_TERMS) -> Iterator[Passages]:
-    """Passages that cover each text whole, the last one flush with its end, in bounded chunks."""
+    """Passages that cover each text whole, the last flush with its end, in one or more chunks."""
     last_start = np.maximum(terms.lengths - PASSAGE_TERMS, 0)
     per_text = np.where(terms.lengths > 0, -(-last_start // stride) + 1, 0)
     texts = np.repeat(np.arange(len(per_text)), per_text)
@@ -100,7 +123,7 @@ def cut_passages(terms: Ragged, stride: int = PASSAGE_TERMS) -> Iterator[Passage
     starts = np.minimum(numbers * stride, last_start[texts])
     all_features = feature_of(terms.values)
 
-    for first in range(0, len(texts), _PASSAGES_PER_CHUNK):
+    for first in range(0, max(len(texts), 1), _PASSAGES_PER_CHUNK):
         text, start = (values[first : first + _PASSAGES_PER_CHUNK] for values in (texts, starts))
         positions = (terms.offsets[text] + start)[:, None] + np.arange(PASSAGE_TERMS)
         features = all_features.take(positions, mode="clip")
@@ -129,12 +152,12 @@ def fit_space(corpus: DataFrame, queries: DataFrame, rank: int, seed: int = 0) -
         _sum_over_passages(texts, _count_features, np.zeros(FEATURES + 1, np.int64))
         for texts in (corpus, queries)
     )
-    in_both = in_corpus + in_queries
-    idf = np.log((in_both[FEATURES] + 2) / (in_both[:FEATURES] + 1)).astype(np.float32)
+    # A term that few queries have stays telling, however often the corpus has copied it.
+    idf = np.maximum(_idf(in_corpus + in_queries), _idf(in_queries))
     used = in_queries[:FEATURES] > 0
     basis_row = np.where(used, np.cumsum(used) - 1, -1)
     if not used.any():
-        return LatentSpace(idf, basis_row, np.zeros((0, 0), np.float32))
+        return LatentSpace(idf, basis_row, np.zeros((0, 1), np.float32))
 
     def mean_gram(texts: DataFrame, counts: np.ndarray, test: np.ndarray) -> np.ndarray:
         trial = LatentSpace(idf, basis_row, np.ascontiguousarray(test, np.float32))
@@ -148,11 +171,14 @@ def fit_space(corpus: DataFrame, queries: DataFrame, rank: int, seed: int = 0) -
     strengths, axes = np.linalg.eigh(test.T @ sketch)
     solid = strengths > 1e-5 * strengths.max()
     factor = sketch @ (axes[:, solid] / np.sqrt(strengths[solid]))
-    directions, singular_values, _ = np.linalg.svd(factor, full_matrices=False)
-    basis = (directions / singular_values)[:, :rank]
+    basis = np.linalg.svd(factor, full_matrices=False).U[:, :rank]
     return LatentSpace(idf, basis_row, np.ascontiguousarray(basis, np.float32))
 
 
+def _idf(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts[FEATURES] + 2) / (counts[:FEATURES] + 1)).astype(np.float32)
+
+
 def _count_features(passages: Passages, total: np.ndarray) -> None:
     """Count the passages that have each feature and, in the last cell, all passages."""
     total[:FEATURES] += np.bincount(passages.counts.columns, minlength=FEATURES)
