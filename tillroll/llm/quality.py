@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -12,38 +11,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.batches import per_batch, pieces, text_of, unused_name, with_fields
-from tillroll.llm.terms import Ragged, characters, hashed_terms
-from tillroll.workspace import written
+from tillroll.llm.batches import per_batch, text_of, unused_name, with_fields
+from tillroll.llm.languages import (
+    CHARACTER_CLASSES,
+    COMMON_WORDS,
+    REFERENCE_COLUMNS,
+    SYMBOLS,
+    WORD_BUCKETS,
+    Reference,
+    fit_references,
+    histogram_inputs,
+    language_of,
+)
+from tillroll.llm.terms import Ragged
 
-CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "break", "punctuation", "symbol", "odd")
-SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
-COMMON_WORDS = 20
 # The references of this many of the largest languages go to every task. Others are joined in.
 MAJOR_LANGUAGES = 100
 
 _WHITE_SPACE = b" \t\n\v\f\r"
-# Words are counted in hash buckets. A common word outweighs whatever else is in its bucket.
-_WORD_BUCKETS = 1 << 14
-# The bucket of whatever stands between spaces without a letter or digit, as separators do.
-_LONE_SIGN = 0
-# The share of a character class is counted in steps of a thousandth, which gives its median.
-_SHARE_STEPS = 1000
-_CELLS = _WORD_BUCKETS + len(CHARACTER_CLASSES) * (_SHARE_STEPS + 1)
-_LANGUAGES_PER_TALLY = 64
 # A text may diverge by this many times what chance explains on average, on top of the limit.
 _CHANCE_MARGIN = 3
-
-_TALLY_COLUMNS = "lang string, cell int, weight double"
-_REFERENCE_COLUMNS = (
-    "lang string, documents bigint, class_shares array<double>, words array<int>,"
-    " word_shares array<double>"
-)
 _ASSESSMENT_TYPE = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
     " n_repeat_words bigint, base_failed boolean, kept boolean, nearest_lang string,"
@@ -51,16 +43,6 @@ _ASSESSMENT_TYPE = (
 )
 
 
-class Reference(NamedTuple):
-    """A language's usual shares of the character classes and of its common words' hash buckets."""
-
-    lang: str | None
-    documents: int
-    class_shares: Sequence[float]
-    words: Sequence[int]
-    word_shares: Sequence[float]
-
-
 class Limits(NamedTuple):
     """What a document must meet.
 
@@ -79,29 +61,15 @@ class Limits(NamedTuple):
     word_guard: int = 40
 
 
-def fit_references(docs: DataFrame, min_documents: int = 10, min_terms: int = 40) -> DataFrame:
-    """A ``Reference`` row for each ``lang`` with ``min_documents`` texts of ``min_terms`` or more.
-
-    All such texts count, each equally. The class shares are medians and no text gives one word more
-    than a sixth of its weight, so the corpus need not be clean. Null is a language of its own.
-    """
-    tallies = docs.select(_language(docs), text_of().alias("text")).mapInArrow(
-        partial(_tally, min_terms=min_terms), _TALLY_COLUMNS
-    )
-    cells = tallies.groupBy("lang", "cell").agg(F.sum("weight").alias("weight"))
-    references = cells.groupBy("lang").applyInArrow(_summarise, _REFERENCE_COLUMNS)
-    return written(references.where(F.col("documents") >= min_documents))
-
-
 def assess_quality(
     docs: DataFrame, references: DataFrame | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Add each whole ``text``'s counts, its distances from the nearest language, and a verdict.
 
     The counts are those of ``base_counts``; ``base_failed`` and ``kept`` follow from ``limits``.
-    ``references`` default to those of ``docs``. A text in a rare language is compared with its own,
-    and any other with the nearest of the ``MAJOR_LANGUAGES``, so that a wrong or null ``lang`` does
-    no harm. A text in a named language without a reference only faces the base rules.
+    ``references`` default to ``languages.fit_references(docs)``. A text in a rare language is
+    compared with its own, and any other with the nearest of the ``MAJOR_LANGUAGES``, so a wrong
+    or null ``lang`` does no harm. One in a named language without a reference faces the base rules.
 
     Null and empty texts have no words and fail. A distance is null where its guard applies. Rows
     are judged each on its own, so repeated rows and empty tables need no care. Other columns stay,
@@ -160,100 +128,6 @@ def _repeated_words(words: list[bytes]) -> int:
     return covered
 
 
-def _character_class(character: str) -> int:
-    category = unicodedata.category(character)
-    if character.isspace():
-        name = "break" if character == "\n" else "space"
-    elif character.isupper():
-        name = "capital"
-    elif character in SYMBOLS:
-        name = "symbol"
-    else:
-        names = {"L": "letter", "M": "letter", "N": "digit", "P": "punctuation", "S": "symbol"}
-        name = names.get(category[0], "odd")
-    return CHARACTER_CLASSES.index(name)
-
-
-def _histogram_inputs(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
-    """Each text's count of every character class, and the buckets of its terms and lone signs."""
-    classes, terms = characters(texts, _character_class, np.uint8), hashed_terms(texts)
-
-    def is_any(*names: str) -> np.ndarray:
-        return np.isin(CHARACTER_CLASSES, names).take(classes.values)
-
-    starts = np.flatnonzero(np.diff(is_any("space", "break"), prepend=True))[::2]
-    signs = starts[~np.logical_or.reduceat(is_any("letter", "capital", "digit"), starts)]
-    sign_offsets = np.searchsorted(signs, classes.offsets)
-    places = np.repeat(terms.offsets[:-1], np.diff(sign_offsets))
-    buckets = np.insert(np.maximum(terms.values & (_WORD_BUCKETS - 1), 1), places, _LONE_SIGN)
-    words = Ragged(buckets, terms.offsets + sign_offsets)
-    return classes.histograms(len(CHARACTER_CLASSES)), words
-
-
-def _language(docs: DataFrame) -> Column:
-    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
-
-
-def _tally(batches: Iterator[pa.RecordBatch], min_terms: int) -> Iterator[pa.RecordBatch]:
-    """Sum a task's word shares and count its class shares, per language."""
-    totals = defaultdict(partial(np.zeros, _CELLS))
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        while totals:
-            lang, total = totals.popitem()
-            cells = np.flatnonzero(total).astype(np.int32)
-            named = pa.repeat(pa.scalar(lang, pa.string()), len(cells))
-            yield pa.record_batch({"lang": named, "cell": cells, "weight": total[cells]})
-
-    for piece in (piece for batch in batches for piece in pieces(batch)):
-        texts, cells, weights = _cells(piece["text"], min_terms)
-        languages = piece["lang"].dictionary_encode(null_encoding="encode")
-        numbers = languages.indices.to_numpy()[texts]
-        for number, lang in enumerate(languages.dictionary.to_pylist()):
-            own = numbers == number
-            totals[lang] += np.bincount(cells[own], weights[own], _CELLS)
-            if len(totals) > _LANGUAGES_PER_TALLY:
-                yield from flush()
-    yield from flush()
-
-
-def _cells(texts: pa.Array, min_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What each text of ``min_terms`` or more adds to which cells of its language's tally."""
-    classes, words = _histogram_inputs(texts)
-    pairs, counts = np.unique(words.owners() * _WORD_BUCKETS + words.values, return_counts=True)
-    word_texts, word_cells = np.divmod(pairs, _WORD_BUCKETS)
-    word_shares = np.minimum(counts / words.lengths[word_texts], 1 / 6)
-
-    class_texts, kinds = np.indices(classes.shape).reshape(2, -1)
-    steps = np.rint(_SHARE_STEPS * classes / classes.sum(axis=1, keepdims=True)).astype(int)
-    class_cells = _WORD_BUCKETS + kinds * (_SHARE_STEPS + 1) + steps.ravel()
-
-    owners = np.concatenate([word_texts, class_texts])
-    cells = np.concatenate([word_cells, class_cells])
-    weights = np.concatenate([word_shares, np.ones(classes.size)])
-    long_enough = words.lengths[owners] >= min_terms
-    return owners[long_enough], cells[long_enough], weights[long_enough]
-
-
-def _summarise(cells: pa.Table) -> pa.Table:
-    """A language's reference from its tally, which has at most ``_CELLS`` rows."""
-    total = np.bincount(cells["cell"].to_numpy(), cells["weight"].to_numpy(), _CELLS)
-    at_most = total[_WORD_BUCKETS:].reshape(len(CHARACTER_CLASSES), -1).cumsum(axis=1)
-    documents = at_most[0, -1]
-    medians = (at_most < documents / 2).sum(axis=1) / _SHARE_STEPS
-    commonest = np.argsort(-total[:_WORD_BUCKETS].round(6), kind="stable")
-    words = np.append(commonest[commonest != _LONE_SIGN][:COMMON_WORDS], _LONE_SIGN)
-    return pa.table(
-        {
-            "lang": cells["lang"][:1],
-            "documents": [int(documents)],
-            "class_shares": [medians],
-            "words": [words.astype(np.int32)],
-            "word_shares": [total[words] / documents],
-        }
-    )
-
-
 def _with_assessment(
     docs: DataFrame, name: str, references: DataFrame | None, limits: Limits
 ) -> DataFrame:
@@ -263,15 +137,15 @@ def _with_assessment(
     named = [reference for reference in major if reference.lang is not None]
 
     if len(named) < MAJOR_LANGUAGES:
-        docs = docs.withColumn(name, F.lit(None).cast(T.DataType.fromDDL(_REFERENCE_COLUMNS)))
+        docs = docs.withColumn(name, F.lit(None).cast(T.DataType.fromDDL(REFERENCE_COLUMNS)))
     else:
         rare = references.where(~F.col("lang").isin([reference.lang for reference in named]))
         own = rare.select(F.struct("*").alias(name))
-        docs = docs.join(own, _language(docs) == F.col(name)["lang"], "left")
+        docs = docs.join(own, language_of(docs) == F.col(name)["lang"], "left")
 
     # Texts that no language was found for are often junk, so they are a reference of last resort.
     assess = partial(_assess, major=named or major, limits=limits)
-    rows = F.struct(_language(docs), text_of().alias("text"), F.col(name).alias("own"))
+    rows = F.struct(language_of(docs), text_of().alias("text"), F.col(name).alias("own"))
     return docs.withColumn(name, per_batch(assess, rows, _ASSESSMENT_TYPE))
 
 
@@ -298,9 +172,9 @@ def _compare(texts: pa.Array, references: Sequence[Reference], limits: Limits) -
     """For each text: whether it is within the limits, its nearest language, and both distances."""
     if not references:
         return [(True, None, None, None)] * len(texts)
-    classes, words = _histogram_inputs(texts)
+    classes, words = histogram_inputs(texts)
     common = np.unique([reference.words for reference in references])
-    columns = np.full(_WORD_BUCKETS, len(common))
+    columns = np.full(WORD_BUCKETS, len(common))
     columns[common] = np.arange(len(common))
     word_counts = Ragged(columns[words.values], words.offsets).histograms(len(common) + 1)
 
