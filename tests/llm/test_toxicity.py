@@ -11,6 +11,7 @@ from tests.llm.support import (
     document,
     documents,
     frame,
+    numbered_documents,
     odd_documents,
     prose,
     sample_rows,
@@ -60,6 +61,14 @@ def test_grades_are_learned_from_odd_labels_and_given_to_odd_rows(spark):
     assert_columns_survive(scored[0], ["grade", "toxic"])
 
 
+def test_a_crowd_of_toxic_copies_does_not_taint_their_harmless_words(spark):
+    texts = [graded_text(n, n % 2) for n in range(120)] + [graded_text(999, 1)] * 200
+    labels = frame(spark, [(n, int(n % 2 or n >= 120)) for n in range(320)], LABEL_COLUMNS)
+    model = fit_severity(numbered_documents(spark, texts), labels, max_entries=2000)
+    tested = numbered_documents(spark, [graded_text(999, 0), graded_text(500, 1)])
+    assert [row.toxic for row in sorted(score_toxicity(tested, model).collect())] == [False, True]
+
+
 def test_held_out_sample_labels_are_predicted(spark):
     docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0

@@ -22,6 +22,7 @@ _LENGTH_PRIOR = 50
 # A word is tried as a feature if it sets some grades apart by this many standard errors.
 _MIN_CLARITY = 2.5
 _FEATURE_BITS = 31
+_SKETCH_WORDS = 6
 _FEATURES_TYPE = "array<struct<feature: int, value: float>>"
 _SCORE_TYPE = (
     "expected_severity double, grade int, toxic_probability double, toxic boolean,"
@@ -70,8 +71,8 @@ def fit_severity(
     words, and the toxic examples with more of them than the median one become grade 2.
 
     Labels with a null id or grade, or without a document, are ignored. An id with several labels
-    has the highest, and one with several texts the least. If fewer than two grades remain, the
-    model gives every text that one, or zero, and a warning is logged.
+    has the highest, and one with several texts the least. Copies of a text count once per grade. If
+    fewer than two grades remain, every text gets that one, or zero, and a warning is logged.
     """
     sample = _featurised_sample(docs, labels, grade, max_examples)
     known = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
@@ -144,7 +145,13 @@ def _featurised_sample(docs: DataFrame, labels: DataFrame, grade: str, size: int
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
     unique = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     features = per_batch(_feature_lists, F.col("text"), _FEATURES_TYPE)
-    return written(unique.select("doc_id", "grade", features.alias("features")))
+    sample = written(unique.select("doc_id", "grade", features.alias("features")))
+
+    # Features are sorted by hash, so the first few are a MinHash sketch that copies share.
+    sketch = F.slice("features.feature", 1, _SKETCH_WORDS)
+    alike = sample.groupBy("grade", sketch, F.when(F.size(sketch) == 0, F.col("doc_id")))
+    firsts = alike.agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    return sample.join(F.broadcast(written(firsts)), "doc_id", "left_semi")
 
 
 def _telling_features(
