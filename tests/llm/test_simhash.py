@@ -22,6 +22,7 @@ from tests.llm.support import (
 )
 from tillroll.llm import bitslice, simhash
 from tillroll.llm.queries import simhash_groups
+from tillroll.workspace import written
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -111,5 +112,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_columns_survive(kept[0])
 
 
+def test_dropping_shuffles_the_texts_only_once(spark):
+    docs = written(documents(spark, [document(n, prose(n % 2, 9)) for n in range(4)]))
+    with support.settings(spark, support.AS_IF_LARGE):
+        plan = support.final_plan(simhash.drop_near_duplicates(docs))
+    above_the_texts = plan[: plan.index("FileScan")]
+    assert "SortMergeJoin" in above_the_texts and above_the_texts.count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []

@@ -73,9 +73,11 @@ def drop_near_duplicates(
 
     # Spark cuts each partition down to one row per key before it shuffles for this window.
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*_others(docs)))))
-    numbered = docs.withColumn(key, identity).withColumn(copy, F.row_number().over(repeats))
-    unique = numbered.where(F.col(copy) == 1)
-    return unique.join(followers.select(key), key, "left_anti").drop(key, copy)
+    # As text, the key has one type on both sides, so the join reuses the window's shuffle.
+    keyed = docs.withColumn(key, identity.cast("string"))
+    unique = keyed.withColumn(copy, F.row_number().over(repeats)).where(F.col(copy) == 1)
+    dropped = followers.select(F.col(key).cast("string"))
+    return unique.join(dropped, key, "left_anti").drop(key, copy)
 
 
 def near_links(
