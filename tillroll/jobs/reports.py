@@ -140,7 +140,7 @@ def archives_to_reports(
     summary. A second or resumed run reuses finished staging and gives the same reports.
     """
     staging_dir = f"{out_dir}/staging"
-    stage_archives(spark, archives_dir, staging_dir)
+    stage_archives(spark, archives_dir, staging_dir, typed=True)
     reports, summary = build_reports(read_staged_lines(spark, staging_dir), home, prefix)
     write_reports(spark, reports, f"{out_dir}/reports")
     return summary

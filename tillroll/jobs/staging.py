@@ -1,15 +1,16 @@
 """Convert delivered archives of workbooks into one staged CSV data set, each archive once.
 
-A staging folder holds ``rows`` (the CSV), ``lines`` (the CSV read back and typed, as Parquet),
-``ledger`` (one row per archive seen) and ``unusable`` (the archives that gave nothing, by name).
-Each run that finds new archives adds one batch to each of the first three. Rows count only once
-their ledger batch is finished, so the next run rebuilds whatever a stop left behind.
+A staging folder holds ``rows`` (the CSV), perhaps ``lines`` (the CSV typed, as Parquet), ``ledger``
+(one row per archive seen) and ``unusable`` (the archives that gave nothing, by name). Each run that
+finds new archives adds one batch to each of the first three. Rows count only once their ledger
+batch is finished, so the next run rebuilds whatever a stop left behind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.filesystem import exists
 from tillroll.operators.cleaning import select_lines
 from tillroll.schema import FILE_COLUMNS, LINE_SCHEMA, TEXT_COLUMNS
 from tillroll.sinks.batches import BatchTable, batch_path
@@ -31,15 +32,22 @@ _CSV_SCHEMA = T.StructType(
 )
 
 
-def stage_archives(spark: SparkSession, archives_dir: str, staging_dir: str) -> DataFrame:
+def stage_archives(
+    spark: SparkSession, archives_dir: str, staging_dir: str, typed: bool = False
+) -> DataFrame:
     """Stage the archives that the ledger does not name yet, and return the whole ledger.
 
     An archive is known by its path in ``archives_dir``; deliver a corrected one under a new name.
+    From the first run that is ``typed``, the folder also keeps what ``read_staged_lines`` reads.
     """
-    ledger = _ledger(spark, staging_dir)
+    ledger, lines = _ledger(spark, staging_dir), _lines(spark, staging_dir)
+    typed = typed or exists(spark, lines.folder)
+    if typed:
+        for batch in range(lines.next_batch(), ledger.next_batch()):
+            _type_rows(spark, staging_dir, batch)
     pending = _pending_archives(spark, archives_dir, ledger.read())
     if pending is not None:
-        _stage_batch(pending, staging_dir, ledger)
+        _stage_batch(pending, staging_dir, ledger, typed)
     archives = ledger.read()
     report_unusable_files(archives, f"{staging_dir}/unusable", usable=STAGED)
     return archives
@@ -72,6 +80,12 @@ def _read_rows(spark: SparkSession, staging_dir: str, batches: list[int]) -> Dat
     return read_written_csv(spark, paths, _CSV_SCHEMA).toDF("file_name", "row_no", *TEXT_COLUMNS)
 
 
+def _type_rows(spark: SparkSession, staging_dir: str, batch: int) -> DataFrame:
+    lines = _lines(spark, staging_dir)
+    lines.write(select_lines(_read_rows(spark, staging_dir, [batch]), keep=["file_name"]), batch)
+    return lines.read_batches([batch])
+
+
 def _pending_archives(spark: SparkSession, archives_dir: str, seen: DataFrame) -> DataFrame | None:
     """The archives not ``seen`` before, or None. Older files than those are not even opened."""
     pending = written(list_folder(spark, archives_dir).join(seen, "file_name", "left_anti"))
@@ -84,14 +98,16 @@ def _pending_archives(spark: SparkSession, archives_dir: str, seen: DataFrame) -
     return filled.unionByName(pending.where(F.col("size") == 0)).drop("size", "modified_at")
 
 
-def _stage_batch(archives: DataFrame, staging_dir: str, ledger: BatchTable) -> None:
+def _stage_batch(archives: DataFrame, staging_dir: str, ledger: BatchTable, typed: bool) -> None:
     spark, batch = archives.sparkSession, ledger.next_batch()
     scan = zipped_workbook_scan(archives)
     rows = data_rows(scan).toDF(*_CSV_SCHEMA.fieldNames())
     write_csv(rows, _rows_path(staging_dir, batch))
     # Counting what can be read back, rather than what was sent, proves the write.
-    lines = _lines(spark, staging_dir)
-    lines.write(select_lines(_read_rows(spark, staging_dir, [batch]), keep=["file_name"]), batch)
-    counts = lines.read_batches([batch]).groupBy("file_name").agg(F.count("*").alias("staged_rows"))
+    if typed:
+        read_back = _type_rows(spark, staging_dir, batch)
+    else:
+        read_back = _read_rows(spark, staging_dir, [batch])
+    counts = read_back.groupBy("file_name").agg(F.count("*").alias("staged_rows"))
     entries = file_statuses(scan).replace(OK, STAGED, "status").join(counts, "file_name", "left")
     ledger.write(entries.fillna({"staged_rows": 0}), batch)
