@@ -145,7 +145,7 @@ def fit_space(corpus: DataFrame, queries: DataFrame, rank: int, seed: int = 0) -
 
     It is the one-pass Nyström form of the randomised SVD (Halko, Martinsson and Tropp, "Finding
     structure with randomness", 2011). Executors multiply a random test matrix by ``A.T @ A``, first
-    for the queries alone, which aims it cheaply, and then for everything. The driver only sees
+    for the queries alone, which aims it cheaply, and then for everything. Spark's driver only sees
     matrices of at most ``FEATURES`` rows. The corpus is read twice and never shuffled.
     """
     in_corpus, in_queries = (

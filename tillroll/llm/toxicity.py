@@ -62,7 +62,7 @@ def fit_severity(
 ) -> SeverityModel:
     """Learn the integer column ``grade`` of ``labels``, where zero is harmless, from the texts.
 
-    The fit runs on the driver and is bounded three ways. It takes ``max_examples`` labelled ids,
+    The fit runs in one process and is bounded three ways. It takes ``max_examples`` labelled ids,
     drawn by hash. Of their words it takes the ``max_features`` that go most clearly with the grade,
     and of those only as many as fill ``max_entries`` cells of the matrix. The least clear bear the
     whole L1 ``penalty`` and the clearest hardly any, so synonyms do not crowd each other out.
