@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from tests.support import data_dir
 from tillroll.llm import ordinal
 from tillroll.llm.queries import toxicity_severity
 from tillroll.llm.tables import read_table
+from tillroll.llm.terms import terms_and_stems
 from tillroll.llm.toxicity import fit_severity, score_toxicity
 
 # Made-up words that stand for abuse of each grade.
@@ -69,6 +71,26 @@ def test_a_crowd_of_toxic_copies_does_not_taint_their_harmless_words(spark):
     assert [row.toxic for row in sorted(score_toxicity(tested, model).collect())] == [False, True]
 
 
+def test_words_share_a_stem_exactly_if_they_begin_alike():
+    texts = pa.array(["Zonk, zonked!", "", "zon 漢字漢字 zone", "ZONKEDLY"])
+    words, fours, sixes = terms_and_stems(texts, (4, 6))
+    assert (fours.lengths.tolist(), sixes.lengths.tolist()) == ([2, 0, 1, 1], [1, 0, 0, 1])
+    assert (fours.values == fours.values[0]).tolist() == [True, True, False, True]
+    assert sixes.values[0] == sixes.values[1]
+    assert not set(words.values) & {*fours.values, *sixes.values}
+
+
+def test_an_unseen_form_of_a_known_insult_is_toxic(spark):
+    def text(seed: int, insult: str) -> str:
+        return " ".join([prose(seed, 60), *[insult] * 3])
+
+    texts = [text(n, f"grawlix{n}" * (n % 2)) for n in range(120)]
+    labels = frame(spark, [(n, n % 2) for n in range(120)], LABEL_COLUMNS)
+    model = fit_severity(numbered_documents(spark, texts), labels)
+    tested = numbered_documents(spark, [text(500, "gravel"), text(501, "grawlixing")])
+    assert [row.toxic for row in sorted(score_toxicity(tested, model).collect())] == [False, True]
+
+
 def test_held_out_sample_labels_are_predicted(spark):
     docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0

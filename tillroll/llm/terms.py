@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -57,16 +57,32 @@ def hashed_terms(texts: pa.Array) -> Ragged:
     A term is a run of letters, digits and marks, whatever their case. In scripts that are written
     without spaces, each wide character is a term.
     """
+    return next(terms_and_stems(texts, ()))
+
+
+def terms_and_stems(texts: pa.Array, stem_lengths: Sequence[int]) -> Iterator[Ragged]:
+    """The ``hashed_terms``, then for each length the hashed beginnings of all terms that long.
+
+    A stem's hash differs from that of a whole term with the same letters.
+    """
     codes, offsets = characters(texts, _letter_code, np.uint64)
     is_letter = codes != 0
     joins = (codes.astype(np.uint8) & 1).view(bool)
-    is_letter[1:] &= ~(joins[1:] & joins[:-1])
-    starts = np.flatnonzero(is_letter)
-
+    starts = np.flatnonzero(is_letter & ~(joins & np.roll(joins, 1)))
     codes *= _powers(_BASE, len(codes))
-    hashes = np.add.reduceat(codes, starts) * _powers(_INVERSE, len(codes))[starts]
-    hashes ^= hashes >> np.uint64(32)
-    return Ragged(hashes.view(np.int64), np.searchsorted(starts, offsets))
+    inverses = _powers(_INVERSE, len(codes))
+
+    def hashed(sums: np.ndarray, firsts: np.ndarray, salt: int) -> Ragged:
+        hashes = sums * inverses[firsts] + np.uint64(salt)
+        hashes ^= hashes >> np.uint64(32)
+        return Ragged(hashes.view(np.int64), np.searchsorted(firsts, offsets))
+
+    yield hashed(np.add.reduceat(codes, starts), starts, 0)
+
+    letters, before = np.add.reduceat(is_letter, starts), np.cumsum(codes) - codes
+    for length in stem_lengths:
+        firsts = starts[letters >= length]
+        yield hashed(before[firsts + length] - before[firsts], firsts, length)
 
 
 def _letter_code(character: str) -> int:

@@ -1,4 +1,4 @@
-"""Severity of toxic language, by ordinal regression on the words of a text."""
+"""Severity of toxic language, by ordinal regression on the words and word stems of a text."""
 
 from __future__ import annotations
 
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import per_batch, text_of, with_fields
 from tillroll.llm.ordinal import Examples, fit, level_probabilities
-from tillroll.llm.terms import hashed_terms
+from tillroll.llm.terms import terms_and_stems
 from tillroll.workspace import written
 
 log = logging.getLogger(__name__)
 
+# A word's first letters are features too, so that what is learned of one form holds for the others.
+STEM_LENGTHS = (4, 6)
+
 # Added to a text's length, so that one word does not decide a very short text.
 _LENGTH_PRIOR = 50
 # A word is tried as a feature if it sets some grades apart by this many standard errors.
@@ -63,9 +66,10 @@ def fit_severity(
     """Learn the integer column ``grade`` of ``labels``, where zero is harmless, from the texts.
 
     The fit runs in one process and is bounded three ways. It takes ``max_examples`` labelled ids,
-    drawn by hash. Of their words it takes the ``max_features`` that go most clearly with the grade,
-    and of those only as many as fill ``max_entries`` cells of the matrix. The least clear bear the
-    whole L1 ``penalty`` and the clearest hardly any, so synonyms do not crowd each other out.
+    drawn by hash. Of their words and stems it takes the ``max_features`` that go most clearly with
+    the grade, and of those only as many as fill ``max_entries`` cells of the matrix. The least
+    clear bear the whole L1 ``penalty`` and the clearest hardly any, so synonyms do not crowd each
+    other out.
 
     Labels that only say yes or no are refined if ``split_binary``: a first fit finds the abusive
     words, and the toxic examples with more of them than the median one become grade 2.
@@ -116,10 +120,11 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct hashed words, valued at the root of their share of it in percent."""
-    terms, mask = hashed_terms(texts), (1 << _FEATURE_BITS) - 1
-    pairs = terms.owners() << _FEATURE_BITS | terms.values & mask
-    pairs, counts = np.unique(pairs, return_counts=True)
+    """Each text's distinct words and stems, valued at the root of their share of it in percent."""
+    terms, *stems = terms_and_stems(texts, STEM_LENGTHS)
+    mask = (1 << _FEATURE_BITS) - 1
+    pairs = [kind.owners() << _FEATURE_BITS | kind.values & mask for kind in (terms, *stems)]
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
     owners = pairs >> _FEATURE_BITS
     values = np.sqrt(100 * counts / (terms.lengths[owners] + _LENGTH_PRIOR))
     return owners, (pairs & mask).astype(np.int32), values.astype(np.float32)
