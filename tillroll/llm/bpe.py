@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import cached_property
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -35,6 +36,21 @@ CHUNK_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Unicode, Python counts four separator controls as white space.
 _WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
 
+# The letters and numbers assigned after Unicode 16.0. To the ``tokenizers`` library they are signs.
+_TOO_NEW = re.compile(
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F]"
+)
+
 # A task remembers this many words, none longer than so many characters, and as many token pairs.
 _CACHE_ENTRIES = 600_000
 _CACHED_LENGTH = 64
@@ -128,10 +144,11 @@ class Tokenizer:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
     def _encode_word(self, word: str) -> bytes:
-        chunks = self._chunk_pattern.findall(word)
+        chunks = self._chunk_pattern.findall(word if word.isascii() else _TOO_NEW.sub("?", word))
         if len(chunks) == 1:
             return self._encode_chunk(word)
-        return b"".join(map(self._encoded.__getitem__, chunks))
+        cuts = accumulate(map(len, chunks), initial=0)
+        return b"".join([self._encoded[word[start:end]] for start, end in pairwise(cuts)])
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Find the last token of every prefix, then follow them back from the end."""
