@@ -122,3 +122,18 @@ def test_odd_rows(spark):
     redacted = pii.redact_personal_data(docs).select("text").collect()
     assert in_any_order(redacted) == in_any_order(texts)
     assert pii.find_personal_data(documents(spark, [])).collect() == []
+
+
+# The numbers and keys are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "redacted"),
+    [
+        ("+1 (202) 555-0143 4111111111111111.", "[ADJOINING_PHONE] [ADJOINING_CARD]."),
+        ("in 2023 4111 1111 1111 1111 12 26", "in 2023 [ADJOINING_CARD] 12 26"),
+        ("in 2019 2020 2021 2022 2024", "in 2019 2020 2021 2022 2024"),
+        (f"use AKIA{'X7' * 8}, or ghp_{'x7' * 18}", "use [ACCESS_KEY], or [ACCESS_KEY]"),
+        (f"SLOVAKIA{'X7' * 8} akia{'x7' * 8}", f"SLOVAKIA{'X7' * 8} akia{'x7' * 8}"),
+    ],
+)
+def test_values_without_a_cue_or_a_clear_border_are_redacted(text, redacted):
+    assert SCANNER.redact(text) == redacted

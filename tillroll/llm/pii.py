@@ -9,6 +9,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -32,6 +33,18 @@ _ASSIGNMENT = r"""["']? {0,3}[:=] {0,3}["']?"""
 _HOUSE_AND_STREET = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?,? (?:[A-Z][\w'-]{0,19} ){1,3}\Z")
 _IBAN = re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 _IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)")
+# A payment card's number as it is printed: unbroken, in fours, or in groups of 4, 6 and 5.
+_PRINTED_CARD = re.compile(
+    r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
+)
+# The published prefixes of AWS, GitHub, Slack and Stripe credentials, and what follows each.
+_KEY_FORMATS = {
+    "AKIA": r"[A-Z0-9]{16}",
+    "ghp_": r"[A-Za-z0-9]{36}",
+    "xoxb-": r"[A-Za-z0-9-]{20,100}",
+    "sk_live_": r"[A-Za-z0-9]{20,250}",
+}
+_ACCESS_KEY = "|".join(rf"\b{prefix}{rest}\b" for prefix, rest in _KEY_FORMATS.items())
 
 
 class Span(NamedTuple):
@@ -91,6 +104,12 @@ def _parse_iban(text: str, start: int, end: int, floor: int) -> Borders:
     return found and found.span()
 
 
+def _parse_printed_card(text: str, start: int, end: int, floor: int) -> Borders:
+    """Validates at once, so that after a failure the next group of digits is still tried."""
+    found = _PRINTED_CARD.match(text, start)
+    return found.span() if found and _is_card(found[0]) else None
+
+
 def _parse_street(text: str, start: int, end: int, floor: int) -> Borders:
     if text[end : end + 1].isalnum() or not text[start].isupper():
         return None
@@ -173,6 +192,10 @@ RULES = (
         _after_cue(_ASSIGNMENT, r"""[^\s"',;]{8,}+"""),
         _is_secret,
     ),
+    Rule("access_key", [prefix.lower() for prefix in _KEY_FORMATS], _from_anchor(_ACCESS_KEY)),
+    # A card or phone number beside other digits fails as a whole, and is found by its own shape.
+    Rule("adjoining_card", string.digits, _parse_printed_card),
+    Rule("adjoining_phone", "+", _from_anchor(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?![0-9])")),
 )
 KINDS = tuple(rule.kind for rule in RULES)
 # The kinds that need no cue and have a fixed syntax.
@@ -197,7 +220,8 @@ class Scanner:
         """All finds, in the order of the rules and then by position.
 
         Values of one kind are taken from the left and do not overlap. One that fails its
-        validation is passed over whole, so no part of a long number is tried again.
+        validation is passed over whole, so no part of a long number is tried again as that kind.
+        Where several rules find the very same stretch, the first names it.
         """
         found = [[] for _ in self._rules]
         floors = [0] * len(self._rules)
@@ -212,7 +236,10 @@ class Scanner:
                     floors[number] = borders[1]
                     if rule.is_valid(text[slice(*borders)]):
                         found[number].append(Span(rule.kind, *borders))
-        return [span for of_rule in found for span in of_rule]
+        distinct = {}
+        for span in chain.from_iterable(found):
+            distinct.setdefault((span.start, span.end), span)
+        return list(distinct.values())
 
     def redact(self, text: str) -> str:
         """The text with ``[KIND]`` for each find; overlapping finds share the first one's mark."""
