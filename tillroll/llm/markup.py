@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from enum import IntEnum
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 # Elements of the HTML standard: without content, with content that is not text, and blocks.
@@ -28,11 +29,13 @@ _FURNITURE_ROLES = set(
     " search".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies share sidebar social sponsor sponsored"
-    " subscribe".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs"
+    " comment comments consent cookie cookies disqus footer gdpr header masthead menu modal nav"
+    " navbar navigation newsletter notice pagination popup promo related replies share sidebar"
+    " signup social sponsor sponsored subscribe".split()
 )
+# A site's own title and motto stand under these words, and are never an article.
+_MASTHEAD_WORDS = {"banner", "header", "masthead"}
 # Elements, and words in a class or id, that mark the main part of a page and the article itself.
 _MAIN_WORDS = {"content", "main"}
 _ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
@@ -44,9 +47,14 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+# Text lies in the open, in certain furniture, or in a numbered box. That is a form, or an element
+# that only its class or id marks as furniture, and it may turn out to wrap the whole article.
+_OPEN, _CERTAIN_FURNITURE = 0, -1
+
 
 class Line(NamedTuple):
     """A block's text, and whether it is a paragraph, heading or the like of a marked article."""
@@ -71,7 +79,7 @@ class _Context(NamedTuple):
     part: _Part = _Part.PAGE
     in_link: bool = False
     in_title_box: bool = False
-    is_furniture: bool = False
+    box: int = _OPEN
 
 
 def text_lines(html: str, trust_markup: bool = True) -> list[Line]:
@@ -80,11 +88,13 @@ def text_lines(html: str, trust_markup: bool = True) -> list[Line]:
     Tags, comments, scripts and styles never give text. With ``trust_markup``, neither do hidden
     elements, those marked as menus, adverts and the like, lines of nothing but links outside the
     article, and anything outside a marked main part that has the title or a quarter of the text.
+    A form or an element such as ``<div class="sidebar-right">`` stays if it wraps the article.
     """
-    everything, starts = [], []
-    for fragments in _blocks(html):
+    blocks, everything, starts = list(_blocks(html)), [], []
+    home = _article_box(blocks)
+    for fragments in blocks:
         if trust_markup:
-            fragments = [(text, context) for text, context in fragments if not _is_dropped(context)]
+            fragments = [(text, context) for text, context in fragments if _is_kept(context, home)]
         contexts = [context for text, context in fragments if text.strip()]
         if not contexts:
             continue
@@ -102,14 +112,29 @@ def _main_part(lines: list[Line], starts: list[_Context]) -> list[Line]:
     size, placed = sum(len(line.text) for line in lines), list(zip(lines, starts))
     for part in (_Part.ARTICLE, _Part.MAIN):
         marked = [(line, start) for line, start in placed if start.part >= part]
-        has_title = len(marked) > 1 and any(start.block == "h1" for _, start in marked)
-        if has_title or 4 * sum(len(line.text) for line, _ in marked) >= size:
+        if len(marked) > 1 and any(start.block == "h1" for _, start in marked):
+            return [line for line, _ in marked]
+        if 4 * sum(len(line.text) for line, _ in marked) >= size:
             return [line for line, start in placed if start.part >= part or start.block == "h1"]
     return lines
 
 
-def _is_dropped(context: _Context) -> bool:
-    return context.is_furniture or (context.in_title_box and context.block not in _HEADINGS)
+def _article_box(blocks: list[list[tuple[str, _Context]]]) -> int:
+    """The box with a title and most text, if the open page has no title and under a quarter."""
+    titled = {context.box for block in blocks for _, context in block if context.block == "h1"}
+    titled.discard(_CERTAIN_FURNITURE)
+    if not titled or _OPEN in titled:
+        return _OPEN
+    sizes = Counter()
+    for text, context in chain.from_iterable(blocks):
+        if not context.in_link and context.block not in _HEADINGS:
+            sizes[context.box] += len(text.strip())
+    fullest = max(sorted(titled), key=sizes.__getitem__)
+    return fullest if sizes[fullest] > 4 * sizes[_OPEN] else _OPEN
+
+
+def _is_kept(context: _Context, home: int) -> bool:
+    return context.box == home and (not context.in_title_box or context.block in _HEADINGS)
 
 
 def _blocks(html: str) -> Iterator[list[tuple[str, _Context]]]:
@@ -121,7 +146,7 @@ def _blocks(html: str) -> Iterator[list[tuple[str, _Context]]]:
         while open_tags[tag] > max(remaining, 0):
             open_tags[stack.pop().tag] -= 1
 
-    for text, is_end, tag, attributes in _tokens(html):
+    for number, (text, is_end, tag, attributes) in enumerate(_tokens(html), start=1):
         if text:
             fragments.append((unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)), stack[-1]))
         if fragments and tag in _BLOCKS:
@@ -134,7 +159,7 @@ def _blocks(html: str) -> Iterator[list[tuple[str, _Context]]]:
                 close("p")
             if tag in _FAMILIES and _FAMILIES[tag] == _FAMILIES.get(stack[-1].block):
                 close(stack[-1].block)
-            stack.append(_enter(stack[-1], tag, attributes))
+            stack.append(_enter(stack[-1], tag, attributes, number))
             open_tags[tag] += 1
     yield fragments
 
@@ -152,22 +177,27 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
-def _enter(outer: _Context, tag: str, source: str) -> _Context:
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
+def _enter(outer: _Context, tag: str, source: str, number: int) -> _Context:
+    spelled = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+    attributes = {name: value.lower() for name, value in spelled.items()}
     is_main = tag == "main" or attributes.get("role") == "main"
-    words = set() if tag in ("html", "body") else _name_words(attributes)
+    words = set() if tag in ("html", "body") else _name_words(spelled)
     names = {tag, attributes.get("role"), attributes.get("itemprop"), *words}
     part = _Part.ARTICLE if names & _ARTICLE_WORDS else _Part(bool(names & _MAIN_WORDS))
-    marks = set() if is_main else _furniture_marks(tag, attributes) | (words & _FURNITURE_WORDS)
+    stated = _furniture_marks(tag, attributes)
+    marks = set() if is_main else stated | (words & _FURNITURE_WORDS)
     # An article's own header holds its title, besides bylines and the like.
     is_title_box = outer.part > _Part.PAGE and marks == {"header"}
+    box = _OPEN if is_main else outer.box
+    if marks and not is_title_box and box != _CERTAIN_FURNITURE:
+        box = _CERTAIN_FURNITURE if stated - {"form"} or marks & _MASTHEAD_WORDS else number
     return _Context(
         tag,
         tag if tag in _BLOCKS else outer.block,
         max(outer.part, part),
         outer.in_link or (tag == "a" and "href" in attributes),
         outer.in_title_box or is_title_box,
-        not is_main and (outer.is_furniture or (bool(marks) and not is_title_box)),
+        box,
     )
 
 
@@ -175,7 +205,8 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     """The words of the classes and id, but not of such names as "has-sidebar" or "tag-social"."""
     found = set()
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = re.findall(r"[a-z]+", name)
+        spellings = f"{name} {_CAMEL_HUMP.sub('-', name)}".lower()
+        words = [word.rstrip("0123456789") for word in re.findall(r"[a-z0-9]+", spellings)]
         if not {"category", "has", "no", "tag", "with"}.intersection(words):
             found.update(words)
     return found
@@ -183,6 +214,7 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
 
 def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
     marks = ({tag} & _FURNITURE) | ({attributes.get("role")} & _FURNITURE_ROLES)
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+    style = attributes.get("style", "").replace(" ", "")
+    if "hidden" in attributes or "display:none" in style or "visibility:hidden" in style:
         marks.add("hidden")
     return marks
