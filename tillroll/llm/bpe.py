@@ -11,14 +11,9 @@ from __future__ import annotations
 import json
 import math
 import os
-import re
-from array import array
-from collections.abc import Callable
 from functools import cached_property
-from itertools import accumulate, pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,48 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import per_batch, text_of
+from tillroll.llm.chunks import cut_chunks
+from tillroll.llm.suffixes import PairCache, SuffixAutomaton
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# How byte-level tokenizers cut text into chunks, across which no token reaches.
-CHUNK_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# No chunk runs on into white space, so texts are first cut there, which is far quicker. Unlike
-# Unicode, Python counts four separator controls as white space.
-_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
-
-# The letters and numbers assigned after Unicode 16.0. To the ``tokenizers`` library they are signs.
-_TOO_NEW = re.compile(
-    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
-    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
-    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
-    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
-    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
-    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
-    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
-    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
-    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
-    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
-    r"\U0003D000-\U0003FC3F]"
-)
-
-# A task remembers this many words, none longer than so many characters, and as many token pairs.
-_CACHE_ENTRIES = 600_000
-_CACHED_LENGTH = 64
-
-
-class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full."""
-
-    def __init__(self, function: Callable):
-        self._function = function
-
-    def __missing__(self, key):
-        value = self._function(key)
-        if len(self) >= _CACHE_ENTRIES:
-            self.clear()
-        if len(key) <= _CACHED_LENGTH:
-            self[key] = value
-        return value
+
+# Chunks advance side by side, a byte at a time. This many of a batch's longest go one by one
+# instead, so that a few long chunks cannot cause many nearly empty steps.
+_LONGEST_ALONE = 64
 
 
 class Tokenizer:
@@ -81,7 +42,7 @@ class Tokenizer:
         self._spellings = [b""] * (max([*ids.values(), *added.values()]) + 1)
         for spelling, token in [*ids.items(), *((s.encode(), t) for s, t in added.items())]:
             self._spellings[token] = spelling
-        self._lengths = list(map(len, self._spellings))
+        self._lengths = np.array(list(map(len, self._spellings)))
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
 
         # The rank and the two parts of the merge that makes each token, if BPE can ever make it.
@@ -90,6 +51,7 @@ class Tokenizer:
             parts = ids[left], ids[right]
             if all(part in self._origins for part in parts) and self._stay_apart(*parts, rank):
                 self._origins[ids[left + right]] = (rank, *parts)
+        self._suffixes = SuffixAutomaton({self._spellings[token]: token for token in self._origins})
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "Tokenizer":
@@ -115,24 +77,21 @@ class Tokenizer:
         )
 
     def __getstate__(self) -> dict:
-        """Each task builds its own automaton and caches."""
+        """Each task builds its own caches."""
         return {name: value for name, value in vars(self).items() if not hasattr(type(self), name)}
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        encoded = []
-        for position, section in enumerate(self._added_pattern.split(text)):
-            if position % 2:
-                encoded.append(array("i", [self._added[section]]).tobytes())
-            else:
-                encoded += map(self._encoded.__getitem__, _WORD.findall(section))
-        return np.frombuffer(b"".join(encoded), np.int32)
+        return self.encode_batch(pa.array([text])).flatten().to_numpy()
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
-        """A list of ids for each text."""
-        encoded = [self.encode(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(encoded))
+        """A list of ids for each text. Each distinct chunk of the batch is encoded once."""
+        sections = [self._added_pattern.split(text) for text in texts.to_pylist()]
+        chunks = cut_chunks([section for of_text in sections for section in of_text], self._added)
+        distinct = chunks.values.dictionary_encode()
+        encoded = self._encode_chunks(distinct.dictionary).take(distinct.indices)
+        first_chunks = chunks.offsets.take(np.cumsum([0, *map(len, sections)]))
+        return pa.ListArray.from_arrays(encoded.offsets.take(first_chunks), encoded.values)
 
     def decode_batch(self, id_lists: pa.Array) -> list[str]:
         """A text for each list of ids. Unknown ids give nothing, and broken UTF-8 gives U+FFFD."""
@@ -143,28 +102,63 @@ class Tokenizer:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], spellings), b"")
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
-    def _encode_word(self, word: str) -> bytes:
-        chunks = self._chunk_pattern.findall(word if word.isascii() else _TOO_NEW.sub("?", word))
-        if len(chunks) == 1:
-            return self._encode_chunk(word)
-        cuts = accumulate(map(len, chunks), initial=0)
-        return b"".join([self._encoded[word[start:end]] for start, end in pairwise(cuts)])
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        """Find the last token of every prefix, then follow them back from the end."""
-        data = chunk.encode().decode("latin-1")
-        compatible, lengths = self._compatible, self._lengths
-        last = [None] * len(data)
-        for end, token in self._suffixes.iter(data):
-            if last[end] is None:
-                before = end - lengths[token]
-                if before < 0 or compatible[last[before], token]:
-                    last[end] = token
-        ids, end = array("i"), len(data) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end -= lengths[last[end]]
-        return ids[::-1].tobytes()
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """Find the last token of every prefix of each chunk, then follow them back from its end."""
+        sizes = pc.binary_length(chunks).to_numpy()
+        offsets = np.append(0, np.cumsum(sizes))
+        data = np.frombuffer(chunks.buffers()[2], np.uint8, offsets[-1])
+        # The id of the token that ends at each byte, or -1.
+        ending = np.full(len(data), -1, np.int32)
+
+        added = pc.index_in(chunks, pa.array(list(self._added), chunks.type))
+        is_added = added.is_valid().to_numpy(zero_copy_only=False)
+        added_ids = np.fromiter(self._added.values(), np.int32)
+        ending[offsets[1:][is_added] - 1] = added_ids[added.drop_null().to_numpy()]
+
+        longest_first = np.argsort(-sizes)
+        alone, together = np.split(longest_first[~is_added[longest_first]], [_LONGEST_ALONE])
+        for start, end in zip(offsets[alone], offsets[alone + 1]):
+            self._mark_one(data[start:end].tobytes(), ending[start:end])
+        self._mark_many(data, offsets[together], sizes[together], ending)
+        ends = np.flatnonzero(ending >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(ends, offsets), ending[ends])
+
+    def _mark_one(self, chunk: bytes, ending: np.ndarray) -> None:
+        """Write each token of a chunk into ``ending``, at its last byte."""
+        tables = self._lengths, self._suffixes.longest, self._suffixes.shorter
+        lengths, longest, shorter = map(memoryview, tables)
+        steps, compatible, last, state = self._steps, self._compatible, [], 0
+        for at, byte in enumerate(chunk):
+            state = steps[state, byte]
+            token = longest[state]
+            while lengths[token] <= at and not compatible[last[at - lengths[token]], token]:
+                token = shorter[token]
+            last.append(token)
+        at = len(chunk) - 1
+        while at >= 0:
+            ending[at] = last[at]
+            at -= lengths[last[at]]
+
+    def _mark_many(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ending: np.ndarray
+    ) -> None:
+        """``_mark_one`` for many chunks of ``data`` side by side, which are given longest first."""
+        lengths, last, states = self._lengths, np.empty_like(ending), np.zeros_like(starts)
+        for depth in range(sizes.max(initial=0)):
+            at = starts[: np.count_nonzero(sizes[: len(states)] > depth)] + depth
+            states = self._steps.of_all(states[: len(at)], data[at])
+            tokens = self._suffixes.longest[states]
+            while len(at):
+                last[at] = tokens
+                has_left = lengths[tokens] <= depth
+                at, tokens = at[has_left], tokens[has_left]
+                clashes = self._compatible.of_all(last[at - lengths[tokens]], tokens) == 0
+                at, tokens = at[clashes], self._suffixes.shorter[tokens[clashes]]
+        at = starts + sizes - 1
+        while len(at):
+            ending[at] = last[at]
+            at = at - lengths[last[at]]
+            at, starts = at[at >= starts], starts[at >= starts]
 
     def _stay_apart(self, left: int, right: int, before_rank: float = math.inf) -> bool:
         """Whether no merge below ``before_rank`` would cross the border between two tokens.
@@ -184,25 +178,12 @@ class Tokenizer:
         return False
 
     @cached_property
-    def _suffixes(self) -> ahocorasick.Automaton:
-        """An automaton that reports, after each byte, the tokens that are suffixes of the input."""
-        automaton = ahocorasick.Automaton()
-        for token in self._origins:
-            automaton.add_word(self._spellings[token].decode("latin-1"), token)
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _encoded(self) -> dict[str, bytes]:
-        return _Memo(self._encode_word)
-
-    @cached_property
-    def _compatible(self) -> dict[tuple[int, int], bool]:
-        return _Memo(lambda pair: self._stay_apart(*pair))
+    def _steps(self) -> PairCache:
+        return PairCache(self._suffixes.step)
 
     @cached_property
-    def _chunk_pattern(self) -> regex.Pattern:
-        return regex.compile(CHUNK_PATTERN)
+    def _compatible(self) -> PairCache:
+        return PairCache(self._stay_apart)
 
     @cached_property
     def _added_pattern(self) -> regex.Pattern:

@@ -16,6 +16,7 @@ from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,7 +144,7 @@ class _Flattener:
     def __init__(self, costs: TokenCosts, tokenizer: Tokenizer | None):
         self._costs, self._tokenizer = costs, tokenizer
         self._output, self._pending, self._loss_spans, self._attachments = [], [], [], []
-        self._length = self._tokens = 0
+        self._length = self._mark_tokens = 0
         self._learning = False
 
     def visit_turn(self, role: str, parts: list[dict | None]) -> None:
@@ -183,11 +184,14 @@ class _Flattener:
             self._loss_spans.append((self._length, self._length + len(text)))
         self._output += [text, control]
         self._length += len(text) + len(control)
-        self._tokens += tokens + (len(self._tokenizer.encode(text)) if self._tokenizer else 0)
+        self._mark_tokens += tokens
 
     def result(self) -> tuple:
         expanded = sum(tokens for *_, tokens in self._attachments)
-        total = self._tokens if self._tokenizer else None
+        total = None
+        if self._tokenizer:
+            texts = pa.array(self._output[::2], pa.string())
+            total = self._mark_tokens + len(self._tokenizer.encode_batch(texts).flatten())
         return "".join(self._output), self._loss_spans, self._attachments, expanded, total
 
     def _attach(self, kind: str, part: dict, tokens: int) -> None:

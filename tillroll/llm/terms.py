@@ -43,12 +43,17 @@ class Ragged(NamedTuple):
 def characters(texts: pa.Array, code: Callable[[str], int], dtype: type) -> Ragged:
     """The ``code`` of every character, and of a line break that is put after each text."""
     lines = [text + "\n" for text in texts.to_pylist()]
-    points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.intp)
+    return Ragged(coded("".join(lines), code, dtype), np.cumsum([0, *map(len, lines)]))
+
+
+def coded(text: str, code: Callable[[str], int], dtype: type) -> np.ndarray:
+    """The ``code`` of every character, worked out once for each distinct one."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)
     table = np.zeros(points.max(initial=0) + 1, dtype)
     table[points] = 1
     present = np.flatnonzero(table)
     table[present] = np.array([code(chr(point)) for point in present], dtype)
-    return Ragged(table.take(points), np.cumsum([0, *map(len, lines)]))
+    return table.take(points)
 
 
 def hashed_terms(texts: pa.Array) -> Ragged:
