@@ -1,13 +1,14 @@
 """New products to offer each customer, from what goes with the things they have bought."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_day
-from tillroll.operators.joins import attach, spread
+from tillroll.operators.graph import both_ways
+from tillroll.operators.joins import attach, spread_counted
 from tillroll.operators.ordering import top_ranked, with_position
-from tillroll.operators.overlap import item_sizes, memberships
-from tillroll.session import fixed_partitions
+from tillroll.operators.overlap import GROUPS_PER_OWNER, item_sizes, memberships
+from tillroll.operators.tallies import tally_lists
 from tillroll.workspace import written
 
 # One code is linked to another if it gives more evidence for it than this. All that a code
@@ -18,7 +19,8 @@ DOUBT_BASKETS = 5
 # The evidence that every code starts with, which lets popularity decide where links do not.
 BASE_EVIDENCE = 0.02
 
-_POSITIONS_PER_ROW = 1024
+# The candidates of a customer who owns more codes than this are shared among several tasks.
+_CODES_PER_PART = 2048
 # Votes are counted in whole billionths.
 _WHOLE_VOTE = 10**9
 
@@ -38,33 +40,19 @@ def product_recommendations(sales: DataFrame, n: int = 10, held_out_days: int =
     bought = memberships(history, "customer_id", "stock_code").toDF("customer_id", "item")
     catalogue = written(with_position(item_sizes(bought), [], [F.desc("size"), "item"]))
 
-    # Ranges keep a customer's codes together, so that their evidence is summed before the shuffle,
-    # and still split a customer who owns very many.
-    ranged = bought.repartitionByRange(fixed_partitions(sales.sparkSession), *bought.columns)
-    owned = written(_by_position(ranged, catalogue, "item"))
     placed = _by_position(history.select("invoice_no", "stock_code"), catalogue, "stock_code")
-    links = code_links(memberships(placed, "invoice_no", "position"))
-    links = written(links.toDF("position", "other_position", "evidence"))
+    by_invoice = spread_counted(placed, history.count(), "invoice_no")
+    links = code_links(memberships(by_invoice, "invoice_no", "position"))
 
-    linked = attach(owned, links, ["position"]).select(
-        "customer_id", F.col("other_position").alias("position"), "evidence"
-    )
-    candidates = (
-        linked.unionByName(_leading_positions(owned, n), allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "position")
-        .agg(F.sum("evidence").alias("evidence"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
-    score = (F.zeroifnull("evidence").cast("double") + BASE_EVIDENCE) * F.sqrt("size")
-    scored = attach(candidates, catalogue, ["position"]).withColumn("score", score)
+    shortlists = _shortlists(bought, written(_offers(links, catalogue)), n)
+    scored = attach(shortlists, catalogue, ["position"]).withColumn("score", _score())
     lists = top_ranked(scored, ["customer_id"], [F.desc("score"), "position"], n, "list_position")
     return lists.select("customer_id", "list_position", F.col("item").alias("stock_code"), "score")
 
 
 def _by_position(rows: DataFrame, catalogue: DataFrame, code: str) -> DataFrame:
     """Replace a column of codes by their ``position`` in the order of popularity."""
-    places = catalogue.select("item", "position").toDF(code, "position")
+    places = catalogue.select("item", F.col("position").cast("int")).toDF(code, "position")
     return attach(rows, places, [code]).drop(code)
 
 
@@ -77,26 +65,22 @@ def code_links(members: DataFrame) -> DataFrame:
     few pairs that the narrow ones have brought within reach, and the sums stay exact.
     """
     widths = members.groupBy("group").agg(F.count("*").alias("width"))
-    vote = F.expr(f"{_WHOLE_VOTE} div nullif(width - 1, 0)")
-    entries = written(attach(members, widths, ["group"]).withColumn("vote", vote))
-    is_wide = F.col("width") - 1 > 2 / LINK_EVIDENCE
-    items = entries.groupBy("item").agg(
-        ((F.count("*") + DOUBT_BASKETS) * _WHOLE_VOTE).alias("all_votes"),
-        F.sum(F.when(is_wide, F.col("vote")).otherwise(0)).alias("wide_votes"),
+    wide_groups = written(widths.where(F.col("width") - 1 > 2 / LINK_EVIDENCE))
+    entries = attach(members, wide_groups, ["group"], "left").withColumn("vote", _vote())
+    is_wide = F.col("width").isNotNull()
+    items = written(
+        entries.groupBy("item").agg(
+            ((F.count("*") + DOUBT_BASKETS) * _WHOLE_VOTE).alias("all_votes"),
+            F.zeroifnull(F.sum("vote")).alias("wide_votes"),
+            F.ceil(F.count("*") / GROUPS_PER_OWNER).alias("owners"),
+        )
     )
 
     def suffice(votes: Column) -> Column:
         return votes > LINK_EVIDENCE * F.col("all_votes")
 
-    narrow = spread(entries.where(~is_wide), "group").groupBy("group", "vote")
-    tallies = (
-        narrow.agg(F.collect_list("item").alias("items"))
-        .select(F.explode("items").alias("item"), "items", "vote")
-        .select("item", F.explode("items").alias("other"), "vote")
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.sum("vote").alias("vote"))
-    )
+    narrow = attach(entries.where(~is_wide).select("group", "item"), items, ["item"])
+    tallies = _narrow_votes(narrow, members.count())
     in_reach = suffice(F.col("vote") + F.col("wide_votes"))
     pairs = written(attach(tallies, items, ["item"]).where(in_reach))
 
@@ -114,13 +98,94 @@ def code_links(members: DataFrame) -> DataFrame:
     )
 
 
-def _leading_positions(owned: DataFrame, n: int) -> DataFrame:
-    """Per customer, enough places of the popularity order to hold ``n`` codes they do not own.
+def _vote() -> Column:
+    return F.expr(f"{_WHOLE_VOTE} div nullif(width - 1, 0)")
+
+
+def _narrow_votes(entries: DataFrame, load: int) -> DataFrame:
+    """The summed ``vote`` of ``item`` and ``other``, wherever it could link one to the other.
+
+    The sum is the same both ways, so only the item that needs less for a link tallies it.
+    """
+    need = F.floor(LINK_EVIDENCE * F.col("all_votes")) - F.col("wide_votes")
+    basket = Window.partitionBy("group").orderBy(F.desc("need"), "item")
+    whole = basket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    needier = basket.rowsBetween(Window.unboundedPreceding, -1)
+    lists = (
+        spread_counted(entries.select("group", "item", "owners", need.alias("need")), load, "group")
+        .withColumns(
+            {"width": F.count("*").over(whole), "partners": F.collect_list("item").over(needier)}
+        )
+        .withColumns(
+            {
+                "weight": _vote(),
+                "salt": F.pmod(F.xxhash64("group"), "owners"),
+                # One of several owners sees only part of a sum, and so can rule nothing out.
+                "least": F.when(F.col("owners") == 1, F.col("need")).otherwise(0),
+            }
+        )
+    )
+    votes = both_ways(tally_lists(lists, load).toDF("a", "b", "vote"))
+    return votes.withColumnsRenamed({"node": "item", "neighbour": "other"})
+
+
+def _score() -> Column:
+    return (F.zeroifnull("evidence").cast("double") + BASE_EVIDENCE) * F.sqrt("size")
+
+
+def _offers(links: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``own`` position and its few ``links``, if any, in one array."""
+    sized = attach(links.toDF("own", "position", "evidence"), catalogue, ["position"])
+    link = F.struct("position", "size", "evidence")
+    packed = sized.groupBy("own").agg(F.collect_list(link).alias("links"))
+    return catalogue.select("item", F.col("position").alias("own")).join(packed, "own", "left")
+
 
-    A customer who owns much of the catalogue needs many, so the places are made in blocks.
+def _shortlists(bought: DataFrame, offers: DataFrame, n: int) -> DataFrame:
+    """Unowned ``position``s, with their ``evidence``, that include each customer's best ``n``.
+
+    Links travel packed, and are summed and ranked in the task that receives them. A customer who
+    owns very many codes is split into parts, by the position of the candidate.
     """
-    depths = owned.groupBy("customer_id").agg((F.count("*") + n).alias("depth"))
-    starts = F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))
-    blocks = spread(depths.withColumn("start", F.explode(starts)), "customer_id", "start")
-    end = F.least(F.col("start") + _POSITIONS_PER_ROW - 1, "depth")
-    return blocks.select("customer_id", F.explode(F.sequence("start", end)).alias("position"))
+    sizes = written(bought.groupBy("customer_id").agg(F.count("*").alias("codes")))
+    parts, part = F.ceil(F.col("codes") / _CODES_PER_PART), F.col("part")
+    large = written(sizes.where(parts > 1))
+
+    def part_of(position: Column) -> Column:
+        return (position - 1) % parts
+
+    # Merging leaves the buyers of a code side by side, so that its links compress in the shuffle.
+    owned = attach(attach(bought, offers.hint("merge"), ["item"]), large, ["customer_id"], "left")
+    is_whole, own = F.col("codes").isNull(), F.col("own")
+    touched = F.coalesce(F.array_append("links.position", own), F.array(own))
+    visited = F.when(is_whole, F.array(F.lit(0))).otherwise(
+        F.array_distinct(F.transform(touched, part_of))
+    )
+    in_part = F.filter("links", lambda link: part_of(link["position"]) == part)
+    links = F.when(is_whole, F.col("links")).otherwise(in_part).alias("links")
+    packed = owned.withColumn("part", F.explode(visited)).select("customer_id", "part", own, links)
+    # This far down the popularity order, ``n`` codes are sure not to be owned.
+    leading = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    places = F.sequence(part + 1, F.col("codes") + n, parts)
+
+    rows = packed.unionByName(leading, allowMissingColumns=True)
+    positions = F.when(own.isNull(), places).otherwise(touched)
+    link = F.get("links", F.col("index"))
+    # Each owned code also takes a leading place.
+    load = 2 * bought.count() + n * sizes.count()
+    candidates = (
+        spread_counted(rows, load, "customer_id", "part")
+        .select("*", F.posexplode(positions).alias("index", "position"))
+        .groupBy("customer_id", "part", "position")
+        .agg(
+            F.sum(link["evidence"]).alias("evidence"),
+            F.max(link["size"]).alias("size"),
+            F.count_if(F.col("position") == own).alias("owned"),
+        )
+        .where(F.col("owned") == 0)
+        .withColumn("is_linked", F.col("size").isNotNull())
+    )
+    # Unlinked codes have no score yet, but their order is that of their positions.
+    kind = ["customer_id", "part", "is_linked"]
+    best = top_ranked(candidates, kind, [_score().desc(), "position"], n, "place")
+    return best.select("customer_id", "position", "evidence")

@@ -1,14 +1,17 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import fixed_partitions
 
 # Rows of a few numbers each; this many make a broadcast table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# A task can sort or group this many rows of a few hundred bytes without spilling.
+ROWS_PER_TASK = 500_000
 
 
 def attach(
@@ -43,3 +46,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     merge into too few tasks.
     """
     return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
+
+
+def partitions_for(spark: SparkSession, load: int) -> int:
+    """The session's number of partitions, or more if ``load`` rows would overfill them."""
+    return max(fixed_partitions(spark), math.ceil(load / ROWS_PER_TASK))
+
+
+def spread_counted(rows: DataFrame, load: int, *keys: str) -> DataFrame:
+    """``spread`` for a step that holds ``load`` rows: more rows make more tasks, not larger ones.
+
+    Grouping by these keys, and any others, then happens only after the shuffle. Where few rows
+    merge, that spares each scanning task a hash table as large as all that it reads.
+    """
+    return rows.repartition(partitions_for(rows.sparkSession, load), *keys)
