@@ -64,3 +64,12 @@ def test_candidates_are_ranked_unshuffled_and_alike_when_split(spark, monkeypatc
     monkeypatch.setattr("tillroll.models.recommendations._CODES_PER_PART", 4)
     monkeypatch.setattr("tillroll.models.recommendations.GROUPS_PER_OWNER", 10)
     assert len(lists) == 500 and run(spark, "product_recommendations", folder)[0] == lists
+
+
+def test_only_screened_lines_are_joined_to_returns(spark, monkeypatch, folder):
+    sales, plans = run(spark, "sales_net_of_returns", folder)
+    assert not re.search("SortMergeJoin .*Left(Anti|Semi)", plans)
+    assert re.search(r"Exchange .*\n.*Project .*\n.*Filter .*\n.*BroadcastHashJoin", plans)
+    # A filter of one word is full, and lets every line through.
+    monkeypatch.setattr("tillroll.operators.screening.FILTER_WORDS", 1)
+    assert run(spark, "sales_net_of_returns", folder)[0] == sales
