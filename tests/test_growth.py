@@ -73,3 +73,10 @@ def test_only_screened_lines_are_joined_to_returns(spark, monkeypatch, folder):
     # A filter of one word is full, and lets every line through.
     monkeypatch.setattr("tillroll.operators.screening.FILTER_WORDS", 1)
     assert run(spark, "sales_net_of_returns", folder)[0] == sales
+
+
+def test_pairs_get_more_tasks_and_the_walk_leaves_its_routes_in_place(spark, monkeypatch, folder):
+    monkeypatch.setattr("tillroll.operators.joins.ROWS_PER_TASK", 90)
+    _, plans = run(spark, "anchor_products", folder)
+    assert re.search(r"hashpartitioning\(item, salt, 1\d\)", plans)
+    assert re.search(r"Join \[part\].*\n(.*- (Project|Filter) .*\n)*.*InMemoryTableScan", plans)

@@ -2,14 +2,17 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import attach, attach_counted, spread
+from tillroll.operators.joins import attach, attach_counted, partitions_for, spread_counted
 from tillroll.workspace import written
 
 # Steps of the walk between two tests for convergence, each of which also cuts the lineage.
 STEPS_PER_CHECK = 8
+# Parts of the graph are hashed to tasks; with several each, the tasks come out about even.
+_PARTS_PER_TASK = 4
+_STATE = ["id", "strength", "score", "last"]
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -63,10 +66,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
         .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    node_count, all_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    totals = nodes.agg(F.count("*"), F.sum("strength"), F.sum(F.col("neighbours") + 1))
+    node_count, all_strength, route_count = totals.first()
     if not node_count:
         return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
-    routes = written(_routes(edges, nodes))
     jump = (1 - damping) / node_count
     stepped = jump + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
 
@@ -81,31 +84,59 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     ]
     first_guess = jump + damping * F.col("strength") / all_strength
     state = nodes.withColumns({"score": first_guess, "last": first_guess})
-    for step, weight in enumerate(_chebyshev_weights(damping), start=1):
-        scores = state.select("id", "strength", "score", "last")
-        state = (
-            attach_counted(routes, scores, ["id"], node_count)
-            .groupBy(F.col("target").alias("id"))
-            .agg(*gathered)
-            .withColumn("score", weight * F.col("stepped") + (1 - weight) * F.col("before_last"))
-        )
-        if step % STEPS_PER_CHECK == 0:
-            state = written(state)
-            if _relative_error_bound(state, jump, damping) <= tolerance:
-                break
+    routes = _routes(edges, nodes, route_count).persist()
+    try:
+        sources = written(routes.select("part", "id").distinct())
+        for step, weight in enumerate(_chebyshev_weights(damping), start=1):
+            scores = attach_counted(sources, state.select(*_STATE), ["id"], node_count)
+            relaxed = weight * F.col("stepped") + (1 - weight) * F.col("before_last")
+            state = (
+                _with_scores(routes, scores, route_count)
+                .groupBy(F.col("target").alias("id"))
+                .agg(*gathered)
+                .withColumn("score", relaxed)
+            )
+            if step % STEPS_PER_CHECK == 0:
+                state = written(state)
+                if _relative_error_bound(state, jump, damping) <= tolerance:
+                    break
+    finally:
+        routes.unpersist()
     return nodes.join(state, "id").select("node", "neighbours", F.col("stepped").alias("score"))
 
 
-def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges in both directions, from ``id`` to ``target``, as numbers.
+def _routes(edges: DataFrame, nodes: DataFrame, route_count: int) -> DataFrame:
+    """The edges in both directions, from ``id`` to ``target``, as numbers, partitioned by ``part``.
+
+    An edge lies in the part of its end with fewer neighbours (Xie et al., "Distributed power-law
+    graph computing", 2014). That splits the hubs and keeps most other nodes in few parts. ``slot``
+    numbers the ids of a part in order, from 0.
 
     A weightless route to itself lets each node carry its own state through the same shuffle.
     """
     for end in "ab":
-        edges = attach(edges, nodes.select("node", "id").toDF(end, f"id_{end}"), [end])
-    links = both_ways(edges.select("id_a", "id_b", "weight").toDF("a", "b", "weight"))
-    loops = nodes.select("id", F.col("id").alias("target"), F.lit(0).alias("weight"))
-    return spread(loops.union(links.select("node", "neighbour", "weight")), "id", "target")
+        ends = nodes.select("node", "id", "neighbours").toDF(end, f"id_{end}", f"neighbours_{end}")
+        edges = attach(edges, ends, [end])
+    a_is_lesser = F.col("neighbours_a") <= F.col("neighbours_b")
+    home = F.when(a_is_lesser, F.col("id_a")).otherwise(F.col("id_b"))
+    links = both_ways(edges.select("id_a", "id_b", "weight", home).toDF("a", "b", "weight", "home"))
+    loops = nodes.select("id", "id", F.lit(0), "id").toDF("id", "target", "weight", "home")
+    parts = _PARTS_PER_TASK * partitions_for(edges.sparkSession, route_count)
+    routes = loops.union(links.select("node", "neighbour", "weight", "home")).select(
+        F.pmod(F.xxhash64("home"), F.lit(parts)).alias("part"), "id", "target", "weight"
+    )
+    slot = F.dense_rank().over(Window.partitionBy("part").orderBy("id")) - 1
+    return spread_counted(routes, route_count, "part").withColumn("slot", slot)
+
+
+def _with_scores(routes: DataFrame, scores: DataFrame, route_count: int) -> DataFrame:
+    """Each route with the state of its ``id``. Routes stay in place; a part is sent one array."""
+    states = F.sort_array(F.collect_list(F.struct(*_STATE))).alias("states")
+    packed = spread_counted(scores, route_count, "part").groupBy("part").agg(states)
+    state = F.col("states")[F.col("slot")]
+    return routes.join(packed.hint("shuffle_hash"), "part").select(
+        "target", "weight", *(state[name].alias(name) for name in _STATE)
+    )
 
 
 def _relative_error_bound(state: DataFrame, jump: float, damping: float) -> float:

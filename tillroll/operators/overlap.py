@@ -17,7 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import attach, spread
+from tillroll.operators.joins import attach, spread, spread_counted
+from tillroll.operators.tallies import tally_lists
 from tillroll.workspace import written
 
 # Deferring costs lookups, so groups up to this width are always tallied.
@@ -70,7 +71,8 @@ def overlapping_pairs(
         }
     )
 
-    pairs = _tally_partners(entries)
+    (reach,) = items.agg(F.zeroifnull(F.sum("reach"))).first()
+    pairs = _tally_partners(entries, reach // NARROW_GROUP)
     for side in "ab":
         pairs = attach(pairs, items.toDF(*(f"{c}_{side}" for c in items.columns)), [f"id_{side}"])
     within_reach = F.col("shared") + F.col("deferred_a") >= needed("size_a", "size_b")
@@ -83,7 +85,10 @@ def overlapping_pairs(
 def _plan_items(
     placed: DataFrame, min_shared: int, min_jaccard: Fraction, min_size: int
 ) -> DataFrame:
-    """Give eligible items an ``id`` that rises with size, and the width from which they defer."""
+    """Give eligible items an ``id`` that rises with size, and the width from which they defer.
+
+    An item's ``reach`` bounds the total length of its lists of partners.
+    """
     # The windows see one row per distinct group width, not one per group.
     item = Window.partitionBy("item")
     by_width = (
@@ -104,6 +109,7 @@ def _plan_items(
         .agg(
             F.min(F.when(defers, width)).alias("defers_from"),
             F.max(F.when(defers, this_wide).otherwise(0)).alias("deferred"),
+            F.sum(F.when(defers, NARROW_GROUP).otherwise(width) * F.col("groups")).alias("reach"),
         )
         .orderBy("size", "item")
         .withColumn("id", F.monotonically_increasing_id())
@@ -119,7 +125,7 @@ def _salt() -> Column:
     return F.pmod(F.xxhash64("group"), _owners("size")).alias("salt")
 
 
-def _tally_partners(entries: DataFrame) -> DataFrame:
+def _tally_partners(entries: DataFrame, load: int) -> DataFrame:
     """How many of its undeferred groups item ``id_a`` shares with each commoner item ``id_b``."""
     strips = F.ceil(F.col("width") / STRIP_WIDTH)
     own_strip = F.pmod(F.xxhash64("id"), strips)
@@ -133,26 +139,19 @@ def _tally_partners(entries: DataFrame) -> DataFrame:
     )
     partners = F.collect_list(F.when(F.col("strip") == own_strip, F.col("id"))).over(commoner)
     lists = (
-        spread(entries.withColumn("strip", F.explode(visited)), "group", "strip")
+        spread_counted(entries.withColumn("strip", F.explode(visited)), load, "group", "strip")
         .withColumn("partners", partners)
         .where(~F.col("is_deferred"))
         .select(
-            F.col("id").alias("id_a"),
+            F.col("id").alias("item"),
             _salt(),
             # One of several owners sees only part of a tally, and so can rule nothing out.
-            F.when(_owners("size") == 1, F.col("least_tally")).otherwise(1).alias("least_tally"),
+            F.when(_owners("size") == 1, F.col("least_tally")).otherwise(1).alias("least"),
+            F.lit(1).alias("weight"),
             "partners",
         )
     )
-    return (
-        spread(lists, "id_a", "salt")
-        .withColumn("id_b", F.explode("partners"))
-        .groupBy("id_a", "salt", "least_tally", "id_b")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= F.col("least_tally"))
-        .groupBy("id_a", "id_b")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    return tally_lists(lists, load).toDF("id_a", "id_b", "shared")
 
 
 def _add_deferred_groups(
