@@ -80,3 +80,10 @@ def test_pairs_get_more_tasks_and_the_walk_leaves_its_routes_in_place(spark, mon
     _, plans = run(spark, "anchor_products", folder)
     assert re.search(r"hashpartitioning\(item, salt, 1\d\)", plans)
     assert re.search(r"Join \[part\].*\n(.*- (Project|Filter) .*\n)*.*InMemoryTableScan", plans)
+
+
+def test_demand_levels_are_summed_in_tasks_sized_to_the_history(spark, monkeypatch, folder):
+    monkeypatch.setattr("tillroll.operators.joins.ROWS_PER_TASK", 40)
+    _, plans = run(spark, "product_demand_forecast", folder)
+    assert re.search(r"hashpartitioning\(stock_code, 1\d\)", plans)
+    assert "hashpartitioning(stock_code, origin" not in plans

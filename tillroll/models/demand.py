@@ -9,6 +9,7 @@ from tillroll.functions.dates import week_start
 from tillroll.functions.money import line_revenue
 from tillroll.models.fitting import fit_linear_predictor
 from tillroll.operators.cleaning import coded, dated
+from tillroll.operators.joins import spread_counted
 from tillroll.workspace import written
 
 # The trailing periods, in weeks, whose levels of demand a forecast blends.
@@ -36,7 +37,8 @@ def product_demand_forecast(sales: DataFrame, weeks: int = 4, hold_out: bool = T
     monday = F.unix_date("week_start")
     earliest, latest = weekly.agg(F.zeroifnull(F.min(monday)), F.zeroifnull(F.max(monday))).first()
     origin = latest - 7 * weeks if hold_out else latest
-    history = weekly.where(monday < origin)
+    # With a code's weeks in one task, its levels are summed there alone, not in part by every task.
+    history = spread_counted(weekly.where(monday < origin), weekly.count(), "stock_code")
 
     # A week only bears on the origins that have it among their levels or ahead of them.
     seen = _seen_from(history, range(origin - 7 * weeks, earliest, -7 * weeks))
