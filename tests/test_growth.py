@@ -87,3 +87,10 @@ def test_demand_levels_are_summed_in_tasks_sized_to_the_history(spark, monkeypat
     _, plans = run(spark, "product_demand_forecast", folder)
     assert re.search(r"hashpartitioning\(stock_code, 1\d\)", plans)
     assert "hashpartitioning(stock_code, origin" not in plans
+
+
+def test_repeated_lines_are_grouped_only_in_tasks_sized_to_the_sales(spark, monkeypatch, folder):
+    monkeypatch.setattr("tillroll.operators.joins.ROWS_PER_TASK", 90)
+    _, plans = run(spark, "repeated_lines", folder)
+    _, up_to_shuffle = plans.split("Exchange")
+    assert re.search(r"country, 1\d\)", up_to_shuffle) and "Aggregate" not in up_to_shuffle

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import invoice_date, month_start
 from tillroll.functions.money import MONEY, line_pence, pounds, sum_in_pounds
 from tillroll.functions.rules import has_customer, has_price, is_finite, is_return_invoice
+from tillroll.operators.joins import spread_counted
 from tillroll.operators.ordering import with_position
 from tillroll.schema import LINE_COLUMNS, RETURN_PREFIX
 
@@ -49,10 +50,17 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def repeated_lines(sales: DataFrame) -> DataFrame:
-    """Sales that are equal in all eight columns, and the revenue of all their copies but one."""
+    """Sales that are equal in all eight columns, and the revenue of all their copies but one.
+
+    Nearly all lines differ, so they are first counted, which runs a job, and dealt out to as many
+    tasks as they need.
+    """
     excess = pounds(line_pence()) * (F.col("copies") - 1)
+    # Grouping normalises doubles, so dealing by the price as well would cost a second shuffle.
+    keys = [name for name in LINE_COLUMNS if name != "unit_price"]
     return (
-        sales.groupBy(*LINE_COLUMNS)
+        spread_counted(sales.select(*LINE_COLUMNS), sales.count(), *keys)
+        .groupBy(*LINE_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .withColumn("excess_revenue", excess.cast(MONEY))
