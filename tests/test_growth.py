@@ -94,3 +94,9 @@ def test_repeated_lines_are_grouped_only_in_tasks_sized_to_the_sales(spark, monk
     _, plans = run(spark, "repeated_lines", folder)
     _, up_to_shuffle = plans.split("Exchange")
     assert re.search(r"country, 1\d\)", up_to_shuffle) and "Aggregate" not in up_to_shuffle
+
+
+def test_positions_meet_their_product_norms_once_and_unsorted(spark, folder):
+    _, plans = run(spark, "unusual_invoices", folder)
+    assert re.findall(r"(\w+Join) \[coalesce\(stock_code", plans) == ["ShuffledHashJoin"]
+    assert not re.search(r"hashpartitioning\(.*unit_price", plans)
