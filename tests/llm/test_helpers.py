@@ -71,3 +71,11 @@ def test_url_keys_start_with_the_reversed_host(spark):
     }
     urls = frame(spark, zip(keys), "url string")
     assert dict(urls.select("url", sort_key(F.col("url"))).collect()) == keys
+
+
+def test_batches_share_their_powers_and_huge_texts_hash_alike(monkeypatch):
+    words = pa.array(["plain words"])
+    expected = hashed_terms(words).values.tolist()
+    assert hashed_terms(pa.array([" " * 600_000 + "plain words"])).values.tolist() == expected
+    monkeypatch.setattr("numpy.cumprod", lambda _: pytest.fail("The powers were worked out again"))
+    assert hashed_terms(words).values.tolist() == expected

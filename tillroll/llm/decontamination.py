@@ -154,13 +154,15 @@ class ItemIndex:
             directions, lengths, weights = (values[block] for values in self._queries)
             can_match = self._items.lengths[self._owners[block]] >= self._thresholds.terms
             cosines = passages.directions @ (directions.T * can_match)
-            bars = np.outer(self._thresholds.cosine / passages.weights, weights)
-            np.minimum(bars, self._thresholds.cosine, out=bars)
+            ceiling, slopes = self._thresholds.cosine, self._thresholds.cosine / passages.weights
+            lowest_bars = np.minimum(slopes * weights.min(), ceiling)
 
-            cells = np.flatnonzero(cosines > bars)
+            cells = np.flatnonzero(cosines > lowest_bars[:, None])
             passage, query = np.divmod(cells, len(weights))
-            scaled = cosines.take(cells) * np.minimum(passages.lengths[passage] / lengths[query], 1)
-            near = scaled > bars.take(cells)
+            bars = np.minimum(slopes.take(passage) * weights.take(query), ceiling)
+            cosines = cosines.take(cells)
+            scaled = cosines * np.minimum(passages.lengths.take(passage) / lengths.take(query), 1)
+            near = (cosines > bars) & (scaled > bars)
             yield passage[near], first + query[near], scaled[near]
 
     def _verify(self, text: np.ndarray, item: int, hits: list[tuple[float, int]]) -> Leak | None:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tillroll.llm.batches import pieces, text_of
@@ -39,14 +40,17 @@ class Sparse(NamedTuple):
 
     def add_product(self, dense: np.ndarray, total: np.ndarray) -> np.ndarray:
         """Add ``self @ dense`` to ``total``. Rows with equally many entries are done together."""
-        starts = np.flatnonzero(np.diff(self.rows, prepend=-1))
+        starts = _run_starts(self.rows)
         lengths = np.diff(starts, append=len(self.rows))
-        for length in np.unique(lengths):
+        for length in np.flatnonzero(np.bincount(lengths)).tolist():
             alike, step = starts[lengths == length], max(_ROWS_PER_GATHER // length, 1)
+            entries = alike[:, None] + np.arange(length)
+            columns, values = self.columns.take(entries), self.values.take(entries)[:, None]
+            sums = np.empty((len(alike), 1, dense.shape[1]), total.dtype)
             for first in range(0, len(alike), step):
-                entries = alike[first : first + step, None] + np.arange(length)
-                gathered = dense.take(self.columns[entries], axis=0)
-                total[self.rows[entries[:, 0]]] += (self.values[entries][:, None] @ gathered)[:, 0]
+                some = slice(first, first + step)
+                np.matmul(values[some], dense.take(columns[some], axis=0), out=sums[some])
+            total[self.rows.take(alike)] += sums[:, 0]
         return total
 
 
@@ -76,18 +80,23 @@ class LatentSpace(NamedTuple):
     def weigh(self, passages: Passages) -> tuple[Sparse, np.ndarray]:
         """The passages' unit TF-IDF vectors, cut to the basis's features, and former lengths."""
         rows, features, counts = passages.counts
-        weights = (1 + np.log(counts, dtype=np.float32)) * self.idf[features]
-        lengths = np.sqrt(np.bincount(rows, weights**2)).astype(np.float32)
-        columns = self.basis_row[features]
+        weights = self.idf.take(features)
+        repeated = np.flatnonzero(counts > 1)
+        weights[repeated] *= 1 + np.log(counts.take(repeated), dtype=np.float32)
+        squares = np.add.reduceat((weights**2).astype(np.float64), _run_starts(rows))
+        lengths = np.sqrt(squares).astype(np.float32)
+        columns = self.basis_row.take(features)
         known = np.flatnonzero(columns >= 0)
-        return Sparse(rows[known], columns[known], weights[known] / lengths[rows[known]]), lengths
+        rows = rows.take(known)
+        return Sparse(rows, columns.take(known), weights.take(known) / lengths.take(rows)), lengths
 
     def embed(self, passages: Passages) -> Embedded:
         """The passages as they lie in this space."""
         weighted, weights = self.weigh(passages)
         vectors = self._project(weighted, len(passages.text))
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        return Embedded(vectors / np.maximum(lengths, 1e-20)[:, None], lengths, weights)
+        vectors /= np.maximum(lengths, 1e-20)[:, None]
+        return Embedded(vectors, lengths, weights)
 
     def telling_apart(self, queries: Embedded) -> LatentSpace:
         """This space with the directions shortened that many ``queries`` share, as a language's.
@@ -121,20 +130,31 @@ def cut_passages(terms: Ragged, stride: int = PASSAGE_TERMS) -> Iterator[Passage
     texts = np.repeat(np.arange(len(per_text)), per_text)
     numbers = np.arange(len(texts)) - (np.cumsum(per_text) - per_text)[texts]
     starts = np.minimum(numbers * stride, last_start[texts])
-    all_features = feature_of(terms.values)
+    padded = np.pad(feature_of(terms.values), (0, PASSAGE_TERMS))
+    windows = sliding_window_view(padded, PASSAGE_TERMS)
 
     for first in range(0, max(len(texts), 1), _PASSAGES_PER_CHUNK):
         text, start = (values[first : first + _PASSAGES_PER_CHUNK] for values in (texts, starts))
-        positions = (terms.offsets[text] + start)[:, None] + np.arange(PASSAGE_TERMS)
-        features = all_features.take(positions, mode="clip")
-        features[positions >= terms.offsets[text + 1, None]] = -1
+        features, lengths = windows[terms.offsets[text] + start], terms.lengths[text]
+        short = np.flatnonzero(lengths < PASSAGE_TERMS)
+        is_inside = np.arange(PASSAGE_TERMS) < lengths[short, None]
+        features[short] = np.where(is_inside, features[short], -1)
         features.sort(axis=1)
-        runs = np.flatnonzero(np.diff(features, axis=1, prepend=np.int32(-2)))
-        counts = np.diff(runs, append=features.size)
-        distinct = features.ravel()[runs]
-        real = distinct >= 0
-        entries = Sparse(runs[real] // PASSAGE_TERMS, distinct[real], counts[real])
-        yield Passages(text, start, entries)
+        runs = _run_starts(features.ravel(), every=PASSAGE_TERMS)
+        counts, distinct = np.diff(runs, append=features.size), features.take(runs)
+        if len(short):
+            real = distinct >= 0
+            runs, distinct, counts = runs[real], distinct[real], counts[real]
+        yield Passages(text, start, Sparse(runs // PASSAGE_TERMS, distinct, counts))
+
+
+def _run_starts(values: np.ndarray, every: int | None = None) -> np.ndarray:
+    """Where each run of equal values starts; runs are also cut at the multiples of ``every``."""
+    is_start = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    if every:
+        is_start[::every] = True
+    return np.flatnonzero(is_start)
 
 
 def fit_space(corpus: DataFrame, queries: DataFrame, rank: int, seed: int = 0) -> LatentSpace:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ from xxhash import xxh64_intdigest
 # An odd base for polynomial hashes modulo 2**64, and its inverse.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+# This many powers of each are kept from batch to batch, which is enough for all but huge texts.
+_KEPT_POWERS = 1 << 19
 
 
 class Ragged(NamedTuple):
@@ -78,7 +81,7 @@ def terms_and_stems(texts: pa.Array, stem_lengths: Sequence[int]) -> Iterator[Ra
     inverses = _powers(_INVERSE, len(codes))
 
     def hashed(sums: np.ndarray, firsts: np.ndarray, salt: int) -> Ragged:
-        hashes = sums * inverses[firsts] + np.uint64(salt)
+        hashes = sums * inverses.take(firsts) + np.uint64(salt)
         hashes ^= hashes >> np.uint64(32)
         return Ragged(hashes.view(np.int64), np.searchsorted(firsts, offsets))
 
@@ -90,6 +93,7 @@ def terms_and_stems(texts: pa.Array, stem_lengths: Sequence[int]) -> Iterator[Ra
         yield hashed(before[firsts + length] - before[firsts], firsts, length)
 
 
+@cache
 def _letter_code(character: str) -> int:
     """Zero for a separator; otherwise a hash that is odd if the character joins its neighbours."""
     if unicodedata.category(character)[0] not in "LNM":
@@ -100,4 +104,14 @@ def _letter_code(character: str) -> int:
 
 
 def _powers(base: int, count: int) -> np.ndarray:
+    kept = _kept_powers(base)
+    if count <= len(kept):
+        return kept[:count]
     return np.cumprod(np.broadcast_to(np.uint64(base), count))
+
+
+@cache
+def _kept_powers(base: int) -> np.ndarray:
+    powers = np.cumprod(np.broadcast_to(np.uint64(base), _KEPT_POWERS))
+    powers.flags.writeable = False
+    return powers
